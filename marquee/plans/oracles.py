@@ -1,0 +1,3 @@
+"""DuckDB SQL stating the results of the catalogue and enrichment jobs (filled below)."""
+
+ORACLE_SQL: dict[str, str] = {}
