@@ -16,6 +16,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import materialize
+
 # Largest dimension (in rows) that a lookup join broadcasts.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -138,5 +140,6 @@ def left_join_lookup(df: DataFrame, dim: DataFrame, left_key: Column | str, righ
     one falls back to a shuffled join (which adaptive execution may still re-plan).
     """
     left = F.col(left_key) if isinstance(left_key, str) else left_key
+    dim = materialize(dim)
     side = F.broadcast(dim) if dim.count() <= max_broadcast_rows else dim
     return df.join(side, left == side[right_key], "left")

@@ -41,6 +41,15 @@ def trim_catalog(rows: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_candidates(rows: DataFrame) -> DataFrame:
+    """Raw catalogue rows that can pass cleaning: id and duration present.
+
+    A NULL raw value stays NULL after trimming and fails the checks anyway; stated on the raw
+    columns, the test reaches the Parquet scan as pushed ``IsNotNull`` filters.
+    """
+    return rows.where(F.col("id").isNotNull() & F.col("duration").isNotNull())
+
+
 def _number(df: DataFrame, name: str, parse) -> Column:
     """Parse a text column, or keep a column the reader already typed."""
     c = F.col(name)

@@ -102,13 +102,15 @@ def credit_fetch_outcomes(credit_responses: DataFrame) -> DataFrame:
 
     ``outcome`` is ``fetched`` if any attempt got status 200, else ``failed_status`` if the
     last attempt got a response, else ``failed_connection``. Identical landed copies do not
-    change any of these, so no de-duplication shuffle is needed.
+    change any of these, so no de-duplication shuffle is needed; the distinct attempt numbers
+    of one request are few (the fetcher makes at most three), so a set per request replaces a
+    second shuffle for a distinct count.
     """
     attempt = F.col("attempt")
     status = F.col("status")
     per_request = credit_responses.groupBy("request_id").agg(
         F.min("movie_id").alias("movie_id"),
-        F.count_distinct(attempt).cast("int").alias("attempts"),
+        F.size(F.collect_set(attempt)).alias("attempts"),
         F.max_by(status, attempt).alias("last_status"),
         F.max_by(status.isNotNull(), attempt).alias("_responded"),
         F.max(F.coalesce(status == 200, F.lit(False))).alias("_fetched"),

@@ -31,7 +31,8 @@ def landed_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaned_catalog(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    return cleaning.clean_movies(landed_catalog(spark, source_dir), **options)
+    rows = cleaning.cleaning_candidates(tables.load(spark, source_dir, tables.CATALOG_ROWS))
+    return cleaning.clean_movies(cleaning.trim_catalog(rows), **options)
 
 
 def ingest_raw_movies(spark: SparkSession, source_dir: str, raw_path: str | None = None) -> DataFrame:

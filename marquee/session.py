@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +60,18 @@ def shared_root(spark: SparkSession) -> str:
     return _local_roots[key]
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Later actions (a size check, then a join) read the checkpoint instead of recomputing,
+    and a lost executor re-reads it rather than replaying the lineage.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(shared_root(df.sparkSession), "checkpoints"))
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of the named job."""
     return os.path.join(shared_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
