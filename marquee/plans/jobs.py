@@ -19,7 +19,7 @@ from marquee.sources.jdbc import JdbcTarget
 from marquee.sources.messages import Topic, publish, read_stream
 from marquee.sources.raw_zone import read_csv_positional, read_csv_text, write_csv
 from marquee.streaming import jobs as stream_jobs
-from marquee.streaming.sinks import BatchAppendTable, ParquetSnapshot
+from marquee.streaming.sinks import BatchAppendTable, JdbcUpsert, ParquetSnapshot
 
 # ---------------------------------------------------------------------------------------
 # Catalogue
@@ -264,9 +264,17 @@ def approx_distinct_movies_by_key(spark: SparkSession, source_dir: str) -> DataF
     return _snapshot_job(spark, source_dir, "approx_distinct_movies_by_key", stream_jobs.distinct_movies_by_key)
 
 
-def latest_movie_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current-state table of each movie's latest record."""
-    return _snapshot_job(spark, source_dir, "latest_movie_snapshot", stream_jobs.latest_movie_state)
+def latest_movie_snapshot(spark: SparkSession, source_dir: str, target: JdbcTarget | None = None) -> DataFrame:
+    """Current-state table of each movie's latest record, merged after every micro-batch.
+
+    The stream keeps each movie's latest record as state and emits only the movies a batch
+    changed; those rows are merged into the serving table keyed by ``movie_id``.
+    """
+    run = run_folder(spark, "latest_movie_snapshot")
+    sink = JdbcUpsert(target or serving_target(spark), "latest_movie_snapshot", "movie_id",
+                      ("seen_at", "partition", "offset"))
+    return stream_jobs.run_merge_job(spark, message_log(source_dir), stream_jobs.latest_movie_state, sink,
+                                     os.path.join(run, "checkpoint"))
 
 
 def land_movie_messages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -112,6 +112,18 @@ def start_snapshot_query(aggregate: DataFrame, sink, checkpoint: str, name: str
     return writer.start()
 
 
+def start_merge_query(aggregate: DataFrame, sink, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run an aggregate in update mode: only keys changed by a batch reach ``sink.merge``."""
+    writer = (
+        aggregate.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(sink.merge)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_snapshot_job(spark: SparkSession, topic: Topic, build: Callable[[DataFrame], DataFrame], sink,
                      checkpoint: str) -> DataFrame:
     """Process everything available on ``topic`` and return the serving table."""
@@ -120,6 +132,14 @@ def run_snapshot_job(spark: SparkSession, topic: Topic, build: Callable[[DataFra
     return sink.read(spark)
 
 
+def run_merge_job(spark: SparkSession, topic: Topic, build: Callable[[DataFrame], DataFrame], sink,
+                  checkpoint: str) -> DataFrame:
+    """Process everything available on ``topic``, merging changed keys; return the table."""
+    query = start_merge_query(build(read_stream(spark, topic)), sink, checkpoint)
+    query.awaitTermination()
+    return sink.read(spark)
+
+
 def run_with_restarts(start: Callable[[], StreamingQuery], stop_after_batches: Sequence[int],
                       poll_seconds: float = 0.2) -> None:
     """Stop and restart a query from its checkpoint, then let it finish.

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.sources.jdbc import JdbcTarget, read_table, write_table
+from marquee.sources.jdbc import JdbcTarget, read_table, upsert, write_table
 
 
 @dataclass(frozen=True)
@@ -65,3 +65,23 @@ class BatchAppendTable:
             if schema is None:
                 raise
             return spark.createDataFrame([], schema)
+
+
+@dataclass(frozen=True)
+class JdbcUpsert:
+    """A serving table keyed by ``key``: each batch's changed rows are merged in.
+
+    A stored row is replaced only by a newer one (by ``recency``), so replays and late
+    batches never move a row backwards.
+    """
+
+    target: JdbcTarget
+    table: str
+    key: str
+    recency: tuple
+
+    def merge(self, df: DataFrame, batch_id: int) -> None:
+        upsert(df, self.target, self.table, self.key, list(self.recency))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_table(spark, self.target, self.table)

@@ -227,3 +227,51 @@ def test_genre_dimension_keeps_first_of_repeated_ids(spark):
     assert got == [(9, "older tie")]
     got = sorted((tuple(r) for r in enrichment.genre_dimension(df.where("fetch_id != 2")).collect()), key=repr)
     assert got == sorted([(1, "A"), (3, None)], key=repr)
+
+
+def test_snapshot_merges_batches_and_ignores_late_messages(spark):
+    from marquee.sources.jdbc import JdbcTarget
+    from marquee.streaming.sinks import JdbcUpsert
+
+    run = tempfile.mkdtemp(prefix="marquee-merge-")
+    topic_path = os.path.join(run, "topic")
+    target = JdbcTarget(f"jdbc:derby:memory:{os.path.basename(run)};create=true",
+                        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    sink = JdbcUpsert(target, "snapshot", "movie_id", ("seen_at", "partition", "offset"))
+    checkpoint = os.path.join(run, "checkpoint")
+    topic = Topic("t", path=topic_path)
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+
+    def send(rows):
+        df = spark.createDataFrame(rows, schema.replace("timestamp timestamp", "timestamp string"))
+        df.withColumn("timestamp", F.to_timestamp("timestamp")).write.mode("append").parquet(topic_path)
+
+    def snapshot():
+        out = stream_jobs.run_merge_job(spark, topic, stream_jobs.latest_movie_state, sink, checkpoint)
+        return {r.movie_id: (r.title, r.vote_count) for r in out.collect()}
+
+    # Made-up messages for the test.
+    send([(b"1", b'{"id":1,"title":"A","vote_count":5}', "t", 0, 0, "2026-01-02 00:00:00", 0),
+          (b"2", b'{"id":2,"title":"B","vote_count":7}', "t", 0, 1, "2026-01-02 00:00:00", 0),
+          (b"x", b'{"title":"no id"}', "t", 0, 2, "2026-01-02 00:00:00", 0)])
+    assert snapshot() == {1: ("A", 5), 2: ("B", 7)}
+    send([(b"1", b'{"id":1,"title":"A late","vote_count":1}', "t", 0, 3, "2026-01-01 00:00:00", 0),
+          (b"2", b'{"id":2,"title":"B2","vote_count":9}', "t", 1, 0, "2026-01-02 00:00:00", 0),
+          (b"3", b'{"id":3,"title":"C"}', "t", 0, 4, "2026-01-03 00:00:00", 0)])
+    assert snapshot() == {1: ("A", 5), 2: ("B2", 9), 3: ("C", None)}
+
+
+def test_snapshot_over_many_batches_equals_one_pass(spark):
+    run = tempfile.mkdtemp(prefix="marquee-merge-many-")
+    log = tables.load(spark, source("odd"), tables.MOVIE_MESSAGES)
+    log.repartitionByRange(4, "partition", "offset").write.parquet(os.path.join(run, "topic"))
+    from marquee.sources.jdbc import JdbcTarget
+    from marquee.streaming.sinks import JdbcUpsert
+
+    target = JdbcTarget(f"jdbc:derby:memory:{os.path.basename(run)};create=true",
+                        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    sink = JdbcUpsert(target, "snapshot", "movie_id", ("seen_at", "partition", "offset"))
+    topic = Topic("t", path=os.path.join(run, "topic"), files_per_batch=1)
+    many = stream_jobs.run_merge_job(spark, topic, stream_jobs.latest_movie_state, sink, os.path.join(run, "cp"))
+    one = jobs.latest_movie_snapshot(spark, source("odd"))
+    assert rows_of(many.collect()) == rows_of(one.collect())
