@@ -19,7 +19,7 @@ from marquee.sources.jdbc import JdbcTarget
 from marquee.sources.messages import Topic, publish, read_stream
 from marquee.sources.raw_zone import read_csv_positional, read_csv_text, write_csv
 from marquee.streaming import jobs as stream_jobs
-from marquee.streaming.sinks import BatchAppendTable, JdbcUpsert, ParquetSnapshot
+from marquee.streaming.sinks import BatchAppendTable, JdbcSnapshot, JdbcUpsert
 
 # ---------------------------------------------------------------------------------------
 # Catalogue
@@ -224,13 +224,13 @@ def page_vote_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     run = run_folder(spark, "page_vote_totals")
     topic = Topic("now-playing", path=os.path.join(run, "topic"))
     publish(publishing.page_messages(tables.load(spark, source_dir, tables.MOVIE_PAGES)), topic)
-    sink = ParquetSnapshot(os.path.join(run, "serving", "movies_total_ratings"))
+    sink = JdbcSnapshot(serving_target(spark), "movies_total_ratings")
     return stream_jobs.run_snapshot_job(spark, topic, stream_jobs.vote_totals, sink, os.path.join(run, "checkpoint"))
 
 
 def _snapshot_job(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
     run = run_folder(spark, name)
-    sink = ParquetSnapshot(os.path.join(run, "serving", name))
+    sink = JdbcSnapshot(serving_target(spark), name)
     return stream_jobs.run_snapshot_job(spark, message_log(source_dir), build, sink, os.path.join(run, "checkpoint"))
 
 
@@ -242,7 +242,7 @@ def movies_total_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 def movies_total_ratings_with_restarts(spark: SparkSession, topic: Topic, run: str,
                                        stop_after_batches=(1, 2)) -> DataFrame:
     """Vote totals over ``topic`` with the query stopped and resumed from its checkpoint."""
-    sink = ParquetSnapshot(os.path.join(run, "serving", "movies_total_ratings"))
+    sink = JdbcSnapshot(serving_target(spark), "movies_total_ratings")
     checkpoint = os.path.join(run, "checkpoint")
 
     def start():
