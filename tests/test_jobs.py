@@ -275,3 +275,29 @@ def test_snapshot_over_many_batches_equals_one_pass(spark):
     many = stream_jobs.run_merge_job(spark, topic, stream_jobs.latest_movie_state, sink, os.path.join(run, "cp"))
     one = jobs.latest_movie_snapshot(spark, source("odd"))
     assert rows_of(many.collect()) == rows_of(one.collect())
+
+
+def test_landing_accounts_for_every_message_across_restarts(spark):
+    from marquee.streaming.decode import decoded_messages, records
+    from marquee.streaming.sinks import BatchAppendTable
+
+    run = tempfile.mkdtemp(prefix="marquee-land-")
+    log = tables.load(spark, source("odd"), tables.MOVIE_MESSAGES)
+    log.repartitionByRange(5, "partition", "offset").write.parquet(os.path.join(run, "topic"))
+    topic = Topic("t", path=os.path.join(run, "topic"), files_per_batch=1)
+    records_table = BatchAppendTable(os.path.join(run, "records"))
+    quarantine = BatchAppendTable(os.path.join(run, "quarantine"))
+    checkpoint = os.path.join(run, "checkpoint")
+
+    def start():
+        return stream_jobs.land_messages(spark, topic, records_table, quarantine, checkpoint)
+
+    stream_jobs.run_with_restarts(start, stop_after_batches=(1, 2))
+    landed = records_table.read(spark)
+    held = quarantine.read(spark)
+    total = log.count()
+    assert landed.count() + held.count() == total
+    assert landed.select("topic", "partition", "offset").distinct().count() == landed.count()
+    expected = records(decoded_messages(log))
+    assert rows_of(landed.collect()) == rows_of(expected.collect())
+    assert held.where("raw_value is not null").count() == held.count() - log.where("value is null").count()
