@@ -5,7 +5,8 @@
 * Per-group extremes use ``rank() == 1``; Spark inserts a partial ``WindowGroupLimit`` before
   the shuffle, so only each task's local extreme rows (with their ties) move.
 * Top-k keeps ``orderBy`` and ``limit`` together, which plans as ``TakeOrderedAndProject``:
-  each task keeps k rows and one task merges them; there is no full sort.
+  each task keeps k rows and one task merges them; there is no full sort. Very wide inputs
+  reduce in two levels first.
 * Lookup joins broadcast the dimension only after counting it against a bound.
 """
 
@@ -104,8 +105,28 @@ def global_sort(df: DataFrame, *order: Column) -> DataFrame:
     return df.orderBy(*order)
 
 
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows in ``order``; include a tie-breaking key for a stable cut."""
+# Above this many input partitions, top-k first reduces within groups of this many tasks.
+TOP_K_FAN_IN = 1000
+
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int, fan_in: int = TOP_K_FAN_IN) -> DataFrame:
+    """The first ``k`` rows in ``order``; include a tie-breaking key for a stable cut.
+
+    Plans as ``TakeOrderedAndProject``: every task keeps its own best ``k`` rows and one task
+    merges them. With more than ``fan_in`` input partitions that merge would read
+    ``partitions * k`` rows, so neighbouring tasks are first grouped ``fan_in`` at a time and
+    each group keeps its best ``k`` (a partial window limit leaves at most ``k`` rows per
+    task before the shuffle); the final cut then merges ``partitions / fan_in * k`` rows.
+    """
+    if df.rdd.getNumPartitions() > fan_in:
+        group = F.floor(F.spark_partition_id() / F.lit(fan_in))
+        rank = F.row_number().over(Window.partitionBy("_topk_group").orderBy(*order))
+        df = (
+            df.withColumn("_topk_group", group)
+            .withColumn("_topk_rank", rank)
+            .where(F.col("_topk_rank") <= k)
+            .drop("_topk_group", "_topk_rank")
+        )
     return df.orderBy(*order).limit(k)
 
 
