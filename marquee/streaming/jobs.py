@@ -20,9 +20,9 @@ from marquee.streaming.decode import counted_votes, decoded_messages, records, u
 from marquee.streaming.sinks import BatchAppendTable
 from marquee.schemas import STREAM_VOTE_LIMIT
 
-# Relative standard error of the distinct-movie estimate (HyperLogLog++ registers per key
-# are fixed by it, so state per key is bounded).
-DISTINCT_RSD = 0.01
+# Size parameter of the distinct-movie sketch: 2^14 buckets give about 0.8% relative standard
+# error and cap each key's state near 16 KB; small counts are kept exactly.
+DISTINCT_LG_K = 14
 
 
 def vote_totals(messages: DataFrame, limit: int = STREAM_VOTE_LIMIT) -> DataFrame:
@@ -42,20 +42,23 @@ def vote_totals_by_movie(messages: DataFrame, limit: int = STREAM_VOTE_LIMIT) ->
     )
 
 
-def distinct_movies_by_key(messages: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_movies_by_key(messages: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Per message key: counted messages (exact) and an estimate of distinct movie ids.
 
-    The estimate is HyperLogLog++, whose state per key is a fixed-size register array; it is
-    capped by the exact message count.
+    The estimate comes from a DataSketches HLL sketch per key. The sketch stays exact while a
+    key has few distinct ids and switches to a fixed-size HLL array as they grow, so state per
+    key is bounded; sketches from different tasks and batches merge. The estimate is capped by
+    the exact message count.
     """
     movie_id = F.from_json(F.col("value").cast("string"), "id int")["id"]
     counted = messages.select(F.col("key").cast("string").alias("key"), movie_id.alias("movie_id")).where(
         F.col("movie_id").isNotNull()
     )
     agg = counted.groupBy("key").agg(
-        F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("movie_id", rsd).alias("_distinct")
+        F.count(F.lit(1)).alias("messages"), F.hll_sketch_agg("movie_id", lg_k).alias("_sketch")
     )
-    return agg.select("key", "messages", F.least("_distinct", "messages").alias("distinct_movies"))
+    estimate = F.hll_sketch_estimate("_sketch")
+    return agg.select("key", "messages", F.least(estimate, F.col("messages")).alias("distinct_movies"))
 
 
 def latest_movie_state(messages: DataFrame) -> DataFrame:

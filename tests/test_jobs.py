@@ -301,3 +301,25 @@ def test_landing_accounts_for_every_message_across_restarts(spark):
     expected = records(decoded_messages(log))
     assert rows_of(landed.collect()) == rows_of(expected.collect())
     assert held.where("raw_value is not null").count() == held.count() - log.where("value is null").count()
+
+
+def test_distinct_estimate_holds_at_large_cardinality(spark):
+    # Made-up messages for the test: 300k messages over 150k movie ids under one hot key,
+    # plus a small key; the sketch leaves its exact mode for the hot key.
+    ids = spark.range(0, 300_000, numPartitions=8)
+    messages = ids.select(
+        F.when(F.col("id") % 1000 == 0, F.lit("small")).otherwise(F.lit("")).cast("binary").alias("key"),
+        F.to_json(F.struct((F.col("id") % 150_000).cast("int").alias("id"))).cast("binary").alias("value"),
+    )
+    got = {r.key: (r.messages, r.distinct_movies) for r in stream_jobs.distinct_movies_by_key(messages).collect()}
+    exact = {
+        r.key: (r.n, r.d)
+        for r in messages.select(F.col("key").cast("string").alias("key"),
+                                 F.get_json_object(F.col("value").cast("string"), "$.id").alias("m"))
+        .groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("m").alias("d")).collect()
+    }
+    assert set(got) == set(exact)
+    for key, (n, estimate) in got.items():
+        assert n == exact[key][0]
+        assert estimate <= n
+        assert abs(estimate - exact[key][1]) <= 0.05 * exact[key][1]
