@@ -17,7 +17,7 @@ from marquee.session import run_folder
 from marquee.sources import tables
 from marquee.sources.jdbc import JdbcTarget
 from marquee.sources.messages import Topic, publish, read_stream
-from marquee.sources.raw_zone import read_csv_positional, read_csv_text, write_csv
+from marquee.sources.raw_zone import read_csv_text, read_csv_typed, write_csv
 from marquee.streaming import jobs as stream_jobs
 from marquee.streaming.sinks import BatchAppendTable, JdbcSnapshot, JdbcUpsert
 
@@ -168,7 +168,7 @@ def movies_and_genres(spark: SparkSession, source_dir: str, raw_path: str | None
     path = raw_path or os.path.join(run_folder(spark, "raw"), "movies_and_genres")
     result = _movies_and_genres(spark, source_dir)
     write_csv(result, path)
-    return result
+    return read_csv_typed(spark, path, result.schema)
 
 
 def movie_cast(spark: SparkSession, source_dir: str, raw_path: str | None = None) -> DataFrame:
@@ -177,7 +177,7 @@ def movie_cast(spark: SparkSession, source_dir: str, raw_path: str | None = None
     ids = _movies_and_genres(spark, source_dir).select("movie_id")
     result = enrichment.movie_cast(tables.load(spark, source_dir, tables.CREDIT_RESPONSES), ids)
     write_csv(result, path)
-    return result
+    return read_csv_typed(spark, path, result.schema)
 
 
 def credit_fetch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,13 +190,14 @@ def enrich_movies(spark: SparkSession, source_dir: str, raw_zone: str | None = N
     zone = raw_zone or os.path.join(run_folder(spark, "enrich"), "raw")
     genres_path = os.path.join(zone, "movies_and_genres")
     cast_path = os.path.join(zone, "cast")
-    write_csv(_movies_and_genres(spark, source_dir), genres_path)
-    landed_ids = read_csv_positional(spark, genres_path, "movie_id int")
-    cast = enrichment.movie_cast(tables.load(spark, source_dir, tables.CREDIT_RESPONSES), landed_ids)
+    movies = _movies_and_genres(spark, source_dir)
+    write_csv(movies, genres_path)
+    landed = read_csv_typed(spark, genres_path, movies.schema)
+    cast = enrichment.movie_cast(tables.load(spark, source_dir, tables.CREDIT_RESPONSES), landed.select("movie_id"))
     write_csv(cast, cast_path)
     counts = [
-        ("movies_and_genres", read_csv_text(spark, genres_path).count()),
-        ("cast", read_csv_positional(spark, cast_path, CAST_OUTPUT_SCHEMA).count()),
+        ("movies_and_genres", landed.count()),
+        ("cast", read_csv_typed(spark, cast_path, CAST_OUTPUT_SCHEMA).count()),
     ]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
