@@ -105,6 +105,14 @@ def global_sort(df: DataFrame, *order: Column) -> DataFrame:
     return df.orderBy(*order)
 
 
+def _input_partitions(df: DataFrame) -> int:
+    """Partition count of the physical plan (0 where the session cannot tell, e.g. remote)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return 0
+
+
 # Above this many input partitions, top-k first reduces within groups of this many tasks.
 TOP_K_FAN_IN = 1000
 
@@ -118,7 +126,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, fan_in: int = TOP_K_FA
     each group keeps its best ``k`` (a partial window limit leaves at most ``k`` rows per
     task before the shuffle); the final cut then merges ``partitions / fan_in * k`` rows.
     """
-    if df.rdd.getNumPartitions() > fan_in:
+    if _input_partitions(df) > fan_in:
         group = F.floor(F.spark_partition_id() / F.lit(fan_in))
         rank = F.row_number().over(Window.partitionBy("_topk_group").orderBy(*order))
         df = (

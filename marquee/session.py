@@ -53,7 +53,10 @@ def shared_root(spark: SparkSession) -> str:
     master = spark.conf.get("spark.master", "local")
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    key = spark.sparkContext.applicationId if hasattr(spark, "sparkContext") else "session"
+    try:
+        key = spark.sparkContext.applicationId
+    except Exception:
+        key = "session"
     if key not in _local_roots:
         _local_roots[key] = tempfile.mkdtemp(prefix="marquee-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", _local_roots[key])
