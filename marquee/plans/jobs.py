@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import cleaning, enrichment, publishing, reports
 from marquee.schemas import CAST_OUTPUT_SCHEMA
-from marquee.session import run_folder
+from marquee.session import run_folder, shared_root
 from marquee.sources import tables
 from marquee.sources.jdbc import JdbcTarget
 from marquee.sources.messages import Topic, publish, read_stream
 from marquee.sources.raw_zone import read_csv_text, read_csv_typed, write_csv
 from marquee.streaming import jobs as stream_jobs
-from marquee.streaming.sinks import BatchAppendTable, JdbcSnapshot, JdbcUpsert
+from marquee.streaming.sinks import BatchAppendTable, JdbcSnapshot, JdbcUpsert, ParquetKeyedTable, ParquetSnapshot
 
 # ---------------------------------------------------------------------------------------
 # Catalogue
@@ -125,8 +125,27 @@ def serving_target(spark: SparkSession) -> JdbcTarget:
             "driver": spark.conf.get("spark.marquee.serving.driver", None),
         }.items() if v}
         return JdbcTarget(url, props)
-    name = os.path.basename(run_folder(spark, "serving"))
-    return JdbcTarget(f"jdbc:derby:memory:{name};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    folder = run_folder(spark, "serving")
+    spark.sparkContext._jvm.java.lang.System.setProperty(
+        "derby.stream.error.file", os.path.join(shared_root(spark), "derby.log")
+    )
+    return JdbcTarget(f"jdbc:derby:memory:{os.path.basename(folder)};create=true",
+                      {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
+def serving_configured(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.marquee.serving.url", None) is not None
+
+
+def snapshot_sink(spark: SparkSession, run: str, table: str):
+    """Where a streaming job replaces its table after each micro-batch.
+
+    The configured serving database when there is one; otherwise a Parquet folder in the
+    shared folder, whose writes are exactly-once under task retries and lost executors.
+    """
+    if serving_configured(spark):
+        return JdbcSnapshot(serving_target(spark), table)
+    return ParquetSnapshot(os.path.join(run, "serving", table))
 
 
 def publish_reports(spark: SparkSession, source_dir: str, target: JdbcTarget | None = None) -> DataFrame:
@@ -225,13 +244,13 @@ def page_vote_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     run = run_folder(spark, "page_vote_totals")
     topic = Topic("now-playing", path=os.path.join(run, "topic"))
     publish(publishing.page_messages(tables.load(spark, source_dir, tables.MOVIE_PAGES)), topic)
-    sink = JdbcSnapshot(serving_target(spark), "movies_total_ratings")
+    sink = snapshot_sink(spark, run, "movies_total_ratings")
     return stream_jobs.run_snapshot_job(spark, topic, stream_jobs.vote_totals, sink, os.path.join(run, "checkpoint"))
 
 
 def _snapshot_job(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
     run = run_folder(spark, name)
-    sink = JdbcSnapshot(serving_target(spark), name)
+    sink = snapshot_sink(spark, run, name)
     return stream_jobs.run_snapshot_job(spark, message_log(source_dir), build, sink, os.path.join(run, "checkpoint"))
 
 
@@ -243,7 +262,7 @@ def movies_total_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 def movies_total_ratings_with_restarts(spark: SparkSession, topic: Topic, run: str,
                                        stop_after_batches=(1, 2)) -> DataFrame:
     """Vote totals over ``topic`` with the query stopped and resumed from its checkpoint."""
-    sink = JdbcSnapshot(serving_target(spark), "movies_total_ratings")
+    sink = snapshot_sink(spark, run, "movies_total_ratings")
     checkpoint = os.path.join(run, "checkpoint")
 
     def start():
@@ -269,11 +288,16 @@ def latest_movie_snapshot(spark: SparkSession, source_dir: str, target: JdbcTarg
     """Current-state table of each movie's latest record, merged after every micro-batch.
 
     The stream keeps each movie's latest record as state and emits only the movies a batch
-    changed; those rows are merged into the serving table keyed by ``movie_id``.
+    changed; those rows are merged into the table keyed by ``movie_id``: with SQL ``MERGE``
+    in the serving database when one is configured (or ``target`` is given), else into a
+    versioned Parquet table in the shared folder.
     """
     run = run_folder(spark, "latest_movie_snapshot")
-    sink = JdbcUpsert(target or serving_target(spark), "latest_movie_snapshot", "movie_id",
-                      ("seen_at", "partition", "offset"))
+    if target is not None or serving_configured(spark):
+        sink = JdbcUpsert(target or serving_target(spark), "latest_movie_snapshot", "movie_id",
+                          ("seen_at", "partition", "offset"))
+    else:
+        sink = ParquetKeyedTable(os.path.join(run, "serving", "latest_movie_snapshot"), "movie_id")
     return stream_jobs.run_merge_job(spark, message_log(source_dir), stream_jobs.latest_movie_state, sink,
                                      os.path.join(run, "checkpoint"))
 

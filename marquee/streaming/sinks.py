@@ -85,3 +85,50 @@ class JdbcUpsert:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.target, self.table)
+
+
+class ParquetKeyedTable:
+    """A keyed current-state table on a shared file system, merged after every micro-batch.
+
+    Batch ``n`` writes version ``v=n`` = the previous committed version without the keys the
+    batch changed, plus the changed rows (which are the newest state of those keys). Each
+    version is a complete Parquet folder written through Spark's commit protocol, so task
+    retries and lost executors never duplicate rows, and a replayed batch rebuilds its own
+    version from the one before it. Readers take the latest committed version. Old versions
+    are kept (a retention job may prune them).
+    """
+
+    def __init__(self, path: str, key: str):
+        self.path = path.rstrip("/")
+        self.key = key
+
+    def _versions(self, spark: SparkSession) -> list[int]:
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[2:]))
+        return sorted(found)
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/v={version:020d}"
+
+    def merge(self, changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        prior = [v for v in self._versions(spark) if v < batch_id]
+        merged = changed
+        if prior:
+            current = spark.read.parquet(self._version_path(prior[-1]))
+            merged = current.join(changed.select(self.key), self.key, "left_anti").unionByName(changed)
+        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        versions = self._versions(spark)
+        if not versions:
+            raise FileNotFoundError(f"no committed version under {self.path}")
+        return spark.read.parquet(self._version_path(versions[-1]))

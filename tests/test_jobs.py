@@ -15,7 +15,7 @@ from marquee.sources import tables
 from marquee.sources.messages import Topic
 from marquee.sources.raw_zone import read_csv_text
 from marquee.streaming import jobs as stream_jobs
-from marquee.streaming.sinks import ParquetSnapshot
+from marquee.streaming.sinks import ParquetKeyedTable, ParquetSnapshot
 from tests.conftest import data_root, rows_of
 
 SCALES = ["sf0.01", "odd"]
@@ -275,6 +275,15 @@ def test_snapshot_over_many_batches_equals_one_pass(spark):
     many = stream_jobs.run_merge_job(spark, topic, stream_jobs.latest_movie_state, sink, os.path.join(run, "cp"))
     one = jobs.latest_movie_snapshot(spark, source("odd"))
     assert rows_of(many.collect()) == rows_of(one.collect())
+    files = ParquetKeyedTable(os.path.join(run, "keyed"), "movie_id")
+    restart_topic = Topic("t", path=os.path.join(run, "topic"), files_per_batch=1)
+
+    def start():
+        return stream_jobs.start_merge_query(
+            stream_jobs.latest_movie_state(stream_jobs.read_stream(spark, restart_topic)), files, os.path.join(run, "cp2"))
+
+    stream_jobs.run_with_restarts(start, stop_after_batches=(1, 1))
+    assert rows_of(files.read(spark).collect()) == rows_of(one.collect())
 
 
 def test_landing_accounts_for_every_message_across_restarts(spark):
