@@ -5,7 +5,6 @@ import math
 import os
 import tempfile
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
