@@ -19,6 +19,7 @@ from marquee.sources.jdbc import JdbcTarget
 from marquee.sources.messages import Topic, publish, read_stream
 from marquee.sources.raw_zone import read_csv_text, read_csv_typed, write_csv
 from marquee.streaming import jobs as stream_jobs
+from marquee.streaming.decode import decoded_messages, records
 from marquee.streaming.sinks import BatchAppendTable, JdbcSnapshot, JdbcUpsert, ParquetKeyedTable, ParquetSnapshot
 
 # ---------------------------------------------------------------------------------------
@@ -31,6 +32,7 @@ def landed_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaned_catalog(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """catalog_rows cleaned and typed; ``options`` go to ``cleaning.clean_movies``."""
     rows = cleaning.cleaning_candidates(tables.load(spark, source_dir, tables.CATALOG_ROWS))
     return cleaning.clean_movies(cleaning.trim_catalog(rows), **options)
 
@@ -304,8 +306,6 @@ def latest_movie_snapshot(spark: SparkSession, source_dir: str, target: JdbcTarg
 
 def land_movie_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decode the message log into a records table, quarantining undecodable messages."""
-    from marquee.streaming.decode import decoded_messages, records
-
     run = run_folder(spark, "land_movie_messages")
     records_table = BatchAppendTable(os.path.join(run, "tables", "movie_records"))
     quarantine = BatchAppendTable(os.path.join(run, "tables", "message_quarantine"))
