@@ -8,6 +8,7 @@ import pytest
 from marquee.oracle_sql import ORACLE_SQL
 from marquee.plans import jobs
 from tests.conftest import TABLES, data_root, rows_of
+from tests.test_schemas import EXPECTED, schema_string
 
 JOBS = {
     "ingest_raw_movies": jobs.ingest_raw_movies,
@@ -50,6 +51,7 @@ def duckdb_rows(source_dir, sql):
 def test_job_matches_sql(spark, name, scale):
     source_dir = os.path.join(data_root(), scale)
     result = JOBS[name](spark, source_dir)
+    assert schema_string(result) == EXPECTED[name]
     expected = rows_of(duckdb_rows(source_dir, ORACLE_SQL[name]))
     actual = rows_of(result.collect())
     assert len(actual) == len(expected)
