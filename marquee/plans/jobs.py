@@ -227,10 +227,16 @@ def enrich_movies(spark: SparkSession, source_dir: str, raw_zone: str | None = N
 # Messages and streams
 
 
-def message_log(source_dir: str, files_per_batch: int | None = None) -> Topic:
-    """The landed message log read as a file topic."""
-    return Topic("movie-feed", path=source_dir, file_pattern=f"{tables.MOVIE_MESSAGES}.parquet",
-                 files_per_batch=files_per_batch)
+def message_log(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> Topic:
+    """The landed message log read as a file topic.
+
+    The log may be one Parquet file or a folder of part files; a single file is picked out of
+    the source folder by name.
+    """
+    path = tables.table_path(source_dir, tables.MOVIE_MESSAGES)
+    if tables.is_directory(spark, path):
+        return Topic("movie-feed", path=path, files_per_batch=files_per_batch)
+    return Topic("movie-feed", path=source_dir, file_pattern=os.path.basename(path), files_per_batch=files_per_batch)
 
 
 def publish_page_messages(spark: SparkSession, source_dir: str, topic: Topic | None = None) -> DataFrame:
@@ -253,7 +259,7 @@ def page_vote_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def _snapshot_job(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
     run = run_folder(spark, name)
     sink = snapshot_sink(spark, run, name)
-    return stream_jobs.run_snapshot_job(spark, message_log(source_dir), build, sink, os.path.join(run, "checkpoint"))
+    return stream_jobs.run_snapshot_job(spark, message_log(spark, source_dir), build, sink, os.path.join(run, "checkpoint"))
 
 
 def movies_total_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -300,7 +306,7 @@ def latest_movie_snapshot(spark: SparkSession, source_dir: str, target: JdbcTarg
                           ("seen_at", "partition", "offset"))
     else:
         sink = ParquetKeyedTable(os.path.join(run, "serving", "latest_movie_snapshot"), "movie_id")
-    return stream_jobs.run_merge_job(spark, message_log(source_dir), stream_jobs.latest_movie_state, sink,
+    return stream_jobs.run_merge_job(spark, message_log(spark, source_dir), stream_jobs.latest_movie_state, sink,
                                      os.path.join(run, "checkpoint"))
 
 
@@ -309,7 +315,7 @@ def land_movie_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     run = run_folder(spark, "land_movie_messages")
     records_table = BatchAppendTable(os.path.join(run, "tables", "movie_records"))
     quarantine = BatchAppendTable(os.path.join(run, "tables", "message_quarantine"))
-    query = stream_jobs.land_messages(spark, message_log(source_dir), records_table, quarantine,
+    query = stream_jobs.land_messages(spark, message_log(spark, source_dir), records_table, quarantine,
                                       os.path.join(run, "checkpoint"))
     query.awaitTermination()
     empty_schema = records(decoded_messages(tables.load(spark, source_dir, tables.MOVIE_MESSAGES))).schema

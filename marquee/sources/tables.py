@@ -20,3 +20,11 @@ def table_path(source_dir: str, name: str) -> str:
 def load(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one landed table. Column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(source_dir, name))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (a table written as part files) on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -153,7 +153,7 @@ def test_sink_errors_fail_the_stream(spark):
 
     run = tempfile.mkdtemp(prefix="marquee-fail-")
     with pytest.raises(Exception):
-        stream_jobs.run_snapshot_job(spark, jobs.message_log(source("odd")), stream_jobs.vote_totals, FailingSink(),
+        stream_jobs.run_snapshot_job(spark, jobs.message_log(spark, source("odd")), stream_jobs.vote_totals, FailingSink(),
                                      os.path.join(run, "checkpoint"))
 
 
