@@ -24,7 +24,9 @@ ORACLE_SQL = {
     "movie_cast": plans_sql.MOVIE_CAST_SQL,
     "movies_total_ratings": stream_sql.MOVIES_TOTAL_RATINGS_SQL,
     "movies_total_ratings_restart": stream_sql.MOVIES_TOTAL_RATINGS_SQL,
-    "page_vote_totals": None,
+    "page_vote_totals": plans_sql.PAGE_VOTE_TOTALS_SQL,
+    "publish_reports": plans_sql.PUBLISH_REPORTS_SQL,
+    "enrich_movies": plans_sql.ENRICH_MOVIES_SQL,
     "movie_vote_totals_by_movie": stream_sql.MOVIE_VOTE_TOTALS_BY_MOVIE_SQL,
     "land_movie_messages": stream_sql.LAND_MOVIE_MESSAGES_SQL,
     "latest_movie_snapshot": stream_sql.LATEST_MOVIE_SNAPSHOT_SQL,

@@ -235,3 +235,42 @@ SELECT movie_id, {", ".join(
     for f, k in _CAST_FIELDS)}
 FROM items WHERE json_type(item) = 'OBJECT'
 """
+
+# Rows of each published report table.
+PUBLISH_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count FROM ({sql})"
+    for name, sql in [
+        ("top_100_movies", TOP_100_MOVIES_SQL),
+        ("income_by_genre", INCOME_BY_GENRE_SQL),
+        ("directors_income", DIRECTORS_INCOME_SQL),
+        ("movies_in_certificate_category", MOVIES_IN_CERTIFICATE_CATEGORY_SQL),
+        ("highest_grossing_movies", HIGHEST_GROSSING_MOVIES_SQL),
+        ("lowest_grossing_movies", LOWEST_GROSSING_MOVIES_SQL),
+        ("movie_duration_percentage", MOVIE_DURATION_PERCENTAGE_SQL),
+    ]
+)
+
+# Rows of the two folders the enrichment run lands.
+ENRICH_MOVIES_SQL = f"""
+SELECT 'movies_and_genres' AS table_name, count(*)::BIGINT AS row_count FROM ({MOVIES_AND_GENRES_SQL})
+UNION ALL
+SELECT 'cast' AS table_name, count(*)::BIGINT AS row_count FROM ({MOVIE_CAST_SQL})
+"""
+
+# Vote totals of the messages split from polled now-playing pages, per envelope id.
+PAGE_VOTE_TOTALS_SQL = f"""
+WITH pages AS (
+  SELECT DISTINCT fetch_id, body FROM movie_pages
+  WHERE endpoint = 'movie/now_playing' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.results') = 'ARRAY'
+),
+items AS (
+  SELECT CASE WHEN json_type(body, '$.id') IS NULL OR json_type(body, '$.id') = 'NULL' THEN ''
+              WHEN json_type(body, '$.id') = 'VARCHAR' THEN json_extract_string(body, '$.id')
+              ELSE json_extract(body, '$.id')::VARCHAR END AS key,
+         unnest(json_extract(body, '$.results[*]')) AS item
+  FROM pages
+),
+counted AS (SELECT key, {_json_field('item', 'vote_count', 'int')} AS vc FROM items WHERE json_type(item) = 'OBJECT')
+SELECT key, sum(vc)::DOUBLE AS total_vote_count FROM counted WHERE vc < 1000 GROUP BY key
+"""
