@@ -8,6 +8,7 @@ from marquee.operators.relational import (
     global_sort,
     group_avg,
     group_count,
+    keep_keys,
     latest_per_key,
     left_join_lookup,
     percent_of_total,
@@ -26,6 +27,7 @@ __all__ = [
     "global_sort",
     "group_avg",
     "group_count",
+    "keep_keys",
     "latest_per_key",
     "left_join_lookup",
     "percent_of_total",

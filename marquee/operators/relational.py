@@ -172,3 +172,14 @@ def left_join_lookup(df: DataFrame, dim: DataFrame, left_key: Column | str, righ
     dim = materialize(dim)
     side = F.broadcast(dim) if dim.count() <= max_broadcast_rows else dim
     return df.join(side, left == side[right_key], "left")
+
+
+def keep_keys(df: DataFrame, keys: DataFrame, key: str, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Rows of ``df`` whose ``key`` occurs in ``keys`` (a semi-join; ``keys`` may repeat).
+
+    The distinct keys are checkpointed and counted; they are broadcast only below
+    ``max_broadcast_rows``, otherwise both sides shuffle on the key.
+    """
+    wanted = materialize(keys.select(key).where(F.col(key).isNotNull()).distinct())
+    side = F.broadcast(wanted) if wanted.count() <= max_broadcast_rows else wanted
+    return df.join(side, key, "left_semi")

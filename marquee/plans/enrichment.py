@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.json import json_list_field, movie_record
-from marquee.operators.relational import latest_per_key, left_join_lookup
+from marquee.operators.relational import keep_keys, latest_per_key, left_join_lookup
 from marquee.schemas import (
     CAST_MEMBER_SCHEMA,
     GENRE_SCHEMA,
@@ -84,8 +84,7 @@ def movie_cast(credit_responses: DataFrame, movie_ids: DataFrame) -> DataFrame:
     Uses each movie's latest good credits response; ``movie_id`` comes from the request, not
     the body. Movies without a good response give no rows.
     """
-    wanted = movie_ids.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
-    requested = credit_responses.join(wanted, "movie_id", "left_semi")
+    requested = keep_keys(credit_responses, movie_ids, "movie_id")
     latest = latest_good_response(requested, ["movie_id"], "cast")
     members = object_items(latest, keep=["movie_id"]).select("movie_id", F.from_json("item", CAST_MEMBER_SCHEMA).alias("c"))
     return members.select(

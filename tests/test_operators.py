@@ -84,3 +84,12 @@ def test_json_records_by_field_name(spark):
         f.write('{"id": 1, "name": "Drama", "extra": true}\n{"name": "Missing id"}\n{"id": "2", "name": "Quoted"}\n')
     rows = [tuple(r) for r in read_json_records(spark, path, GENRE_SCHEMA).collect()]
     assert rows == [(1, "Drama"), (None, "Missing id"), (None, "Quoted")]
+
+
+def test_keep_keys_is_a_semi_join(spark):
+    from marquee.operators import keep_keys
+
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
+    keys = spark.createDataFrame([(1,), (1,), (None,), (3,)], "k int")
+    assert sorted(r.v for r in keep_keys(df, keys, "k").collect()) == ["a", "b"]
+    assert sorted(r.v for r in keep_keys(df, keys, "k", max_broadcast_rows=0).collect()) == ["a", "b"]
