@@ -162,24 +162,30 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Sequence[str], p
 
 
 def left_join_lookup(df: DataFrame, dim: DataFrame, left_key: Column | str, right_key: str,
-                     max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                     max_broadcast_rows: int = BROADCAST_ROW_LIMIT, bounded_by_one_row: bool = False) -> DataFrame:
     """Left outer equi-join of ``df`` to a lookup dimension; unmatched rows get NULLs.
 
-    The dimension is broadcast only after counting it against ``max_broadcast_rows``; a larger
-    one falls back to a shuffled join (which adaptive execution may still re-plan).
+    The dimension is written once to the shared folder and broadcast only after counting it
+    against ``max_broadcast_rows``; a larger one falls back to a shuffled join (which adaptive
+    execution may still re-plan). ``bounded_by_one_row`` states that the dimension is unpacked
+    from a single input row (one landed response), so it is no larger than that row, which
+    one task already holds; it is then broadcast without the count.
     """
     left = F.col(left_key) if isinstance(left_key, str) else left_key
-    dim = materialize(dim)
-    side = F.broadcast(dim) if dim.count() <= max_broadcast_rows else dim
+    if bounded_by_one_row:
+        side = F.broadcast(dim)
+    else:
+        dim = materialize(dim, "lookup")
+        side = F.broadcast(dim) if dim.count() <= max_broadcast_rows else dim
     return df.join(side, left == side[right_key], "left")
 
 
 def keep_keys(df: DataFrame, keys: DataFrame, key: str, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Rows of ``df`` whose ``key`` occurs in ``keys`` (a semi-join; ``keys`` may repeat).
 
-    The distinct keys are checkpointed and counted; they are broadcast only below
+    The distinct keys are written once to the shared folder and counted; they are broadcast only below
     ``max_broadcast_rows``, otherwise both sides shuffle on the key.
     """
-    wanted = materialize(keys.select(key).where(F.col(key).isNotNull()).distinct())
+    wanted = materialize(keys.select(key).where(F.col(key).isNotNull()).distinct(), "keys")
     side = F.broadcast(wanted) if wanted.count() <= max_broadcast_rows else wanted
     return df.join(side, key, "left_semi")

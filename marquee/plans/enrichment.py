@@ -71,10 +71,12 @@ def movies_and_genres(records: DataFrame, genres: DataFrame) -> DataFrame:
     """One row per movie record and element of its ``genre_ids``, with the genre's name.
 
     Records with NULL or empty ``genre_ids`` give no row; unknown or NULL ids get a NULL name.
+    ``genres`` is the output of ``genre_dimension``: unpacked from one landed response, so it
+    is broadcast as it is.
     """
     exploded = records.select("*", F.explode("genre_ids").alias("genre_id"))
     lookup = genres.select(F.col("id").alias("lookup_id"), F.col("name").alias("genre_name"))
-    joined = left_join_lookup(exploded, lookup, "genre_id", "lookup_id")
+    joined = left_join_lookup(exploded, lookup, "genre_id", "lookup_id", bounded_by_one_row=True)
     return joined.select(F.col("id").alias("movie_id"), *[c for c in MOVIE_GENRE_COLUMNS if c != "movie_id"])
 
 
@@ -125,7 +127,7 @@ def catalog_genre_join(clean: DataFrame, genres: DataFrame) -> DataFrame:
 
     Catalogue genre names and API genre names are matched case-insensitively with spaces
     and hyphens ignored, so "FilmNoir", "Film Noir" and "film-noir" meet. Unmatched genres
-    keep NULL id and name.
+    keep NULL id and name. ``genres`` is the output of ``genre_dimension`` (one response).
     """
     def norm(c):
         return F.lower(F.regexp_replace(c, "[ -]", ""))
@@ -135,5 +137,5 @@ def catalog_genre_join(clean: DataFrame, genres: DataFrame) -> DataFrame:
     lookup = genres.select(
         norm(F.col("name")).alias("_lookup_key"), F.col("id").alias("genre_id"), F.col("name").alias("genre_name")
     ).dropDuplicates(["_lookup_key"])
-    joined = left_join_lookup(rows, lookup, "_genre_key", "_lookup_key")
+    joined = left_join_lookup(rows, lookup, "_genre_key", "_lookup_key", bounded_by_one_row=True)
     return joined.select("id", "name", "year", "rating", "votes", "gross_income", "genre", "genre_id", "genre_name")

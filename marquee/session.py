@@ -63,16 +63,16 @@ def shared_root(spark: SparkSession) -> str:
     return _local_roots[key]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
-    Later actions (a size check, then a join) read the checkpoint instead of recomputing,
-    and a lost executor re-reads it rather than replaying the lineage.
+    This cuts the lineage: later actions (a size check, then a join) read the written table
+    instead of recomputing, a lost executor re-reads it rather than replaying the plan, and
+    counting it only reads Parquet footers.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(shared_root(df.sparkSession), "checkpoints"))
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
