@@ -96,12 +96,13 @@ def movie_duration_percentage(clean: DataFrame) -> DataFrame:
     return percent_of_total(counts, "count", "percentage", 2).select("duration", "percentage")
 
 
-def approx_gross_quantiles_by_genre(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_gross_quantiles_by_genre(clean: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Approximate median and 90th percentile of non-zero gross per genre, with exact counts.
 
     ``percentile_approx`` keeps a bounded quantile sketch per genre and merges partial sketches
     across tasks, so no genre's values are gathered in one place. Its rank error is at most
-    ``n / accuracy``; small genres come out exact.
+    ``n / accuracy`` (0.05% by default, a twentieth of a 1% rank tolerance), so genres with
+    fewer than ``accuracy`` values come out exact; the sketch size grows with ``accuracy``.
     """
     rows = _grossing_rows(clean)
     q = F.percentile_approx("gross_income", [0.5, 0.9], accuracy)

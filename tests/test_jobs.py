@@ -331,3 +331,23 @@ def test_distinct_estimate_holds_at_large_cardinality(spark):
         assert n == exact[key][0]
         assert estimate <= n
         assert abs(estimate - exact[key][1]) <= 0.05 * exact[key][1]
+
+
+def test_gross_quantiles_rank_error_on_a_large_genre(spark):
+    # Made-up gross values for the test: 200k values in one hot genre and 50 in a small one.
+    rows = spark.range(0, 200_000, numPartitions=8).select(
+        F.col("id").cast("string").alias("id"), F.lit("t").alias("name"), F.lit("(2000)").alias("year"),
+        F.when(F.col("id") < 50, F.array(F.lit("Small"))).otherwise(F.array(F.lit("Hot"))).alias("genre"),
+        (((F.col("id") * 7919) % 100_003) + 1).cast("double").alias("gross_income"),
+    )
+    got = {r.genre: r for r in reports.approx_gross_quantiles_by_genre(rows).collect()}
+    for genre, vals in (("Hot", sorted(float(((i * 7919) % 100_003) + 1) for i in range(50, 200_000))),
+                        ("Small", sorted(float(((i * 7919) % 100_003) + 1) for i in range(50)))):
+        n = len(vals)
+        assert got[genre].n == n
+        for p, q in ((0.5, got[genre].p50), (0.9, got[genre].p90)):
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == q]
+            assert min(abs(r - target) for r in ranks) <= 0.01 * n
+            if n < 100:
+                assert vals[target - 1] == q
