@@ -85,12 +85,14 @@ def percent_of_total(counts: DataFrame, count_col: str = "count", alias: str = "
                      decimals: int = 2) -> DataFrame:
     """Each group's share of the total, ``100 * n / total``, rounded half away from zero.
 
-    ``counts`` holds one row per group (already aggregated, so the window over all of them is
-    small). The rounding is done in exact integer arithmetic, so no binary floating-point tie
-    can round the wrong way.
+    ``counts`` holds one row per group. The total is a scalar subquery (a partial sum in every
+    task, one value back), so no task has to gather all groups, however many there are. The
+    rounding is done in exact integer arithmetic, so no binary floating-point tie can round
+    the wrong way.
     """
     scale = 10 ** decimals
-    with_total = counts.withColumn("_total", F.sum(count_col).over(Window.partitionBy()).cast("long"))
+    total = counts.select(F.sum(F.col(count_col).cast("long"))).scalar()
+    with_total = counts.withColumn("_total", total)
     units = F.expr(f"(cast(`{count_col}` as bigint) * {2 * 100 * scale} + _total) div (_total * 2)")
     return with_total.withColumn(alias, units.cast("double") / F.lit(float(scale))).drop("_total")
 
