@@ -38,7 +38,7 @@ JOBS = {
     "latest_movie_snapshot": jobs.latest_movie_snapshot,
 }
 
-SCALES = ["sf0.01", "odd"]
+SCALES = os.environ.get("MARQUEE_TEST_SCALES", "sf0.01,odd").split(",")
 
 
 def duckdb_rows(source_dir, sql):
