@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 # White space removed from both ends of every landed catalogue value.
 OUTER_WHITESPACE = " \t\r\n"
 
+# Patterns end with \z (end of input), not $: in Java regexes $ also matches before a final
+# line terminator, which would accept "90 min\n" or "90 min\u2028".
+
 # "142 min": digits, exactly one space, then "min".
-DURATION_PATTERN = r"^([0-9]+) min$"
+DURATION_PATTERN = r"^([0-9]+) min\z"
 
 # A plain decimal number: optional sign, digits with an optional fraction. No exponent, NaN or
 # Infinity, no separators.
-PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def trim_outer(c: Column) -> Column:
