@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from marquee.functions.json import is_json_object, movie_record
-from marquee.schemas import MOVIE_RECORD_FIELDS, STREAM_VOTE_LIMIT
+from marquee.functions.json import is_json_object
+from marquee.schemas import MOVIE_RECORD_FIELDS, MOVIE_RECORD_SCHEMA, STREAM_VOTE_LIMIT
 
 
 def message_text(messages: DataFrame) -> DataFrame:
@@ -25,19 +26,36 @@ def counted_votes(messages: DataFrame, limit: int = STREAM_VOTE_LIMIT, key: Colu
     return messages.select(key.alias("key"), vote_count.alias("vote_count")).where(F.col("vote_count") < limit)
 
 
+CORRUPT_FIELD = "_corrupt_record"
+
+
 def decoded_messages(messages: DataFrame) -> DataFrame:
-    """Messages with a flag telling whether the value is a JSON object, and the record."""
+    """Messages with the decoded record and a flag telling whether the value is a JSON object.
+
+    The value is parsed once. Spark's JSON reader puts the raw text into a corrupt-record
+    field when the text is not valid JSON, not an object, or an object with a wrongly typed
+    field; only for those few rows is the object test run separately, so that an object with
+    one bad field still counts as an object (that field alone is NULL).
+    """
     value = F.col("value").cast("string")
-    return messages.select(
+    schema = StructType(MOVIE_RECORD_SCHEMA.fields + [StructField(CORRUPT_FIELD, StringType())])
+    parsed = F.from_json(value, schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    step = messages.select(
         F.col("key").cast("string").alias("key"),
         "topic",
         "partition",
         "offset",
         "timestamp",
         value.alias("raw_value"),
-        is_json_object(value).alias("is_object"),
-        movie_record(value).alias("record"),
+        parsed.alias("record"),
+    )
+    record = F.col("record")
+    is_object = (
+        F.when(record.isNull(), F.lit(False))
+        .when(record[CORRUPT_FIELD].isNull(), F.lit(True))
+        .otherwise(is_json_object(F.col("raw_value")))
     )
+    return step.withColumn("is_object", is_object)
 
 
 def records(decoded: DataFrame) -> DataFrame:

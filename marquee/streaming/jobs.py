@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.sources.messages import Topic, read_stream
+from marquee.functions.json import movie_record
 from marquee.streaming.decode import counted_votes, decoded_messages, records, undecodable
 from marquee.streaming.sinks import BatchAppendTable
-from marquee.schemas import STREAM_VOTE_LIMIT
+from marquee.schemas import MOVIE_RECORD_FIELDS, STREAM_VOTE_LIMIT
 
 # Size parameter of the distinct-movie sketch: 2^14 buckets give about 0.8% relative standard
 # error and cap each key's state near 16 KB; small counts are kept exactly.
@@ -65,9 +66,13 @@ def latest_movie_state(messages: DataFrame) -> DataFrame:
     """Per movie id, the record of its latest message (timestamp, then partition, then offset).
 
     The ordering tuple leads the struct, so ``max`` picks the latest message; the state holds
-    one struct per movie and a late message with an older timestamp never replaces it.
+    one struct per movie and a late message with an older timestamp never replaces it. A
+    record with an id is necessarily a JSON object, so no separate object test is needed.
     """
-    recs = records(decoded_messages(messages)).where(F.col("id").isNotNull())
+    record = movie_record(F.col("value").cast("string"))
+    recs = messages.select(
+        "timestamp", "partition", "offset", *[record[f].alias(f) for f in MOVIE_RECORD_FIELDS]
+    ).where(F.col("id").isNotNull())
     latest = F.max(
         F.struct(
             F.col("timestamp").alias("seen_at"),

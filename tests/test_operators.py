@@ -93,3 +93,20 @@ def test_keep_keys_is_a_semi_join(spark):
     keys = spark.createDataFrame([(1,), (1,), (None,), (3,)], "k int")
     assert sorted(r.v for r in keep_keys(df, keys, "k").collect()) == ["a", "b"]
     assert sorted(r.v for r in keep_keys(df, keys, "k", max_broadcast_rows=0).collect()) == ["a", "b"]
+
+
+def test_decoded_messages_flag_objects_and_keep_good_fields(spark):
+    from marquee.streaming.decode import decoded_messages, records, undecodable
+
+    # Made-up message values for the test, including truncated and mistyped ones.
+    values = ['{"id":1,"title":"a"}', "{}", '[{"id":1}]', "12", '{"id":1', None, '{"id":"3","title":"b"}',
+              '{"id":4,"vote_count":12.0}', "null"]
+    rows = [(None, None if v is None else v.encode(), "t", 0, i, None) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    decoded = decoded_messages(df)
+    flags = {r.offset: r.is_object for r in decoded.collect()}
+    assert flags == {0: True, 1: True, 2: False, 3: False, 4: False, 5: False, 6: True, 7: True, 8: False}
+    recs = {r.offset: (r.id, r.title, r.vote_count) for r in records(decoded).collect()}
+    assert recs == {0: (1, "a", None), 1: (None, None, None), 6: (None, "b", None), 7: (4, None, None)}
+    assert sorted(r.offset for r in undecodable(decoded).collect()) == [2, 3, 4, 5, 8]
+    assert "_corrupt_record" not in records(decoded).columns
