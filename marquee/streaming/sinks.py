@@ -94,18 +94,25 @@ class ParquetKeyedTable:
     batch changed, plus the changed rows (which are the newest state of those keys). Each
     version is a complete Parquet folder written through Spark's commit protocol, so task
     retries and lost executors never duplicate rows, and a replayed batch rebuilds its own
-    version from the one before it. Readers take the latest committed version. Old versions
-    are kept (a retention job may prune them).
+    version from the one before it. Readers take the latest committed version.
+
+    Of the versions this sink object wrote itself, only the newest ``keep_versions`` stay;
+    versions found from earlier runs are never removed (a retention job may prune them).
     """
 
-    def __init__(self, path: str, key: str):
+    def __init__(self, path: str, key: str, keep_versions: int = 3):
         self.path = path.rstrip("/")
         self.key = key
+        self.keep_versions = max(2, keep_versions)
+        self._written: list[int] = []
 
-    def _versions(self, spark: SparkSession) -> list[int]:
+    def _fs(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return jvm, root, root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _versions(self, spark: SparkSession) -> list[int]:
+        jvm, root, fs = self._fs(spark)
         if not fs.exists(root):
             return []
         found = []
@@ -126,6 +133,16 @@ class ParquetKeyedTable:
             current = spark.read.parquet(self._version_path(prior[-1]))
             merged = current.join(changed.select(self.key), self.key, "left_anti").unionByName(changed)
         merged.write.mode("overwrite").parquet(self._version_path(batch_id))
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        self._prune(spark)
+
+    def _prune(self, spark: SparkSession) -> None:
+        """Remove the oldest versions written by this object beyond ``keep_versions``."""
+        jvm, _, fs = self._fs(spark)
+        while len(self._written) > self.keep_versions:
+            old = self._written.pop(0)
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._version_path(old)), True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         versions = self._versions(spark)

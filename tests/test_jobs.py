@@ -351,3 +351,14 @@ def test_gross_quantiles_rank_error_on_a_large_genre(spark):
             assert min(abs(r - target) for r in ranks) <= 0.01 * n
             if n < 100:
                 assert vals[target - 1] == q
+
+
+def test_keyed_table_keeps_only_recent_versions_it_wrote(spark):
+    run = tempfile.mkdtemp(prefix="marquee-keyed-")
+    table = ParquetKeyedTable(os.path.join(run, "t"), "k", keep_versions=2)
+    # A version left by an earlier run stays untouched.
+    spark.createDataFrame([(0, "old")], "k int, v string").write.parquet(os.path.join(run, "t", f"v={0:020d}"))
+    for batch in range(1, 5):
+        table.merge(spark.createDataFrame([(batch % 2, f"b{batch}")], "k int, v string"), batch)
+    assert sorted(os.listdir(os.path.join(run, "t"))) == [f"v={v:020d}" for v in (0, 3, 4)]
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(0, "b4"), (1, "b3")]
