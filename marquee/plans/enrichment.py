@@ -1,7 +1,7 @@
 """Enrichment from landed REST responses: genre lookup, top-rated movies by genre, cast.
 
-Responses are landed before they are parsed (see ``marquee.sources.rest``), so a retried
-task never repeats a request and every job here is a pure function of the landed tables.
+Responses are landed before they are parsed (see ``marquee.sources.rest``), so parsing
+never repeats a request and every job here is a pure function of the landed tables.
 For each page, movie or genre list the latest good response wins: status 200 and a body
 that is a JSON object holding the expected list, latest ``fetched_at`` first, then the
 larger ``fetch_id``. Identical landed copies share a ``fetch_id`` and so count once.
