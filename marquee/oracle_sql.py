@@ -31,4 +31,6 @@ ORACLE_SQL = {
     "land_movie_messages": stream_sql.LAND_MOVIE_MESSAGES_SQL,
     "latest_movie_snapshot": stream_sql.LATEST_MOVIE_SNAPSHOT_SQL,
 }
+ORACLE_SQL["credit_fetch_retry_budget"] = plans_sql.CREDIT_FETCH_RETRY_BUDGET_SQL
+ORACLE_SQL["vote_count_growth_by_movie"] = stream_sql.VOTE_COUNT_GROWTH_BY_MOVIE_SQL
 ORACLE_SQL = {k: v for k, v in ORACLE_SQL.items() if v}

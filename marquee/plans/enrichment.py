@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.json import json_list_field, movie_record
-from marquee.operators.relational import keep_keys, latest_per_key, left_join_lookup
+from marquee.operators.relational import keep_keys, latest_per_key, left_join_lookup, percent_of_total
 from marquee.schemas import (
     CAST_MEMBER_SCHEMA,
     GENRE_SCHEMA,
@@ -122,6 +122,16 @@ def credit_fetch_outcomes(credit_responses: DataFrame) -> DataFrame:
     return per_request.select("request_id", "movie_id", "attempts", "last_status", outcome.alias("outcome"))
 
 
+def credit_fetch_retry_budget(outcomes: DataFrame) -> DataFrame:
+    """Requests per (outcome, attempts) with their share of all requests, in percent.
+
+    ``outcomes`` is the output of ``credit_fetch_outcomes``. Shows how many requests needed
+    retries and how many still failed, to size the fetcher's retry budget.
+    """
+    counts = outcomes.groupBy("outcome", "attempts").agg(F.count(F.lit(1)).alias("requests"))
+    return percent_of_total(counts, "requests", "share", 2)
+
+
 def catalog_genre_join(clean: DataFrame, genres: DataFrame) -> DataFrame:
     """Catalogue movies by genre element, with the API genre id and name where one matches.
 

@@ -206,6 +206,12 @@ def credit_fetch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     return enrichment.credit_fetch_outcomes(tables.load(spark, source_dir, tables.CREDIT_RESPONSES))
 
 
+def credit_fetch_retry_budget(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credits requests per outcome and attempt count, with their share (reads credit_responses)."""
+    outcomes = enrichment.credit_fetch_outcomes(tables.load(spark, source_dir, tables.CREDIT_RESPONSES))
+    return enrichment.credit_fetch_retry_budget(outcomes)
+
+
 def enrich_movies(spark: SparkSession, source_dir: str, raw_zone: str | None = None) -> DataFrame:
     """Enrichment run: land movies_and_genres, then the cast of the movies in that folder."""
     zone = raw_zone or os.path.join(run_folder(spark, "enrich"), "raw")
@@ -262,6 +268,11 @@ def _snapshot_job(spark: SparkSession, source_dir: str, name: str, build) -> Dat
     return stream_jobs.run_snapshot_job(spark, message_log(spark, source_dir), build, sink, os.path.join(run, "checkpoint"))
 
 
+def vote_count_growth_by_movie(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and latest vote count of each movie on the message log (reads movie_messages)."""
+    return stream_jobs.vote_count_growth(tables.load(spark, source_dir, tables.MOVIE_MESSAGES))
+
+
 def movies_total_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streaming entry point: running vote totals per message key (reads movie_messages)."""
     return _snapshot_job(spark, source_dir, "movies_total_ratings", stream_jobs.vote_totals)

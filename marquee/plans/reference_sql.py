@@ -274,3 +274,11 @@ items AS (
 counted AS (SELECT key, {_json_field('item', 'vote_count', 'int')} AS vc FROM items WHERE json_type(item) = 'OBJECT')
 SELECT key, sum(vc)::DOUBLE AS total_vote_count FROM counted WHERE vc < 1000 GROUP BY key
 """
+
+# Credits requests per outcome and attempt count, with their share in percent.
+CREDIT_FETCH_RETRY_BUDGET_SQL = f"""
+WITH counted AS (SELECT outcome, attempts, count(*) AS requests FROM ({CREDIT_FETCH_OUTCOMES_SQL}) GROUP BY ALL)
+SELECT outcome, attempts, requests::BIGINT AS requests,
+       ((requests * 20000 + sum(requests) OVER ()) // (2 * sum(requests) OVER ()))::DOUBLE / 100 AS share
+FROM counted
+"""

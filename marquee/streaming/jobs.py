@@ -102,6 +102,32 @@ def latest_movie_state(messages: DataFrame) -> DataFrame:
     )
 
 
+def vote_count_growth(messages: DataFrame) -> DataFrame:
+    """Per movie id: the first and latest vote count seen on the log, and the growth between.
+
+    Counts messages whose value is a JSON object with an integer ``id`` and an integer
+    ``vote_count`` (any value). First and latest follow the log order used everywhere: message
+    timestamp, then partition, then offset. ``min_by``/``max_by`` keep one candidate per movie
+    in each task before the shuffle.
+    """
+    parsed = F.from_json(F.col("value").cast("string"), "id int, vote_count int")
+    sightings = messages.select(
+        parsed["id"].alias("movie_id"), parsed["vote_count"].alias("vote_count"), "timestamp", "partition", "offset"
+    ).where(F.col("movie_id").isNotNull() & F.col("vote_count").isNotNull())
+    order = F.struct("timestamp", "partition", "offset")
+    per_movie = sightings.groupBy("movie_id").agg(
+        F.min_by("vote_count", order).alias("first_vote_count"),
+        F.max_by("vote_count", order).alias("latest_vote_count"),
+        F.count(F.lit(1)).alias("sightings"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+    growth = F.col("latest_vote_count").cast("long") - F.col("first_vote_count").cast("long")
+    return per_movie.select(
+        "movie_id", "first_vote_count", "latest_vote_count", growth.alias("growth"), "sightings", "first_seen", "last_seen"
+    )
+
+
 def start_snapshot_query(aggregate: DataFrame, sink, checkpoint: str, name: str | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Run an aggregate in complete mode, replacing the serving table after every batch.

@@ -37,3 +37,18 @@ SELECT id AS movie_id, title, original_title, original_language, release_date, p
 FROM recs WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
 """
+
+VOTE_COUNT_GROWTH_BY_MOVIE_SQL = f"""
+WITH sightings AS (
+  SELECT {_json_field('v', 'id', 'int')} AS movie_id, {_json_field('v', 'vote_count', 'int')} AS vc,
+         "timestamp", "partition", "offset"
+  FROM ({_OBJECTS})
+), kept AS (SELECT * FROM sightings WHERE movie_id IS NOT NULL AND vc IS NOT NULL)
+SELECT movie_id,
+       first(vc ORDER BY "timestamp", "partition", "offset") AS first_vote_count,
+       first(vc ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS latest_vote_count,
+       (first(vc ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC)::BIGINT
+        - first(vc ORDER BY "timestamp", "partition", "offset")::BIGINT) AS growth,
+       count(*)::BIGINT AS sightings, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM kept GROUP BY movie_id
+"""

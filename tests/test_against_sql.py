@@ -35,6 +35,8 @@ JOBS = {
     "page_vote_totals": jobs.page_vote_totals,
     "publish_reports": jobs.publish_reports,
     "enrich_movies": jobs.enrich_movies,
+    "credit_fetch_retry_budget": jobs.credit_fetch_retry_budget,
+    "vote_count_growth_by_movie": jobs.vote_count_growth_by_movie,
     "latest_movie_snapshot": jobs.latest_movie_snapshot,
 }
 

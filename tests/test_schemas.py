@@ -56,6 +56,9 @@ EXPECTED = {
                               "release_date:string,popularity:double,vote_average:double,vote_count:int,"
                               "seen_at:timestamp,partition:int,offset:bigint"),
     "approx_distinct_movies_by_key": "key:string,messages:bigint,distinct_movies:bigint",
+    "credit_fetch_retry_budget": "outcome:string,attempts:int,requests:bigint,share:double",
+    "vote_count_growth_by_movie": ("movie_id:int,first_vote_count:int,latest_vote_count:int,growth:bigint,"
+                                   "sightings:bigint,first_seen:timestamp,last_seen:timestamp"),
 }
 
 
