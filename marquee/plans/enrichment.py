@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.json import json_list_field, movie_record
@@ -67,6 +67,39 @@ def page_movie_records(movie_pages: DataFrame, endpoint: str = TOP_RATED) -> Dat
     )
 
 
+def top_rated_page_drift(movie_pages: DataFrame, endpoint: str = TOP_RATED) -> DataFrame:
+    """Movies whose position on a list page changed between consecutive good fetches.
+
+    Good fetches of each page (status 200, body an object with a ``results`` list; landed
+    copies once) are ordered by ``fetched_at`` then ``fetch_id``; each is compared with the
+    one before it. One row per movie id found in both at different positions (a movie listed
+    twice on one page counts at its first position). Only fetch metadata (page, id, time) is
+    ordered per page; the lists are exploded and matched by fetch id.
+    """
+    pages = movie_pages.where((F.col("endpoint") == endpoint) & (F.col("status") == 200))
+    good = pages.select("page", "fetch_id", "fetched_at", json_list_field(F.col("body"), "results").alias("items"))
+    good = good.where(F.col("items").isNotNull()).dropDuplicates(["fetch_id"])
+    order = Window.partitionBy("page").orderBy("fetched_at", "fetch_id")
+    pairs = good.select("page", "fetch_id", F.lag("fetch_id").over(order).alias("previous_fetch_id")).where(
+        F.col("previous_fetch_id").isNotNull()
+    )
+    items = object_items(good, keep=["fetch_id"]).select(
+        "fetch_id", F.from_json("item", "id int")["id"].alias("movie_id"), "position"
+    )
+    positions = items.where(F.col("movie_id").isNotNull()).groupBy("fetch_id", "movie_id").agg(
+        F.min("position").alias("position")
+    )
+    before = positions.select(
+        F.col("fetch_id").alias("previous_fetch_id"), "movie_id", F.col("position").alias("previous_position")
+    )
+    moved = pairs.join(positions, "fetch_id").join(before, ["previous_fetch_id", "movie_id"])
+    moved = moved.where(F.col("position") != F.col("previous_position"))
+    return moved.select(
+        "page", "fetch_id", "previous_fetch_id", "movie_id", "previous_position", "position",
+        (F.col("position") - F.col("previous_position")).alias("shift"),
+    )
+
+
 def movies_and_genres(records: DataFrame, genres: DataFrame) -> DataFrame:
     """One row per movie record and element of its ``genre_ids``, with the genre's name.
 

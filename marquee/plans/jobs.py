@@ -178,6 +178,11 @@ def page_movie_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return enrichment.page_movie_records(tables.load(spark, source_dir, tables.MOVIE_PAGES))
 
 
+def top_rated_page_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movies that moved between consecutive fetches of a top-rated page (reads movie_pages)."""
+    return enrichment.top_rated_page_drift(tables.load(spark, source_dir, tables.MOVIE_PAGES))
+
+
 def _movies_and_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     records = enrichment.page_movie_records(tables.load(spark, source_dir, tables.MOVIE_PAGES))
     genres = enrichment.genre_dimension(tables.load(spark, source_dir, tables.GENRE_RESPONSES))

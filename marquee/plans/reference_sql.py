@@ -282,3 +282,28 @@ SELECT outcome, attempts, requests::BIGINT AS requests,
        ((requests * 20000 + sum(requests) OVER ()) // (2 * sum(requests) OVER ()))::DOUBLE / 100 AS share
 FROM counted
 """
+
+# Position changes of movies between consecutive good fetches of each top-rated page.
+TOP_RATED_PAGE_DRIFT_SQL = f"""
+WITH good AS (
+  SELECT DISTINCT page, fetch_id, fetched_at, body FROM movie_pages
+  WHERE endpoint = 'movie/top_rated' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.results') = 'ARRAY'
+), pairs AS (
+  SELECT page, fetch_id, lag(fetch_id) OVER (PARTITION BY page ORDER BY fetched_at, fetch_id) AS previous_fetch_id
+  FROM good
+), items AS (
+  SELECT fetch_id, i AS position, items[i + 1] AS item
+  FROM (SELECT fetch_id, json_extract(body, '$.results[*]') AS items FROM good), range(len(items)) AS t(i)
+), positions AS (
+  SELECT fetch_id, {_json_field('item', 'id', 'int')} AS movie_id, min(position)::INTEGER AS position
+  FROM items WHERE json_type(item) = 'OBJECT' AND {_json_field('item', 'id', 'int')} IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT p.page, p.fetch_id, p.previous_fetch_id, c.movie_id, b.position AS previous_position, c.position,
+       c.position - b.position AS shift
+FROM pairs p
+JOIN positions c ON c.fetch_id = p.fetch_id
+JOIN positions b ON b.fetch_id = p.previous_fetch_id AND b.movie_id = c.movie_id
+WHERE p.previous_fetch_id IS NOT NULL AND c.position <> b.position
+"""

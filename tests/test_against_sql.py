@@ -37,6 +37,7 @@ JOBS = {
     "enrich_movies": jobs.enrich_movies,
     "credit_fetch_retry_budget": jobs.credit_fetch_retry_budget,
     "vote_count_growth_by_movie": jobs.vote_count_growth_by_movie,
+    "top_rated_page_drift": jobs.top_rated_page_drift,
     "latest_movie_snapshot": jobs.latest_movie_snapshot,
 }
 

@@ -362,3 +362,22 @@ def test_keyed_table_keeps_only_recent_versions_it_wrote(spark):
         table.merge(spark.createDataFrame([(batch % 2, f"b{batch}")], "k int, v string"), batch)
     assert sorted(os.listdir(os.path.join(run, "t"))) == [f"v={v:020d}" for v in (0, 3, 4)]
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [(0, "b4"), (1, "b3")]
+
+
+def test_top_rated_page_drift_on_built_pages(spark):
+    # Made-up list responses for the test.
+    def body(ids):
+        return json.dumps({"page": 1, "results": [{"id": i} for i in ids]})
+
+    rows = [
+        (1, "movie/top_rated", 1, "2026-01-01 00:00:00", 200, body([10, 20, 30])),
+        (1, "movie/top_rated", 1, "2026-01-01 00:00:00", 200, body([10, 20, 30])),  # landed copy
+        (2, "movie/top_rated", 1, "2026-01-02 00:00:00", 500, "<html>error</html>"),
+        (3, "movie/top_rated", 1, "2026-01-03 00:00:00", 200, body([20, 10, 40, 20])),
+        (4, "movie/top_rated", 2, "2026-01-03 00:00:00", 200, body([30])),
+        (5, "movie/now_playing", 1, "2026-01-04 00:00:00", 200, body([30, 20, 10])),
+    ]
+    df = spark.createDataFrame(rows, "fetch_id long, endpoint string, page int, fetched_at string, status int, body string")
+    df = df.withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    got = sorted(tuple(r) for r in enrichment.top_rated_page_drift(df).collect())
+    assert got == [(1, 3, 1, 10, 0, 1, 1), (1, 3, 1, 20, 1, 0, -1)]
