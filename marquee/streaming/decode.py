@@ -10,11 +10,6 @@ from marquee.functions.json import is_json_object
 from marquee.schemas import MOVIE_RECORD_FIELDS, MOVIE_RECORD_SCHEMA, STREAM_VOTE_LIMIT
 
 
-def message_text(messages: DataFrame) -> DataFrame:
-    """Key and value as UTF-8 text; a NULL key stays NULL."""
-    return messages.withColumns({"key": F.col("key").cast("string"), "value": F.col("value").cast("string")})
-
-
 def counted_votes(messages: DataFrame, limit: int = STREAM_VOTE_LIMIT, key: Column | None = None) -> DataFrame:
     """``key`` and ``vote_count`` of the messages that count towards vote totals.
 

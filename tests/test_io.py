@@ -45,3 +45,24 @@ def test_serving_table_replaced_whole_with_arrays_as_text(spark):
     assert [(r.genre, r.n) for r in read_table(spark, target, "t").collect()] == [("a,b", 1)]
     # The password is made up for the test; the target's repr must not show it.
     assert "made-up-secret" not in repr(JdbcTarget("jdbc:x", {"password": "made-up-secret"}))
+
+
+def test_file_topic_publish_and_read_back(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.sources.messages import Topic, publish, read_batch
+
+    topic = Topic("t", path=os.path.join(tempfile.mkdtemp(prefix="marquee-topic-"), "t"))
+    msgs = spark.createDataFrame([("a", '{"id":1}'), ("", "{}"), ("a", '{"id":2}')], "k string, v string").select(
+        F.col("k").cast("binary").alias("key"), F.col("v").cast("binary").alias("value")
+    )
+    publish(msgs, topic, partitions=4)
+    publish(msgs.limit(1), topic, partitions=4)
+    back = read_batch(spark, topic)
+    assert back.count() == 4
+    rows = back.select(F.col("key").cast("string").alias("k"), "partition", "topic").collect()
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r.k, set()).add(r.partition)
+    assert all(len(parts) == 1 for parts in by_key.values())
+    assert {r.topic for r in rows} == {"t"}
