@@ -289,9 +289,11 @@ def movies_total_ratings_with_restarts(spark: SparkSession, topic: Topic, run: s
     sink = snapshot_sink(spark, run, "movies_total_ratings")
     checkpoint = os.path.join(run, "checkpoint")
 
+    partitions = stream_jobs.state_partitions(spark, topic)
+
     def start():
         return stream_jobs.start_snapshot_query(
-            stream_jobs.vote_totals(read_stream(spark, topic)), sink, checkpoint
+            stream_jobs.vote_totals(read_stream(spark, topic)), sink, checkpoint, partitions=partitions
         )
 
     stream_jobs.run_with_restarts(start, stop_after_batches)

@@ -29,6 +29,15 @@ class Topic:
     def files(self) -> str:
         return f"{self.path}/{self.file_pattern}" if self.file_pattern else self.path
 
+    def size_bytes(self, spark: SparkSession) -> int | None:
+        """Bytes currently in a file topic (None for Kafka, whose size is not known here)."""
+        if self.kind == "kafka":
+            return None
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.files())
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.getContentSummary(path).getLength() if fs.exists(path) else 0
+
 
 def read_stream(spark: SparkSession, topic: Topic) -> DataFrame:
     """Subscribe to ``topic`` from its first message."""

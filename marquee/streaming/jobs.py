@@ -21,6 +21,9 @@ from marquee.streaming.decode import counted_votes, decoded_messages, records, u
 from marquee.streaming.sinks import BatchAppendTable
 from marquee.schemas import MOVIE_RECORD_FIELDS, STREAM_VOTE_LIMIT
 
+# Input bytes per state partition when a stateful query first starts on a file topic.
+STATE_BYTES_PER_PARTITION = 64 * 1024 * 1024
+
 # Size parameter of the distinct-movie sketch: 2^14 buckets give about 0.8% relative standard
 # error and cap each key's state near 16 KB; small counts are kept exactly.
 DISTINCT_LG_K = 14
@@ -128,8 +131,39 @@ def vote_count_growth(messages: DataFrame) -> DataFrame:
     )
 
 
+def state_partitions(spark: SparkSession, topic: Topic,
+                     bytes_per_partition: int = STATE_BYTES_PER_PARTITION) -> int | None:
+    """State partitions for a stateful query that first starts on ``topic``.
+
+    The count is fixed when the query first starts (later runs keep what the checkpoint
+    recorded) and adaptive execution does not coalesce state partitions, so it is sized
+    from the topic's bytes: at least the cluster's default parallelism, at most the
+    session's shuffle partitions. None (keep the session's value) when the size is unknown.
+    """
+    size = topic.size_bytes(spark)
+    if size is None:
+        return None
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = min(ceiling, spark.sparkContext.defaultParallelism)
+    return max(floor, min(ceiling, -(-size // bytes_per_partition)))
+
+
+def _start(writer, spark: SparkSession, partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; a query copies the session's settings when it starts, so a partition
+    count set only around ``start`` applies to that query alone."""
+    if partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_snapshot_query(aggregate: DataFrame, sink, checkpoint: str, name: str | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Run an aggregate in complete mode, replacing the serving table after every batch.
 
     Sink errors are not caught: they fail the query, and the batch is retried on restart.
@@ -143,10 +177,11 @@ def start_snapshot_query(aggregate: DataFrame, sink, checkpoint: str, name: str
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(writer, aggregate.sparkSession, partitions)
 
 
-def start_merge_query(aggregate: DataFrame, sink, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_merge_query(aggregate: DataFrame, sink, checkpoint: str, available_now: bool = True,
+                      partitions: int | None = None) -> StreamingQuery:
     """Run an aggregate in update mode: only keys changed by a batch reach ``sink.merge``."""
     writer = (
         aggregate.writeStream.outputMode("update")
@@ -155,13 +190,14 @@ def start_merge_query(aggregate: DataFrame, sink, checkpoint: str, available_now
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(writer, aggregate.sparkSession, partitions)
 
 
 def run_snapshot_job(spark: SparkSession, topic: Topic, build: Callable[[DataFrame], DataFrame], sink,
                      checkpoint: str) -> DataFrame:
     """Process everything available on ``topic`` and return the serving table."""
-    query = start_snapshot_query(build(read_stream(spark, topic)), sink, checkpoint)
+    query = start_snapshot_query(build(read_stream(spark, topic)), sink, checkpoint,
+                                 partitions=state_partitions(spark, topic))
     query.awaitTermination()
     return sink.read(spark)
 
@@ -169,7 +205,8 @@ def run_snapshot_job(spark: SparkSession, topic: Topic, build: Callable[[DataFra
 def run_merge_job(spark: SparkSession, topic: Topic, build: Callable[[DataFrame], DataFrame], sink,
                   checkpoint: str) -> DataFrame:
     """Process everything available on ``topic``, merging changed keys; return the table."""
-    query = start_merge_query(build(read_stream(spark, topic)), sink, checkpoint)
+    query = start_merge_query(build(read_stream(spark, topic)), sink, checkpoint,
+                              partitions=state_partitions(spark, topic))
     query.awaitTermination()
     return sink.read(spark)
 

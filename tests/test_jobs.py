@@ -381,3 +381,21 @@ def test_top_rated_page_drift_on_built_pages(spark):
     df = df.withColumn("fetched_at", F.to_timestamp("fetched_at"))
     got = sorted(tuple(r) for r in enrichment.top_rated_page_drift(df).collect())
     assert got == [(1, 3, 1, 10, 0, 1, 1), (1, 3, 1, 20, 1, 0, -1)]
+
+
+def test_state_partitions_follow_topic_size_and_leave_session_alone(spark):
+    topic = jobs.message_log(spark, source("sf0.01"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    n = stream_jobs.state_partitions(spark, topic)
+    assert n == min(int(before), spark.sparkContext.defaultParallelism)
+    assert stream_jobs.state_partitions(spark, topic, bytes_per_partition=1) == int(before)
+    run = tempfile.mkdtemp(prefix="marquee-parts-")
+    sink = ParquetSnapshot(os.path.join(run, "serving"))
+    query = stream_jobs.start_snapshot_query(
+        stream_jobs.vote_totals(stream_jobs.read_stream(spark, topic)), sink, os.path.join(run, "cp"), partitions=3
+    )
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = sorted(f for f in os.listdir(os.path.join(run, "cp", "offsets")) if f.isdigit())
+    with open(os.path.join(run, "cp", "offsets", offsets[0])) as f:
+        assert '"spark.sql.shuffle.partitions":"3"' in f.read()
