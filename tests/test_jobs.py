@@ -399,3 +399,18 @@ def test_state_partitions_follow_topic_size_and_leave_session_alone(spark):
     offsets = sorted(f for f in os.listdir(os.path.join(run, "cp", "offsets")) if f.isdigit())
     with open(os.path.join(run, "cp", "offsets", offsets[0])) as f:
         assert '"spark.sql.shuffle.partitions":"3"' in f.read()
+
+
+def test_page_messages_keep_each_item_as_json(spark):
+    # Made-up now-playing responses for the test, with items of every JSON type.
+    body = '{"id": 7, "results": [{"vote_count": 12.0, "t": "a"}, null, "plain", "{not json", 5, [1], true]}'
+    rows = [(1, "movie/now_playing", 1, 200, body), (1, "movie/now_playing", 1, 200, body),
+            (2, "movie/now_playing", 1, 200, "{truncated"), (3, "movie/now_playing", 2, 404, "{}")]
+    df = spark.createDataFrame(rows, "fetch_id long, endpoint string, page int, status int, body string")
+    got = sorted((r.position, bytes(r.key).decode(), bytes(r.value).decode()) for r in publishing.page_messages(df).collect())
+    items = json.loads(body)["results"]
+    assert [g[0] for g in got] == list(range(len(items)))
+    assert {g[1] for g in got} == {"7"}
+    for (_, _, value), item in zip(got, items):
+        assert json.loads(value) == ({} if item is None else item)
+    assert '"vote_count":12.0' in got[0][2]
