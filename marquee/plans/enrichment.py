@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.json import json_list_field, movie_record
+from marquee.functions.json import is_json_object, json_list_field, movie_record
 from marquee.operators.relational import keep_keys, latest_per_key, left_join_lookup, percent_of_total
 from marquee.schemas import (
     CAST_MEMBER_SCHEMA,
@@ -40,9 +40,16 @@ def latest_good_response(responses: DataFrame, keys: Sequence[str], list_field:
 
 
 def object_items(latest: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per list item that is a JSON object, with its 0-based ``position``."""
+    """One row per list item that is a JSON object, with its 0-based ``position``.
+
+    Items come back as text; an object's text starts with ``{`` and parses as an object,
+    while a string item (which Spark returns without quotes) such as ``"{abc"`` does not.
+    """
     exploded = latest.select(*keep, F.posexplode("items").alias("position", "item"))
-    return exploded.where(F.col("item").startswith("{")).withColumn("position", F.col("position").cast("int"))
+    item = F.col("item")
+    return exploded.where(item.startswith("{") & is_json_object(item)).withColumn(
+        "position", F.col("position").cast("int")
+    )
 
 
 def genre_dimension(genre_responses: DataFrame, language: str = "en-US") -> DataFrame:

@@ -414,3 +414,13 @@ def test_page_messages_keep_each_item_as_json(spark):
     for (_, _, value), item in zip(got, items):
         assert json.loads(value) == ({} if item is None else item)
     assert '"vote_count":12.0' in got[0][2]
+
+
+def test_list_items_that_are_not_objects_give_no_records(spark):
+    # Made-up top-rated responses for the test.
+    body = '{"page": 1, "results": [{"id": 1, "title": "A"}, "{abc", null, 3, {"id": "2"}, {"id": 4}]}'
+    df = spark.createDataFrame([(1, "movie/top_rated", "en-US", 1, "2026-01-01 00:00:00", 200, body)],
+                               "fetch_id long, endpoint string, language string, page int, fetched_at string, status int, body string")
+    df = df.withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    got = sorted((r.position, r.id, r.title) for r in enrichment.page_movie_records(df).collect())
+    assert got == [(0, 1, "A"), (4, None, None), (5, 4, None)]
