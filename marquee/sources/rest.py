@@ -35,7 +35,7 @@ CREDIT_SCHEMA = (
     "error string, body string"
 )
 
-# Credits requests are tried at most this many times, and only after connection errors.
+# Requests are tried at most this many times, and only after connection errors.
 CREDIT_ATTEMPTS = 3
 
 
@@ -75,21 +75,25 @@ def _now() -> dt.datetime:
 
 
 def fetch_pages(spark: SparkSession, endpoint: str, first_page: int, last_page: int, transport,
-                language: str = "en-US", parallelism: int = 8) -> DataFrame:
+                language: str = "en-US", parallelism: int = 8, attempts: int = CREDIT_ATTEMPTS) -> DataFrame:
     """Request pages ``first_page..last_page`` of a list endpoint; one landed row per page.
 
-    Error statuses are landed too (with their body); a page whose request gets no response
-    is landed with a NULL status so the gap is visible.
+    A connection error is retried, up to ``attempts`` tries in all; any HTTP response ends the
+    page's requests. Error statuses are landed too (with their body); a page that never got a
+    response is landed with a NULL status so the gap is visible.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for page in batch["id"].tolist():
-                try:
-                    status, body = transport.get(endpoint, {"language": language, "page": int(page)})
-                except ConnectionError:
-                    status, body = None, None
+                status, body = None, None
+                for _ in range(attempts):
+                    try:
+                        status, body = transport.get(endpoint, {"language": language, "page": int(page)})
+                        break
+                    except ConnectionError:
+                        continue
                 rows.append((_new_id(), endpoint, language, int(page), _now(), status, body))
             yield pd.DataFrame(rows, columns=["fetch_id", "endpoint", "language", "page", "fetched_at", "status", "body"])
 

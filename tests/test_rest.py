@@ -34,15 +34,22 @@ class ScriptedTransport:
         page = params["page"]
         if page == 3:
             return 500, "<html>error</html>"
+        if page in (5, 6):
+            seen = self.__dict__.setdefault("_seen", {})
+            key = f"page-{page}"
+            seen[key] = seen.get(key, 0) + 1
+            if page == 6 or seen[key] <= 2:
+                raise ConnectionError("refused")
         return 200, json.dumps({"page": page, "results": [{"id": page * 10, "title": f"T{page}", "genre_ids": [1]}]})
 
 
 def test_fetch_pages_lands_every_page(spark):
-    landed = fetch_pages(spark, "movie/top_rated", 1, 4, ScriptedTransport({}), parallelism=2)
+    landed = fetch_pages(spark, "movie/top_rated", 1, 6, ScriptedTransport({}), parallelism=2)
     rows = sorted((r.page, r.status) for r in landed.collect())
-    assert rows == [(1, 200), (2, 200), (3, 500), (4, 200)]
+    # Page 5 answers on its third try; page 6 never connects and is landed without a status.
+    assert rows == [(1, 200), (2, 200), (3, 500), (4, 200), (5, 200), (6, None)]
     records = enrichment.page_movie_records(landed)
-    assert sorted(r.id for r in records.collect()) == [10, 20, 40]
+    assert sorted(r.id for r in records.collect()) == [10, 20, 40, 50]
 
 
 def test_fetch_credits_retries_connection_errors_only(spark):
