@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.sources.jdbc import JdbcTarget, read_table, upsert, write_table
+from marquee.sources.jdbc import JdbcTarget, read_table, replace_table, upsert
 
 
 @dataclass(frozen=True)
@@ -31,13 +31,13 @@ class ParquetSnapshot:
 
 @dataclass(frozen=True)
 class JdbcSnapshot:
-    """A serving table in a database, dropped and refilled on each batch."""
+    """A serving table in a database, replaced whole after each batch (see ``replace_table``)."""
 
     target: JdbcTarget
     table: str
 
     def replace(self, df: DataFrame, batch_id: int) -> None:
-        write_table(df, self.target, self.table)
+        replace_table(df, self.target, self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.target, self.table)

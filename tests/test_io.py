@@ -66,3 +66,19 @@ def test_file_topic_publish_and_read_back(spark):
         by_key.setdefault(r.k, set()).add(r.partition)
     assert all(len(parts) == 1 for parts in by_key.values())
     assert {r.topic for r in rows} == {"t"}
+
+
+def test_replace_table_switches_whole_and_keeps_old_rows_on_failure(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from marquee.sources.jdbc import replace_table
+
+    target = JdbcTarget(f"jdbc:derby:memory:swap{os.getpid()};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    replace_table(spark.createDataFrame([(1,), (2,)], "n int"), target, "served")
+    replace_table(spark.createDataFrame([(3,)], "n int"), target, "served")
+    assert [r.n for r in read_table(spark, target, "served").collect()] == [3]
+    failing = spark.range(3).select(F.raise_error(F.lit("made-up failure for the test")).cast("int").alias("n"))
+    with pytest.raises(Exception):
+        replace_table(failing, target, "served")
+    assert [r.n for r in read_table(spark, target, "served").collect()] == [3]

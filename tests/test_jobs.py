@@ -424,3 +424,18 @@ def test_list_items_that_are_not_objects_give_no_records(spark):
     df = df.withColumn("fetched_at", F.to_timestamp("fetched_at"))
     got = sorted((r.position, r.id, r.title) for r in enrichment.page_movie_records(df).collect())
     assert got == [(0, 1, "A"), (4, None, None), (5, 4, None)]
+
+
+def test_database_snapshot_sink_matches_parquet_sink(spark):
+    from marquee.sources.jdbc import JdbcTarget
+    from marquee.streaming.sinks import JdbcSnapshot
+
+    run = tempfile.mkdtemp(prefix="marquee-dbsink-")
+    target = JdbcTarget(f"jdbc:derby:memory:{os.path.basename(run)};create=true",
+                        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    topic = jobs.message_log(spark, source("odd"))
+    in_db = stream_jobs.run_snapshot_job(spark, topic, stream_jobs.vote_totals, JdbcSnapshot(target, "totals"),
+                                         os.path.join(run, "cp1"))
+    in_files = stream_jobs.run_snapshot_job(spark, topic, stream_jobs.vote_totals,
+                                            ParquetSnapshot(os.path.join(run, "files")), os.path.join(run, "cp2"))
+    assert rows_of(in_db.collect()) == rows_of(in_files.collect())
