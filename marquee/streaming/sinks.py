@@ -1,9 +1,9 @@
 """Serving-table sinks for ``foreachBatch``.
 
 Snapshot sinks replace the whole table on each micro-batch, which is safe to replay: a
-batch re-run after a failure writes the same snapshot again. Append sinks write each batch
-under its own batch id and overwrite only that batch's slice, so a replayed batch never
-duplicates rows.
+batch re-run after a failure writes the same snapshot again. Keyed sinks merge the rows a
+batch changed. Append sinks write each batch under its own batch id and overwrite only that
+batch's slice, so a replayed batch never duplicates rows.
 """
 
 from __future__ import annotations
@@ -16,19 +16,6 @@ from pyspark.sql import functions as F
 from marquee.sources.jdbc import JdbcTarget, read_table, replace_table, upsert
 
 
-@dataclass(frozen=True)
-class ParquetSnapshot:
-    """A serving table kept as a Parquet folder, replaced whole."""
-
-    path: str
-
-    def replace(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.path)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
-
-
 @dataclass(frozen=True)
 class JdbcSnapshot:
     """A serving table in a database, replaced whole after each batch (see ``replace_table``)."""
@@ -87,22 +74,19 @@ class JdbcUpsert:
         return read_table(spark, self.target, self.table)
 
 
-class ParquetKeyedTable:
-    """A keyed current-state table on a shared file system, merged after every micro-batch.
-
-    Batch ``n`` writes version ``v=n`` = the previous committed version without the keys the
-    batch changed, plus the changed rows (which are the newest state of those keys). Each
-    version is a complete Parquet folder written through Spark's commit protocol, so task
-    retries and lost executors never duplicate rows, and a replayed batch rebuilds its own
-    version from the one before it. Readers take the latest committed version.
+class VersionedParquetTable:
+    """A table on a shared file system kept as committed versions, one per micro-batch.
 
-    Of the versions this sink object wrote itself, only the newest ``keep_versions`` stay;
-    versions found from earlier runs are never removed (a retention job may prune them).
+    Batch ``n`` writes version ``v=n`` as a complete Parquet folder through Spark's commit
+    protocol, so task retries and lost executors never duplicate rows, and a replayed batch
+    rewrites its own version. Readers take the latest committed version, so they never see a
+    table mid-rewrite. Of the versions this object wrote itself, only the newest
+    ``keep_versions`` stay; versions found from earlier runs are never removed (a retention
+    job may prune them).
     """
 
-    def __init__(self, path: str, key: str, keep_versions: int = 3):
+    def __init__(self, path: str, keep_versions: int = 3):
         self.path = path.rstrip("/")
-        self.key = key
         self.keep_versions = max(2, keep_versions)
         self._written: list[int] = []
 
@@ -125,21 +109,11 @@ class ParquetKeyedTable:
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v={version:020d}"
 
-    def merge(self, changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        prior = [v for v in self._versions(spark) if v < batch_id]
-        merged = changed
-        if prior:
-            current = spark.read.parquet(self._version_path(prior[-1]))
-            merged = current.join(changed.select(self.key), self.key, "left_anti").unionByName(changed)
-        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
+    def _commit(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(self._version_path(batch_id))
         if batch_id not in self._written:
             self._written.append(batch_id)
-        self._prune(spark)
-
-    def _prune(self, spark: SparkSession) -> None:
-        """Remove the oldest versions written by this object beyond ``keep_versions``."""
-        jvm, _, fs = self._fs(spark)
+        jvm, _, fs = self._fs(df.sparkSession)
         while len(self._written) > self.keep_versions:
             old = self._written.pop(0)
             fs.delete(jvm.org.apache.hadoop.fs.Path(self._version_path(old)), True)
@@ -149,3 +123,32 @@ class ParquetKeyedTable:
         if not versions:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return spark.read.parquet(self._version_path(versions[-1]))
+
+
+class ParquetSnapshot(VersionedParquetTable):
+    """A serving table replaced whole after each micro-batch: each batch is a new version."""
+
+    def replace(self, df: DataFrame, batch_id: int) -> None:
+        self._commit(df, batch_id)
+
+
+class ParquetKeyedTable(VersionedParquetTable):
+    """A keyed current-state table merged after every micro-batch.
+
+    Batch ``n``'s version is the previous committed version without the keys the batch
+    changed, plus the changed rows (which are the newest state of those keys); a replayed
+    batch rebuilds its version from the one before it.
+    """
+
+    def __init__(self, path: str, key: str, keep_versions: int = 3):
+        super().__init__(path, keep_versions)
+        self.key = key
+
+    def merge(self, changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        prior = [v for v in self._versions(spark) if v < batch_id]
+        merged = changed
+        if prior:
+            current = spark.read.parquet(self._version_path(prior[-1]))
+            merged = current.join(changed.select(self.key), self.key, "left_anti").unionByName(changed)
+        self._commit(merged, batch_id)
