@@ -202,6 +202,21 @@ def run_snapshot_job(spark: SparkSession, topic: Topic, build: Callable[[DataFra
     return sink.read(spark)
 
 
+def run_append_job(spark: SparkSession, topic: Topic, build: Callable[[DataFrame], DataFrame], path: str,
+                   checkpoint: str) -> DataFrame:
+    """Append the rows ``build`` makes from everything available on ``topic`` to a Parquet
+    table (Spark's file sink: exactly once across restarts) and return the table."""
+    query = (
+        build(read_stream(spark, topic)).writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(path)
+
+
 def run_merge_job(spark: SparkSession, topic: Topic, build: Callable[[DataFrame], DataFrame], sink,
                   checkpoint: str) -> DataFrame:
     """Process everything available on ``topic``, merging changed keys; return the table."""
