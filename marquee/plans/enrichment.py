@@ -172,6 +172,24 @@ def credit_fetch_retry_budget(outcomes: DataFrame) -> DataFrame:
     return percent_of_total(counts, "requests", "share", 2)
 
 
+def credit_rate_limits_by_hour(credit_responses: DataFrame) -> DataFrame:
+    """Credits attempts per UTC hour: all, rate-limited (status 429), connection failures.
+
+    Identical landed copies count once. ``share_rate_limited`` is the percent of the hour's
+    attempts that got a 429, rounded half up to two places. Hours come from epoch seconds,
+    so they do not depend on the session's time zone.
+    """
+    attempts = credit_responses.select("fetch_id", "fetched_at", "status").dropDuplicates(["fetch_id"])
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("fetched_at")) / 3600) * 3600).alias("hour")
+    per_hour = attempts.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(F.col("status") == 429, 1)).alias("rate_limited"),
+        F.count(F.when(F.col("status").isNull(), 1)).alias("connection_failures"),
+    )
+    share = F.expr("(rate_limited * 20000 + attempts) div (2 * attempts)").cast("double") / F.lit(100.0)
+    return per_hour.withColumn("share_rate_limited", share)
+
+
 def catalog_genre_join(clean: DataFrame, genres: DataFrame) -> DataFrame:
     """Catalogue movies by genre element, with the API genre id and name where one matches.
 

@@ -217,6 +217,11 @@ def credit_fetch_retry_budget(spark: SparkSession, source_dir: str) -> DataFrame
     return enrichment.credit_fetch_retry_budget(outcomes)
 
 
+def credit_rate_limits_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credits attempts, rate-limited responses and connection failures per UTC hour."""
+    return enrichment.credit_rate_limits_by_hour(tables.load(spark, source_dir, tables.CREDIT_RESPONSES))
+
+
 def enrich_movies(spark: SparkSession, source_dir: str, raw_zone: str | None = None) -> DataFrame:
     """Enrichment run: land movies_and_genres, then the cast of the movies in that folder."""
     zone = raw_zone or os.path.join(run_folder(spark, "enrich"), "raw")

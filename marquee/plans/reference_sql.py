@@ -307,3 +307,18 @@ JOIN positions c ON c.fetch_id = p.fetch_id
 JOIN positions b ON b.fetch_id = p.previous_fetch_id AND b.movie_id = c.movie_id
 WHERE p.previous_fetch_id IS NOT NULL AND c.position <> b.position
 """
+
+# Credits attempts per UTC hour, with 429 responses, connection failures and the 429 share.
+CREDIT_RATE_LIMITS_BY_HOUR_SQL = """
+WITH attempts AS (SELECT DISTINCT fetch_id, fetched_at, status FROM credit_responses),
+per_hour AS (
+  SELECT make_timestamp(epoch(fetched_at)::BIGINT // 3600 * 3600 * 1000000) AS hour, count(*) AS attempts,
+         count(*) FILTER (WHERE status = 429) AS rate_limited,
+         count(*) FILTER (WHERE status IS NULL) AS connection_failures
+  FROM attempts GROUP BY 1
+)
+SELECT hour, attempts::BIGINT AS attempts, rate_limited::BIGINT AS rate_limited,
+       connection_failures::BIGINT AS connection_failures,
+       ((rate_limited * 20000 + attempts) // (2 * attempts))::DOUBLE / 100 AS share_rate_limited
+FROM per_hour
+"""

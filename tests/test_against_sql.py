@@ -38,6 +38,7 @@ JOBS = {
     "credit_fetch_retry_budget": jobs.credit_fetch_retry_budget,
     "vote_count_growth_by_movie": jobs.vote_count_growth_by_movie,
     "top_rated_page_drift": jobs.top_rated_page_drift,
+    "credit_rate_limits_by_hour": jobs.credit_rate_limits_by_hour,
     "latest_movie_snapshot": jobs.latest_movie_snapshot,
 }
 

@@ -439,3 +439,15 @@ def test_database_snapshot_sink_matches_parquet_sink(spark):
     in_files = stream_jobs.run_snapshot_job(spark, topic, stream_jobs.vote_totals,
                                             ParquetSnapshot(os.path.join(run, "files")), os.path.join(run, "cp2"))
     assert rows_of(in_db.collect()) == rows_of(in_files.collect())
+
+
+def test_rate_limit_hours_do_not_depend_on_session_time_zone(spark):
+    utc = rows_of(jobs.credit_rate_limits_by_hour(spark, source("sf0.01")).collect())
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = rows_of(jobs.credit_rate_limits_by_hour(spark, source("sf0.01")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert shifted == utc
+    assert all(r[0].minute == 0 and r[0].second == 0 for r in utc)

@@ -57,6 +57,8 @@ EXPECTED = {
                               "seen_at:timestamp,partition:int,offset:bigint"),
     "approx_distinct_movies_by_key": "key:string,messages:bigint,distinct_movies:bigint",
     "credit_fetch_retry_budget": "outcome:string,attempts:int,requests:bigint,share:double",
+    "credit_rate_limits_by_hour": ("hour:timestamp,attempts:bigint,rate_limited:bigint,connection_failures:bigint,"
+                                   "share_rate_limited:double"),
     "top_rated_page_drift": ("page:int,fetch_id:bigint,previous_fetch_id:bigint,movie_id:int,previous_position:int,"
                              "position:int,shift:int"),
     "vote_count_growth_by_movie": ("movie_id:int,first_vote_count:int,latest_vote_count:int,growth:bigint,"
