@@ -6,7 +6,8 @@ The package turns raw movie data into serving tables:
 * ``operators``  reusable DataFrame building blocks (explode, extremes, top-k, lookups)
 * ``sources``    readers and writers at the edges (landed tables, raw-zone CSV, JDBC,
                  REST fetchers, message topics)
-* ``plans``      batch jobs: cleaning, reports, enrichment, publishing
+* ``plans``      batch jobs: cleaning, reports, enrichment, publishing (``plans.jobs``), and
+                 each building block run on its own over the landed tables (``plans.blocks``)
 * ``streaming``  Structured Streaming jobs over the movie message log
 
 Every transform is a pure ``DataFrame -> DataFrame`` function; I/O lives in ``sources``
