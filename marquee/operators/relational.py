@@ -107,28 +107,37 @@ def global_sort(df: DataFrame, *order: Column) -> DataFrame:
     return df.orderBy(*order)
 
 
-def _input_partitions(df: DataFrame) -> int:
-    """Partition count of the physical plan (0 where the session cannot tell, e.g. remote)."""
+# Bytes one input partition is taken to hold when estimating a top-k input's width.
+TOP_K_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
+# Above this many estimated input partitions, top-k first reduces within groups of this many.
+TOP_K_FAN_IN = 1000
+
+
+def _estimated_partitions(df: DataFrame) -> int:
+    """Input partitions estimated from the optimizer's size estimate (planning only, no job)."""
     try:
-        return df.rdd.getNumPartitions()
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     except Exception:
         return 0
+    return size // TOP_K_BYTES_PER_PARTITION
 
 
-# Above this many input partitions, top-k first reduces within groups of this many tasks.
-TOP_K_FAN_IN = 1000
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int, fan_in: int = TOP_K_FAN_IN) -> DataFrame:
+def top_k(df: DataFrame, order: Sequence[Column], k: int, fan_in: int = TOP_K_FAN_IN,
+          two_level: bool | None = None) -> DataFrame:
     """The first ``k`` rows in ``order``; include a tie-breaking key for a stable cut.
 
     Plans as ``TakeOrderedAndProject``: every task keeps its own best ``k`` rows and one task
-    merges them. With more than ``fan_in`` input partitions that merge would read
-    ``partitions * k`` rows, so neighbouring tasks are first grouped ``fan_in`` at a time and
-    each group keeps its best ``k`` (a partial window limit leaves at most ``k`` rows per
-    task before the shuffle); the final cut then merges ``partitions / fan_in * k`` rows.
+    merges them. With very many input partitions that merge would read ``partitions * k``
+    rows, so neighbouring tasks are first grouped ``fan_in`` at a time and each group keeps
+    its best ``k`` (a partial window limit leaves at most ``k`` rows per task before the
+    shuffle); the final cut then merges ``partitions / fan_in * k`` rows. ``two_level``
+    chooses explicitly; by default it is used when the optimizer's size estimate suggests
+    more than ``fan_in`` partitions of 128 MB.
     """
-    if _input_partitions(df) > fan_in:
+    if two_level is None:
+        two_level = _estimated_partitions(df) > fan_in
+    if two_level:
         group = F.floor(F.spark_partition_id() / F.lit(fan_in))
         rank = F.row_number().over(Window.partitionBy("_topk_group").orderBy(*order))
         df = (

@@ -127,7 +127,8 @@ def test_top_k_two_level_equals_one_level(spark):
         "id", ((F.col("id") * 7919) % 1013).alias("score")
     )
     order = [F.col("score").desc(), F.col("id").asc()]
-    wide = top_k(df, order, 25, fan_in=6)
+    wide = top_k(df, order, 25, fan_in=6, two_level=True)
     assert "_topk" not in " ".join(wide.columns)
-    assert [tuple(r) for r in wide.collect()] == [tuple(r) for r in top_k(df, order, 25, fan_in=10_000).collect()]
+    assert [tuple(r) for r in wide.collect()] == [tuple(r) for r in top_k(df, order, 25, two_level=False).collect()]
+    assert "WindowGroupLimit" not in top_k(df, order, 25)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in wide._jdf.queryExecution().executedPlan().toString()
