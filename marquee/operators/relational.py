@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,10 +20,20 @@ from pyspark.sql import functions as F
 
 from marquee.session import materialize
 
+log = logging.getLogger(__name__)
+
 # Largest dimension (in rows) that a lookup join broadcasts.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+def _shuffled(side: DataFrame) -> DataFrame:
+    """A join side too large to broadcast: the join shuffles both sides on the key, and a hot
+    key is split by adaptive execution's skew handling, which should be on."""
+    if side.sparkSession.conf.get("spark.sql.adaptive.enabled", "true") != "true":
+        log.warning("shuffled join without adaptive execution: a hot key will not be split")
+    return side
+
+
 def project_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named columns, in the given order."""
     return df.select(*names)
@@ -187,7 +198,7 @@ def left_join_lookup(df: DataFrame, dim: DataFrame, left_key: Column | str, righ
         side = F.broadcast(dim)
     else:
         dim = materialize(dim, "lookup")
-        side = F.broadcast(dim) if dim.count() <= max_broadcast_rows else dim
+        side = F.broadcast(dim) if dim.count() <= max_broadcast_rows else _shuffled(dim)
     return df.join(side, left == side[right_key], "left")
 
 
@@ -198,5 +209,5 @@ def keep_keys(df: DataFrame, keys: DataFrame, key: str, max_broadcast_rows: int
     ``max_broadcast_rows``, otherwise both sides shuffle on the key.
     """
     wanted = materialize(keys.select(key).where(F.col(key).isNotNull()).distinct(), "keys")
-    side = F.broadcast(wanted) if wanted.count() <= max_broadcast_rows else wanted
+    side = F.broadcast(wanted) if wanted.count() <= max_broadcast_rows else _shuffled(wanted)
     return df.join(side, key, "left_semi")

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -74,21 +75,40 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+class _Pacer:
+    """Keeps at least ``interval`` seconds between the requests of one task."""
+
+    def __init__(self, interval: float):
+        self.interval = interval
+        self.last = 0.0
+
+    def wait(self) -> None:
+        if self.interval > 0:
+            delay = self.last + self.interval - time.monotonic()
+            if delay > 0:
+                time.sleep(delay)
+            self.last = time.monotonic()
+
+
 def fetch_pages(spark: SparkSession, endpoint: str, first_page: int, last_page: int, transport,
-                language: str = "en-US", parallelism: int = 8, attempts: int = CREDIT_ATTEMPTS) -> DataFrame:
+                language: str = "en-US", parallelism: int = 8, attempts: int = CREDIT_ATTEMPTS,
+                min_interval_seconds: float = 0.0) -> DataFrame:
     """Request pages ``first_page..last_page`` of a list endpoint; one landed row per page.
 
     A connection error is retried, up to ``attempts`` tries in all; any HTTP response ends the
     page's requests. Error statuses are landed too (with their body); a page that never got a
-    response is landed with a NULL status so the gap is visible.
+    response is landed with a NULL status so the gap is visible. Each task waits at least
+    ``min_interval_seconds`` between requests; with ``parallelism`` tasks that bounds the rate.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pacer = _Pacer(min_interval_seconds)
         for batch in batches:
             rows = []
             for page in batch["id"].tolist():
                 status, body = None, None
                 for _ in range(attempts):
+                    pacer.wait()
                     try:
                         status, body = transport.get(endpoint, {"language": language, "page": int(page)})
                         break
@@ -102,20 +122,22 @@ def fetch_pages(spark: SparkSession, endpoint: str, first_page: int, last_page:
 
 
 def fetch_credits(movie_ids: DataFrame, transport, attempts: int = CREDIT_ATTEMPTS, parallelism: int = 8,
-                  language: str = "en-US") -> DataFrame:
+                  language: str = "en-US", min_interval_seconds: float = 0.0) -> DataFrame:
     """Request the credits of every distinct ``movie_id``; one landed row per attempt.
 
     A connection error is retried up to ``attempts`` tries in all; any HTTP response, 200 or
     not, ends the request. The ids are spread over ``parallelism`` tasks without passing
-    through the driver.
+    through the driver; each task waits at least ``min_interval_seconds`` between requests.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pacer = _Pacer(min_interval_seconds)
         for batch in batches:
             rows = []
             for movie_id in batch["movie_id"].tolist():
                 request_id = _new_id()
                 for attempt in range(1, attempts + 1):
+                    pacer.wait()
                     try:
                         status, body = transport.get(f"movie/{int(movie_id)}/credits", {"language": language})
                         error = None

@@ -73,3 +73,13 @@ def test_fetch_genre_list(spark):
     landed = fetch_genre_list(spark, ScriptedTransport({}))
     assert [tuple(r) for r in enrichment.genre_dimension(landed).collect()] == [(1, "Drama")]
     assert landed.where(F.col("status") == 200).count() == 1
+
+
+def test_fetchers_pace_requests_per_task(spark):
+    import time
+
+    start = time.monotonic()
+    landed = fetch_pages(spark, "movie/top_rated", 1, 4, ScriptedTransport({}), parallelism=1, min_interval_seconds=0.3)
+    landed.collect()
+    # Four requests in one task, at least 0.3 s apart.
+    assert time.monotonic() - start >= 0.9
