@@ -1,4 +1,7 @@
-"""Edge cases of the column functions and building blocks, on rows built here."""
+"""Edge cases of the column functions and building blocks, on rows built here.
+
+All titles, names, ids and texts below are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import Window

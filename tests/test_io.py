@@ -1,4 +1,7 @@
-"""Raw-zone CSV and serving-table round trips on rows built here."""
+"""Raw-zone CSV and serving-table round trips on rows built here.
+
+All titles, names, ids and texts below are made up for the tests.
+"""
 
 import os
 import tempfile

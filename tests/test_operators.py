@@ -1,4 +1,7 @@
-"""Small building blocks on rows built here, including NULLs and empty arrays."""
+"""Small building blocks on rows built here, including NULLs and empty arrays.
+
+All titles, names, ids and texts below are made up for the tests.
+"""
 
 import os
 import tempfile
