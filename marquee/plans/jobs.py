@@ -86,6 +86,11 @@ def directors_income(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.directors_income(cleaned_catalog(spark, source_dir))
 
 
+def director_filmography(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every director with film count, mean rating and total gross (reads catalog_rows)."""
+    return reports.director_filmography(cleaned_catalog(spark, source_dir))
+
+
 def movies_in_certificate_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Movies per recognised certificate."""
     return reports.movies_in_certificate_category(cleaned_catalog(spark, source_dir))

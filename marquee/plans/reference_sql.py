@@ -322,3 +322,17 @@ SELECT hour, attempts::BIGINT AS attempts, rate_limited::BIGINT AS rate_limited,
        ((rate_limited * 20000 + attempts) // (2 * attempts))::DOUBLE / 100 AS share_rate_limited
 FROM per_hour
 """
+
+# Every director pair with films, mean rating and total gross.
+DIRECTOR_FILMOGRAPHY_SQL = f"""
+WITH clean AS ({CLEAN_MOVIES_SQL}),
+pairs AS (
+  SELECT directors_id[i + 1] AS director_id, directors_name[i + 1] AS director_name, rating, gross_income
+  FROM clean, range(greatest(len(directors_id), len(directors_name))) AS t(i)
+  WHERE directors_id IS NOT NULL AND directors_name IS NOT NULL
+)
+SELECT director_id, director_name, count(*)::BIGINT AS films, avg(rating) AS avg_rating,
+       sum(gross_income) AS total_gross
+FROM pairs WHERE starts_with(director_id, 'nm')
+GROUP BY director_id, director_name
+"""

@@ -65,6 +65,20 @@ def directors_income(clean: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
+def director_filmography(clean: DataFrame) -> DataFrame:
+    """Every director (id and name paired as in ``directors_income``) with film count, mean
+    rating and total gross. Repeated catalogue rows count again; NULL ratings and grosses are
+    left out of the mean and the total (the total is NULL when no film has a gross)."""
+    pairs = zip_pairs(clean, "directors_id", "directors_name", keep=["rating", "gross_income"]).where(
+        has_prefix(F.col("directors_id"), "nm")
+    )
+    return pairs.groupBy(F.col("directors_id").alias("director_id"), F.col("directors_name").alias("director_name")).agg(
+        F.count(F.lit(1)).alias("films"),
+        F.avg("rating").alias("avg_rating"),
+        F.sum("gross_income").alias("total_gross"),
+    )
+
+
 def movies_in_certificate_category(clean: DataFrame, allowed=CERTIFICATES) -> DataFrame:
     """Number of movies per recognised certificate (exact match), most common first."""
     kept = clean.where(in_allowed(F.col("certificate"), allowed))

@@ -39,6 +39,7 @@ JOBS = {
     "vote_count_growth_by_movie": jobs.vote_count_growth_by_movie,
     "top_rated_page_drift": jobs.top_rated_page_drift,
     "credit_rate_limits_by_hour": jobs.credit_rate_limits_by_hour,
+    "director_filmography": jobs.director_filmography,
     "latest_movie_snapshot": jobs.latest_movie_snapshot,
 }
 
