@@ -288,6 +288,13 @@ def vote_count_growth_by_movie(spark: SparkSession, source_dir: str) -> DataFram
     return stream_jobs.vote_count_growth(tables.load(spark, source_dir, tables.MOVIE_MESSAGES))
 
 
+def genre_popularity_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly mean popularity and vote average per genre on the message log (reads
+    movie_messages and genre_responses)."""
+    genres = enrichment.genre_dimension(tables.load(spark, source_dir, tables.GENRE_RESPONSES))
+    return stream_jobs.genre_popularity_by_week(tables.load(spark, source_dir, tables.MOVIE_MESSAGES), genres)
+
+
 def movies_total_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streaming entry point: running vote totals per message key (reads movie_messages)."""
     return _snapshot_job(spark, source_dir, "movies_total_ratings", stream_jobs.vote_totals)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.sources.messages import Topic, read_stream
 from marquee.functions.json import movie_record
+from marquee.operators.relational import left_join_lookup
 from marquee.streaming.decode import counted_votes, decoded_messages, records, undecodable
 from marquee.streaming.sinks import BatchAppendTable
 from marquee.schemas import MOVIE_RECORD_FIELDS, STREAM_VOTE_LIMIT
@@ -162,6 +163,35 @@ def _start(writer, spark: SparkSession, partitions: int | None) -> StreamingQuer
         spark.conf.set(key, previous)
 
 
+# Epoch seconds of the first Monday after 1970-01-01 (a Thursday): weeks start on Mondays.
+_MONDAY = 4 * 86400
+_WEEK = 7 * 86400
+
+
+def genre_popularity_by_week(messages: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per UTC week (from Monday) and genre id of the message records: messages, mean
+    popularity and mean vote average, with the genre's name from ``genres`` (NULL if unknown).
+
+    A record counts once for every element of its ``genre_ids``; records without genre ids
+    count for none. ``genres`` comes from one landed genre list, so it is broadcast as is.
+    """
+    record = movie_record(F.col("value").cast("string"))
+    seconds = F.unix_seconds(F.col("timestamp"))
+    week = F.timestamp_seconds(F.floor((seconds - _MONDAY) / _WEEK) * _WEEK + _MONDAY)
+    rows = messages.select(
+        week.alias("week"), F.explode(record["genre_ids"]).alias("genre_id"),
+        record["popularity"].alias("popularity"), record["vote_average"].alias("vote_average"),
+    )
+    per_week = rows.groupBy("week", "genre_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.avg("popularity").alias("avg_popularity"),
+        F.avg("vote_average").alias("avg_vote_average"),
+    )
+    names = genres.select(F.col("id").alias("lookup_id"), F.col("name").alias("genre_name"))
+    joined = left_join_lookup(per_week, names, "genre_id", "lookup_id", bounded_by_one_row=True)
+    return joined.select("week", "genre_id", "genre_name", "messages", "avg_popularity", "avg_vote_average")
+
+
 def start_snapshot_query(aggregate: DataFrame, sink, checkpoint: str, name: str | None = None,
                          available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Run an aggregate in complete mode, replacing the serving table after every batch.

@@ -6,7 +6,7 @@ object; field types are checked exactly as the streaming decoder does.
 
 from __future__ import annotations
 
-from marquee.plans.reference_sql import _json_field, record_fields_sql
+from marquee.plans.reference_sql import GENRE_DIMENSION_SQL, _json_field, record_fields_sql
 
 _OBJECTS = """
 SELECT decode(key) AS key, topic, "partition", "offset", "timestamp", decode(value) AS v
@@ -52,3 +52,18 @@ SELECT movie_id,
        count(*)::BIGINT AS sightings, min("timestamp") AS first_seen, max("timestamp") AS last_seen
 FROM kept GROUP BY movie_id
 """
+
+GENRE_POPULARITY_BY_WEEK_SQL = f"""
+WITH recs AS (
+  SELECT make_timestamp(((epoch("timestamp")::BIGINT - 345600) // 604800 * 604800 + 345600) * 1000000) AS week,
+         {_json_field('v', 'genre_ids', 'int_list')} AS genre_ids,
+         {_json_field('v', 'popularity', 'double')} AS popularity,
+         {_json_field('v', 'vote_average', 'double')} AS vote_average
+  FROM ({_OBJECTS})
+), rows AS (SELECT week, unnest(genre_ids) AS genre_id, popularity, vote_average FROM recs),
+dim AS ({GENRE_DIMENSION_SQL})
+SELECT r.week, r.genre_id, d.name AS genre_name, count(*)::BIGINT AS messages,
+       avg(r.popularity) AS avg_popularity, avg(r.vote_average) AS avg_vote_average
+FROM rows r LEFT JOIN dim d ON r.genre_id = d.id
+GROUP BY r.week, r.genre_id, d.name
+"""

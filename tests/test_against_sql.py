@@ -40,6 +40,7 @@ JOBS = {
     "top_rated_page_drift": jobs.top_rated_page_drift,
     "credit_rate_limits_by_hour": jobs.credit_rate_limits_by_hour,
     "director_filmography": jobs.director_filmography,
+    "genre_popularity_by_week": jobs.genre_popularity_by_week,
     "latest_movie_snapshot": jobs.latest_movie_snapshot,
 }
 

@@ -58,6 +58,8 @@ EXPECTED = {
     "approx_distinct_movies_by_key": "key:string,messages:bigint,distinct_movies:bigint",
     "credit_fetch_retry_budget": "outcome:string,attempts:int,requests:bigint,share:double",
     "director_filmography": "director_id:string,director_name:string,films:bigint,avg_rating:double,total_gross:double",
+    "genre_popularity_by_week": ("week:timestamp,genre_id:int,genre_name:string,messages:bigint,avg_popularity:double,"
+                                 "avg_vote_average:double"),
     "credit_rate_limits_by_hour": ("hour:timestamp,attempts:bigint,rate_limited:bigint,connection_failures:bigint,"
                                    "share_rate_limited:double"),
     "top_rated_page_drift": ("page:int,fetch_id:bigint,previous_fetch_id:bigint,movie_id:int,previous_position:int,"
