@@ -138,6 +138,26 @@ def movie_cast(credit_responses: DataFrame, movie_ids: DataFrame) -> DataFrame:
     )
 
 
+def cast_size_by_genre(credit_responses: DataFrame, movies_by_genre: DataFrame) -> DataFrame:
+    """Per genre name of ``movies_by_genre`` (the movies_and_genres rows): distinct movies with
+    a good credits response, and their mean and largest cast size.
+
+    The cast size is the number of object members in the movie's latest good credits
+    response, so an empty cast counts as 0; movies without a good response are left out.
+    """
+    latest = latest_good_response(keep_keys(credit_responses, movies_by_genre, "movie_id"), ["movie_id"], "cast")
+    members = latest.select("movie_id", F.explode_outer("items").alias("item"))
+    is_member = F.col("item").startswith("{") & is_json_object(F.col("item"))
+    sizes = members.groupBy("movie_id").agg(F.count(F.when(is_member, 1)).alias("cast_size"))
+    pairs = movies_by_genre.select("movie_id", "genre_name").where(F.col("movie_id").isNotNull()).distinct()
+    joined = pairs.join(sizes, "movie_id")
+    return joined.groupBy("genre_name").agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.avg("cast_size").alias("avg_cast_size"),
+        F.max("cast_size").alias("max_cast_size"),
+    )
+
+
 def credit_fetch_outcomes(credit_responses: DataFrame) -> DataFrame:
     """Per credits request: attempts made, last status and outcome.
 

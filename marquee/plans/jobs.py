@@ -211,6 +211,13 @@ def movie_cast(spark: SparkSession, source_dir: str, raw_path: str | None = None
     return read_csv_typed(spark, path, result.schema)
 
 
+def cast_size_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and largest cast size per genre of the top-rated movies (reads all three
+    response tables)."""
+    credits = tables.load(spark, source_dir, tables.CREDIT_RESPONSES)
+    return enrichment.cast_size_by_genre(credits, _movies_and_genres(spark, source_dir))
+
+
 def credit_fetch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attempts and outcome of every credits request (reads credit_responses)."""
     return enrichment.credit_fetch_outcomes(tables.load(spark, source_dir, tables.CREDIT_RESPONSES))

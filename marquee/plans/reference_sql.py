@@ -336,3 +336,15 @@ SELECT director_id, director_name, count(*)::BIGINT AS films, avg(rating) AS avg
 FROM pairs WHERE starts_with(director_id, 'nm')
 GROUP BY director_id, director_name
 """
+
+# Per genre name of the top-rated movies: movies with good credits, mean and largest cast size.
+CAST_SIZE_BY_GENRE_SQL = f"""
+WITH pairs AS (SELECT DISTINCT movie_id, genre_name FROM ({MOVIES_AND_GENRES_SQL}) WHERE movie_id IS NOT NULL),
+latest AS ({_latest_good('credit_responses', 'movie_id', 'cast', 'movie_id IN (SELECT movie_id FROM pairs)')}),
+sizes AS (
+  SELECT movie_id, len(list_filter(items, lambda e: json_type(e) = 'OBJECT')) AS cast_size FROM latest
+)
+SELECT p.genre_name, count(*)::BIGINT AS movies, avg(s.cast_size) AS avg_cast_size, max(s.cast_size)::BIGINT AS max_cast_size
+FROM pairs p JOIN sizes s ON p.movie_id = s.movie_id
+GROUP BY p.genre_name
+"""

@@ -41,6 +41,7 @@ JOBS = {
     "credit_rate_limits_by_hour": jobs.credit_rate_limits_by_hour,
     "director_filmography": jobs.director_filmography,
     "genre_popularity_by_week": jobs.genre_popularity_by_week,
+    "cast_size_by_genre": jobs.cast_size_by_genre,
     "latest_movie_snapshot": jobs.latest_movie_snapshot,
 }
 
