@@ -100,7 +100,10 @@ def records_to_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Message values landed as JSON lines, read back as typed movie records by field name."""
     path = os.path.join(run_folder(spark, "blocks"), "records_json")
     values = tables.load(spark, source_dir, tables.MOVIE_MESSAGES).select(as_text(F.col("value")).alias("value"))
-    values.where(F.col("value").isNotNull()).write.text(path)
+    # A raw line break in JSON can only be white space between tokens (inside strings it is
+    # escaped), so replacing it keeps each value on one line without changing its meaning.
+    one_line = F.regexp_replace(F.col("value"), "[\r\n]", " ").alias("value")
+    values.where(F.col("value").isNotNull()).select(one_line).write.text(path)
     return read_json_records(spark, path, MOVIE_RECORD_SCHEMA)
 
 
