@@ -69,3 +69,13 @@ def test_stream_blocks_match_batch(spark, src):
     assert blocks.stream_source(spark, src).count() == log.count()
     assert rows_of(blocks.stream_vote_filter(spark, src).collect()) == rows_of(counted_votes(log).collect())
     assert blocks.stream_publish(spark, src).count() == blocks.encode_message(spark, src).count()
+
+
+def test_records_to_table_keeps_multi_line_json_whole(spark, tmp_path):
+    # Made-up message log for the test: one value spreads its JSON over three lines.
+    values = [b'{"id": 1,\n "title": "A"\r\n}', b'{"id": 2, "title": "line\\nbreak"}']
+    rows = [(None, v, "t", 0, i, None, 0) for i, v in enumerate(values)]
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "movie_messages.parquet"))
+    got = sorted((r.id, r.title) for r in blocks.records_to_table(spark, str(tmp_path)).collect())
+    assert got == [(1, "A"), (2, "line\nbreak")]
