@@ -38,4 +38,5 @@ ORACLE_SQL["credit_rate_limits_by_hour"] = plans_sql.CREDIT_RATE_LIMITS_BY_HOUR_
 ORACLE_SQL["director_filmography"] = plans_sql.DIRECTOR_FILMOGRAPHY_SQL
 ORACLE_SQL["genre_popularity_by_week"] = stream_sql.GENRE_POPULARITY_BY_WEEK_SQL
 ORACLE_SQL["cast_size_by_genre"] = plans_sql.CAST_SIZE_BY_GENRE_SQL
+ORACLE_SQL["late_messages_by_hour"] = stream_sql.LATE_MESSAGES_BY_HOUR_SQL
 ORACLE_SQL = {k: v for k, v in ORACLE_SQL.items() if v}

@@ -302,6 +302,11 @@ def genre_popularity_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_jobs.genre_popularity_by_week(tables.load(spark, source_dir, tables.MOVIE_MESSAGES), genres)
 
 
+def late_messages_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages, late arrivals and the largest delay per UTC hour (reads movie_messages)."""
+    return stream_jobs.late_messages_by_hour(tables.load(spark, source_dir, tables.MOVIE_MESSAGES))
+
+
 def movies_total_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streaming entry point: running vote totals per message key (reads movie_messages)."""
     return _snapshot_job(spark, source_dir, "movies_total_ratings", stream_jobs.vote_totals)

@@ -312,7 +312,7 @@ WHERE p.previous_fetch_id IS NOT NULL AND c.position <> b.position
 CREDIT_RATE_LIMITS_BY_HOUR_SQL = """
 WITH attempts AS (SELECT DISTINCT fetch_id, fetched_at, status FROM credit_responses),
 per_hour AS (
-  SELECT make_timestamp(epoch(fetched_at)::BIGINT // 3600 * 3600 * 1000000) AS hour, count(*) AS attempts,
+  SELECT make_timestamp(epoch_us(fetched_at) // 3600000000 * 3600000000) AS hour, count(*) AS attempts,
          count(*) FILTER (WHERE status = 429) AS rate_limited,
          count(*) FILTER (WHERE status IS NULL) AS connection_failures
   FROM attempts GROUP BY 1

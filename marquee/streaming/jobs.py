@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -192,6 +192,44 @@ def genre_popularity_by_week(messages: DataFrame, genres: DataFrame) -> DataFram
     return joined.select("week", "genre_id", "genre_name", "messages", "avg_popularity", "avg_vote_average")
 
 
+# Offsets per segment when finding late messages: bounds the rows any window holds.
+LATE_SEGMENT_OFFSETS = 100_000
+
+
+def late_messages_by_hour(messages: DataFrame, segment: int = LATE_SEGMENT_OFFSETS) -> DataFrame:
+    """Per UTC hour of message time: messages, how many arrived late, and the largest delay.
+
+    A message is late when its timestamp is older than that of a message logged before it in
+    the same topic partition (lower offset); its delay is the gap to the latest such
+    timestamp. This is what a watermark must absorb. The running maximum is computed in two
+    levels so that no window holds a partition's whole history: inside segments of
+    ``segment`` offsets, then over the segments' maxima (one row per segment).
+    """
+    recs = messages.select("topic", "partition", "offset", "timestamp",
+                           F.floor(F.col("offset") / segment).alias("segment"))
+    group = ["topic", "partition"]
+    before = Window.unboundedPreceding
+    inside = Window.partitionBy(*group, "segment").orderBy("offset").rowsBetween(before, -1)
+    recs = recs.withColumn("latest_inside", F.max("timestamp").over(inside))
+    segments = recs.groupBy(*group, "segment").agg(F.max("timestamp").alias("segment_latest"))
+    earlier = Window.partitionBy(*group).orderBy("segment").rowsBetween(before, -1)
+    segments = segments.select(*group, "segment", F.max("segment_latest").over(earlier).alias("latest_before"))
+    joined = recs.join(segments, [*group, "segment"])
+    latest_seen = F.greatest("latest_inside", "latest_before")
+    delay = F.unix_micros(latest_seen) - F.unix_micros(F.col("timestamp"))
+    late_delay = F.when(delay > 0, delay)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("timestamp")) / 3600) * 3600).alias("hour")
+    per_hour = joined.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(late_delay).alias("late"),
+        (F.max(late_delay) / F.lit(1_000_000.0)).alias("max_delay_seconds"),
+    )
+    share = F.expr("(late * 20000 + messages) div (2 * messages)").cast("double") / F.lit(100.0)
+    return per_hour.withColumn("share_late", share).select(
+        "hour", "messages", "late", "share_late", "max_delay_seconds"
+    )
+
+
 def start_snapshot_query(aggregate: DataFrame, sink, checkpoint: str, name: str | None = None,
                          available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Run an aggregate in complete mode, replacing the serving table after every batch.

@@ -55,7 +55,7 @@ FROM kept GROUP BY movie_id
 
 GENRE_POPULARITY_BY_WEEK_SQL = f"""
 WITH recs AS (
-  SELECT make_timestamp(((epoch("timestamp")::BIGINT - 345600) // 604800 * 604800 + 345600) * 1000000) AS week,
+  SELECT make_timestamp((epoch_us("timestamp") - 345600000000) // 604800000000 * 604800000000 + 345600000000) AS week,
          {_json_field('v', 'genre_ids', 'int_list')} AS genre_ids,
          {_json_field('v', 'popularity', 'double')} AS popularity,
          {_json_field('v', 'vote_average', 'double')} AS vote_average
@@ -67,3 +67,20 @@ SELECT r.week, r.genre_id, d.name AS genre_name, count(*)::BIGINT AS messages,
 FROM rows r LEFT JOIN dim d ON r.genre_id = d.id
 GROUP BY r.week, r.genre_id, d.name
 """
+
+LATE_MESSAGES_BY_HOUR_SQL = """
+WITH seen AS (
+  SELECT "timestamp", max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_seen
+  FROM movie_messages
+), per_hour AS (
+  SELECT make_timestamp(epoch_us("timestamp") // 3600000000 * 3600000000) AS hour, count(*) AS messages,
+         count(*) FILTER (WHERE "timestamp" < latest_seen) AS late,
+         max(epoch_us(latest_seen) - epoch_us("timestamp")) FILTER (WHERE "timestamp" < latest_seen) / 1000000.0
+           AS max_delay_seconds
+  FROM seen GROUP BY 1
+)
+SELECT hour, messages::BIGINT AS messages, late::BIGINT AS late,
+       ((late * 20000 + messages) // (2 * messages))::DOUBLE / 100 AS share_late, max_delay_seconds::DOUBLE AS max_delay_seconds
+FROM per_hour
+"""

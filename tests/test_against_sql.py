@@ -42,6 +42,7 @@ JOBS = {
     "director_filmography": jobs.director_filmography,
     "genre_popularity_by_week": jobs.genre_popularity_by_week,
     "cast_size_by_genre": jobs.cast_size_by_genre,
+    "late_messages_by_hour": jobs.late_messages_by_hour,
     "latest_movie_snapshot": jobs.latest_movie_snapshot,
 }
 

@@ -451,3 +451,19 @@ def test_rate_limit_hours_do_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert shifted == utc
     assert all(r[0].minute == 0 and r[0].second == 0 for r in utc)
+
+
+def test_late_messages_carry_across_segments(spark):
+    # Made-up log for the test: partition 0 alternates forward and backward in time; a
+    # segment of two offsets forces lateness to be found across segments.
+    base = "2026-01-01 00:00:"
+    times0 = [10, 5, 20, 15, 30, 25, 40]
+    rows = [("t", 0, i, f"{base}{s:02d}") for i, s in enumerate(times0)]
+    rows += [("t", 1, 0, f"{base}50"), ("t", 1, 1, f"{base}01")]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp string")
+    df = df.withColumn("timestamp", F.to_timestamp("timestamp"))
+    got = stream_jobs.late_messages_by_hour(df, segment=2).collect()
+    assert len(got) == 1
+    row = got[0]
+    assert (row.messages, row.late, row.max_delay_seconds) == (9, 4, 49.0)
+    assert row.share_late == 44.44

@@ -59,6 +59,7 @@ EXPECTED = {
     "credit_fetch_retry_budget": "outcome:string,attempts:int,requests:bigint,share:double",
     "director_filmography": "director_id:string,director_name:string,films:bigint,avg_rating:double,total_gross:double",
     "cast_size_by_genre": "genre_name:string,movies:bigint,avg_cast_size:double,max_cast_size:bigint",
+    "late_messages_by_hour": "hour:timestamp,messages:bigint,late:bigint,share_late:double,max_delay_seconds:double",
     "genre_popularity_by_week": ("week:timestamp,genre_id:int,genre_name:string,messages:bigint,avg_popularity:double,"
                                  "avg_vote_average:double"),
     "credit_rate_limits_by_hour": ("hour:timestamp,attempts:bigint,rate_limited:bigint,connection_failures:bigint,"
