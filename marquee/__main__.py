@@ -12,21 +12,23 @@ import argparse
 import inspect
 import sys
 
-from marquee.plans import jobs
+from marquee.plans import blocks, jobs
 from marquee.session import build_session
 
 _HELPERS = {"landed_catalog", "cleaned_catalog", "serving_target", "message_log", "movies_total_ratings_with_restarts"}
 
 
 def available_jobs() -> dict:
-    """Public functions of ``marquee.plans.jobs`` that take (spark, source_dir)."""
+    """Public functions of ``marquee.plans.jobs`` and ``marquee.plans.blocks`` that take
+    (spark, source_dir)."""
     found = {}
-    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        if name.startswith("_") or name in _HELPERS or fn.__module__ != jobs.__name__:
-            continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "source_dir"]:
-            found[name] = fn
+    for module in (blocks, jobs):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.startswith("_") or name in _HELPERS or fn.__module__ != module.__name__:
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "source_dir"]:
+                found[name] = fn
     return found
 
 
