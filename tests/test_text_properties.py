@@ -99,3 +99,34 @@ def test_list_splitting(spark, values):
     assert run(spark, values, lambda c: first_genre_capitalized(split_list_stripped(c))) == [
         py_first_capital(v) for v in stripped
     ]
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.integers(min_value=1, max_value=10**12), min_size=1, max_size=40))
+def test_percent_of_total_is_exact_half_up(spark, counts):
+    from fractions import Fraction
+
+    from marquee.operators import percent_of_total
+
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(counts)], "k int, count long")
+    got = {r.k: r.percentage for r in percent_of_total(df).collect()}
+    total = sum(counts)
+    for i, c in enumerate(counts):
+        hundredths = Fraction(100 * 100 * c, total)
+        expected = int(hundredths + Fraction(1, 2)) / 100  # half up, values are positive
+        assert got[i] == expected
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 2**31 - 1)),
+                          st.one_of(st.none(), st.floats(1, 10, allow_nan=False))), min_size=1, max_size=40))
+def test_weighted_rating_matches_formula(spark, pairs):
+    from marquee.functions import weighted_rating
+
+    df = spark.createDataFrame([(i, v, r) for i, (v, r) in enumerate(pairs)], "i int, v int, r double")
+    got = [row[0] for row in df.orderBy("i").select(weighted_rating(F.col("v"), F.col("r"))).collect()]
+    for (v, r), g in zip(pairs, got):
+        if v is None or r is None:
+            assert g is None
+        else:
+            assert g == v / (v + 250) * r + 250 / (v + 250) * 7.0
