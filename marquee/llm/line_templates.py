@@ -89,13 +89,15 @@ def without_recurring_lines(
     are treated alike. An existing ``dropped_lines`` column is replaced.
     """
     source = documents.drop("dropped_lines")
+    spoken = F.array_distinct(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""))
+    split = F.transform(spoken, lambda line: F.struct(tokens(line).alias("tokens"), F.length(line).cast("long").alias("chars")))
     described = F.transform(
-        F.array_distinct(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")),
+        split,
         lambda line: F.struct(
-            F.xxhash64(F.size(tokens(line)), F.slice(tokens(line), 1, LEADING_TOKENS)).alias("leaf"),
-            line_key(line).alias("line"),
-            F.size(tokens(line)).alias("words"),
-            F.length(line).cast("long").alias("chars"),
+            F.xxhash64(F.size(line["tokens"]), F.slice(line["tokens"], 1, LEADING_TOKENS)).alias("leaf"),
+            F.xxhash64(line["tokens"]).alias("line"),
+            F.size(line["tokens"]).alias("words"),
+            line["chars"].alias("chars"),
         ),
     )
     with_text = source.where("text is not null")
