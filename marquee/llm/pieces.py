@@ -18,7 +18,7 @@ class PieceTable:
     At most about ``most`` pieces are held; the table starts afresh when it is full.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 250_000):
         self.encode, self.most, self.known = encode, most, {}
 
     def packed(self, pieces: list[str]) -> list[bytes]:

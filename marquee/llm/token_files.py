@@ -31,6 +31,7 @@ BLOCK_SCHEMA = (
     "part int, part_start long, n_tokens long, doc_ids array<long>, ends array<long>, "
     "first_symbol int, rules binary, lengths binary, sequence binary"
 )
+KNOWN_PIECES = 1_000_000  # in a worker's lookup tables
 PAIR_BUCKETS = 18  # bits of the hashed pair counts that pick candidates
 
 
@@ -150,8 +151,8 @@ class TextTokenizer:
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
-        self.parts = PieceTable(self._encode_parts)
-        self.pieces = PieceTable(self._encode_pieces)
+        self.parts = PieceTable(self._encode_parts, KNOWN_PIECES)
+        self.pieces = PieceTable(self._encode_pieces, KNOWN_PIECES)
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
