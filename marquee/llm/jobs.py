@@ -6,14 +6,18 @@ returns its results, with checksums in place of texts and ids where rows would b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marquee.llm import bpe, contamination, language, line_templates, main_text, near_duplicates, sharding, token_files, vector_search
 from marquee.session import run_folder
 from marquee.sources.tables import load
 
 SHARDS = 24
-HELD_OUT = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+
+
+def is_held_out() -> Column:
+    """About a fifth of the documents, by their id; those without an id too."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
 def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,9 +48,9 @@ def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, by a model that a fifth of them, held out, never took part in."""
     documents = load(spark, source_dir, "documents")
-    model = language.learn(documents.where(~HELD_OUT))
+    model = language.learn(documents.where(~is_held_out()))
     return documents.select(
-        "doc_id", HELD_OUT.alias("held_out"), language.predicted_language(model, F.col("text"), documents).alias("found")
+        "doc_id", is_held_out().alias("held_out"), language.predicted_language(model, F.col("text"), documents).alias("found")
     ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
