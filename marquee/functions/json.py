@@ -1,16 +1,16 @@
 """JSON decoding and encoding of movie records, messages and landed REST responses.
 
-Decoding uses ``from_json`` with a fixed schema. Spark's JSON reader is strict per field: a
-quoted number or ``12.0`` for an int field, or an int beyond the int range, gives NULL for
-that field while the other fields are kept; integers are accepted for double fields. Text that
-is not valid JSON yields no values at all.
+Decoding is strict per field: a quoted number or ``12.0`` for an int field, an int beyond the int
+range, the text ``NaN`` for a number or a number for a text field gives NULL for that field while
+the other fields are kept; integers are accepted for double fields. Text that is not valid JSON
+yields no values at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from marquee.schemas import MOVIE_RECORD_SCHEMA
 
@@ -20,17 +20,50 @@ def as_text(c: Column) -> Column:
     return c.cast("string")
 
 
+#: Reader options for JSON as the standard has it.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+CORRUPT_FIELD = "_corrupt_record"
+
+
 def decode_json(text: Column, schema: StructType | DataType | str) -> Column:
     """Parse JSON text against ``schema``."""
-    return F.from_json(text, schema)
+    return F.from_json(text, schema, STRICT)
+
 
+def decode_fields(df: DataFrame, text: Column, schema: StructType, *keep: Column | str) -> DataFrame:
+    """``keep`` and one column for each field of ``schema``, parsing every text once.
 
-def is_json_object(text: Column) -> Column:
+    Optimizers repeat a parse for each field taken out of its result; a generator is not repeated.
+    A text field holding another JSON type is NULL. A string field of ``schema`` called
+    ``_corrupt_record`` receives texts that are not valid or have a wrongly typed field.
+    """
+    fields = [
+        StructField(f.name, VariantType()) if f.dataType == StringType() and f.name != CORRUPT_FIELD else f
+        for f in schema.fields
+    ]
+    options = {**STRICT, "columnNameOfCorruptRecord": CORRUPT_FIELD}
+    parsed = df.select(*keep, F.inline(F.array(F.from_json(text, StructType(fields), options))))
+    of = {f.name: F.col(f.name) for f in fields}
+    for f in fields:
+        if f.dataType == VariantType():
+            of[f.name] = F.when(F.schema_of_variant(f.name) == "STRING", F.col(f.name).cast("string")).alias(f.name)
+    kept = parsed.columns[: len(parsed.columns) - len(fields)]
+    return parsed.select(*kept, *of.values())
+
+
+def is_braced(text: Column | str) -> Column:
+    """Whether a text begins and ends like one JSON object, with nothing but white space around it."""
+    text = F.col(text) if isinstance(text, str) else text
+    return text.rlike(r"\A\s*\{") & text.rlike(r"\}\s*\z")
+
+
+def is_json_object(text: Column | str) -> Column:
     """True when the text is a valid JSON document whose top level is an object.
 
-    NULL text, invalid or truncated JSON, arrays and scalars all give false.
+    NULL text, invalid or truncated JSON, arrays, scalars and an object with text after it all give
+    false. A repeated field name is valid.
     """
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.coalesce(is_braced(text) & F.from_json(text, "map<string,string>", STRICT).isNotNull(), F.lit(False))
 
 
 def valid_json(text: Column) -> Column:
@@ -41,14 +74,23 @@ def valid_json(text: Column) -> Column:
 def json_list_field(text: Column, field: str) -> Column:
     """The named top-level list of a JSON object, each item kept as its own JSON text.
 
-    NULL when the text is not a valid object or the field is missing, NULL or not a list.
+    Items keep their text as landed (numbers such as ``12.0`` stay as written), strings their
+    quotes. NULL when the text is not a valid object or the field is missing, NULL or not a list.
     """
-    return F.from_json(text, f"`{field}` array<string>")[field]
+    texts = F.from_json(text, f"`{field}` array<string>", STRICT)[field]
+    typed = F.from_json(text, f"`{field}` array<variant>", STRICT)[field]
+
+    def quoted(item: Column, i: Column) -> Column:
+        # the reader hands strings over without quotes; where an item cannot be typed, as with a
+        # repeated field name, it is no string
+        return F.when(F.schema_of_variant(F.get(typed, i)) == "STRING", F.to_json(F.get(typed, i))).otherwise(item)
+
+    return F.transform(texts, quoted)
 
 
 def movie_record(text: Column) -> Column:
-    """Decode one movie record (struct of the 14 record fields); see the module notes."""
-    return F.from_json(text, MOVIE_RECORD_SCHEMA)
+    """Decode one movie record as a struct; ``decode_fields`` gives columns and checks text fields."""
+    return F.from_json(text, MOVIE_RECORD_SCHEMA, STRICT)
 
 
 def encode_message_key(key: Column) -> Column:

@@ -84,12 +84,14 @@ def group_count(df: DataFrame, key: str, alias: str = "count") -> DataFrame:
 
 
 def window_count(df: DataFrame, key: str, alias: str = "count") -> DataFrame:
-    """Every row with the non-NULL count of ``key`` in its partition.
+    """Every row with the number of rows that share its ``key``; 0 where the key is NULL.
 
-    Shuffles every row; when only one row per key is wanted, ``group_count`` is the same answer
-    with map-side pre-aggregation.
+    Keys are counted with partial aggregation and the counts joined back, so rows of a frequent
+    key need not meet in one task. When only one row per key is wanted, use ``group_count``.
     """
-    return df.withColumn(alias, F.count(key).over(Window.partitionBy(key)))
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_count"))
+    counted = df.join(counts, F.col(key) == F.col("_key"), "left")
+    return counted.withColumn(alias, F.coalesce("_count", F.lit(0))).drop("_key", "_count")
 
 
 def percent_of_total(counts: DataFrame, count_col: str = "count", alias: str = "percentage",
@@ -118,45 +120,12 @@ def global_sort(df: DataFrame, *order: Column) -> DataFrame:
     return df.orderBy(*order)
 
 
-# Bytes one input partition is taken to hold when estimating a top-k input's width.
-TOP_K_BYTES_PER_PARTITION = 128 * 1024 * 1024
-
-# Above this many estimated input partitions, top-k first reduces within groups of this many.
-TOP_K_FAN_IN = 1000
-
-
-def _estimated_partitions(df: DataFrame) -> int:
-    """Input partitions estimated from the optimizer's size estimate (planning only, no job)."""
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    except Exception:
-        return 0
-    return size // TOP_K_BYTES_PER_PARTITION
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int, fan_in: int = TOP_K_FAN_IN,
-          two_level: bool | None = None) -> DataFrame:
+def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``; include a tie-breaking key for a stable cut.
 
     Plans as ``TakeOrderedAndProject``: every task keeps its own best ``k`` rows and one task
-    merges them. With very many input partitions that merge would read ``partitions * k``
-    rows, so neighbouring tasks are first grouped ``fan_in`` at a time and each group keeps
-    its best ``k`` (a partial window limit leaves at most ``k`` rows per task before the
-    shuffle); the final cut then merges ``partitions / fan_in * k`` rows. ``two_level``
-    chooses explicitly; by default it is used when the optimizer's size estimate suggests
-    more than ``fan_in`` partitions of 128 MB.
+    merges them.
     """
-    if two_level is None:
-        two_level = _estimated_partitions(df) > fan_in
-    if two_level:
-        group = F.floor(F.spark_partition_id() / F.lit(fan_in))
-        rank = F.row_number().over(Window.partitionBy("_topk_group").orderBy(*order))
-        df = (
-            df.withColumn("_topk_group", group)
-            .withColumn("_topk_rank", rank)
-            .where(F.col("_topk_rank") <= k)
-            .drop("_topk_group", "_topk_rank")
-        )
     return df.orderBy(*order).limit(k)
 
 

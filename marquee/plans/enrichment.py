@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.json import is_json_object, json_list_field, movie_record
+from marquee.functions.json import decode_fields, json_list_field
 from marquee.operators.relational import keep_keys, latest_per_key, left_join_lookup, percent_of_total
 from marquee.schemas import (
     CAST_MEMBER_SCHEMA,
     GENRE_SCHEMA,
     MOVIE_GENRE_COLUMNS,
-    MOVIE_RECORD_FIELDS,
+    MOVIE_RECORD_SCHEMA,
 )
 
 TOP_RATED = "movie/top_rated"
@@ -42,12 +42,11 @@ def latest_good_response(responses: DataFrame, keys: Sequence[str], list_field:
 def object_items(latest: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per list item that is a JSON object, with its 0-based ``position``.
 
-    Items come back as text; an object's text starts with ``{`` and parses as an object,
-    while a string item (which Spark returns without quotes) such as ``"{abc"`` does not.
+    Items come as JSON text, in which only an object starts with ``{``.
     """
     exploded = latest.select(*keep, F.posexplode("items").alias("position", "item"))
     item = F.col("item")
-    return exploded.where(item.startswith("{") & is_json_object(item)).withColumn(
+    return exploded.where(item.startswith("{")).withColumn(
         "position", F.col("position").cast("int")
     )
 
@@ -59,9 +58,8 @@ def genre_dimension(genre_responses: DataFrame, language: str = "en-US") -> Data
     Empty when no good response exists.
     """
     latest = latest_good_response(genre_responses.where(F.col("language") == language), [], "genres")
-    entries = object_items(latest, keep=[]).select("position", F.from_json("item", GENRE_SCHEMA).alias("g"))
-    entries = entries.where(F.col("g.id").isNotNull())
-    return entries.groupBy(F.col("g.id").alias("id")).agg(F.min_by(F.col("g.name"), F.col("position")).alias("name"))
+    entries = decode_fields(object_items(latest, keep=[]), F.col("item"), GENRE_SCHEMA, "position")
+    return entries.where(F.col("id").isNotNull()).groupBy("id").agg(F.min_by("name", "position").alias("name"))
 
 
 def page_movie_records(movie_pages: DataFrame, endpoint: str = TOP_RATED) -> DataFrame:
@@ -69,9 +67,7 @@ def page_movie_records(movie_pages: DataFrame, endpoint: str = TOP_RATED) -> Dat
     pages = movie_pages.where(F.col("endpoint") == endpoint)
     latest = latest_good_response(pages, ["page"], "results")
     items = object_items(latest, keep=["page", "fetch_id"])
-    return items.select("page", "fetch_id", "position", movie_record(F.col("item")).alias("r")).select(
-        "page", "fetch_id", "position", *[F.col(f"r.{f}").alias(f) for f in MOVIE_RECORD_FIELDS]
-    )
+    return decode_fields(items, F.col("item"), MOVIE_RECORD_SCHEMA, "page", "fetch_id", "position")
 
 
 def top_rated_page_drift(movie_pages: DataFrame, endpoint: str = TOP_RATED) -> DataFrame:
@@ -128,11 +124,11 @@ def movie_cast(credit_responses: DataFrame, movie_ids: DataFrame) -> DataFrame:
     """
     requested = keep_keys(credit_responses, movie_ids, "movie_id")
     latest = latest_good_response(requested, ["movie_id"], "cast")
-    members = object_items(latest, keep=["movie_id"]).select("movie_id", F.from_json("item", CAST_MEMBER_SCHEMA).alias("c"))
+    members = decode_fields(object_items(latest, keep=["movie_id"]), F.col("item"), CAST_MEMBER_SCHEMA, "movie_id")
     return members.select(
         "movie_id",
         *[
-            (F.col(f"c.{f.name}").cast("float") if f.name == "popularity" else F.col(f"c.{f.name}")).alias(f.name)
+            (F.col(f.name).cast("float") if f.name == "popularity" else F.col(f.name)).alias(f.name)
             for f in CAST_MEMBER_SCHEMA.fields
         ],
     )
@@ -147,7 +143,7 @@ def cast_size_by_genre(credit_responses: DataFrame, movies_by_genre: DataFrame)
     """
     latest = latest_good_response(keep_keys(credit_responses, movies_by_genre, "movie_id"), ["movie_id"], "cast")
     members = latest.select("movie_id", F.explode_outer("items").alias("item"))
-    is_member = F.col("item").startswith("{") & is_json_object(F.col("item"))
+    is_member = F.col("item").startswith("{")
     sizes = members.groupBy("movie_id").agg(F.count(F.when(is_member, 1)).alias("cast_size"))
     pairs = movies_by_genre.select("movie_id", "genre_name").where(F.col("movie_id").isNotNull()).distinct()
     joined = pairs.join(sizes, "movie_id")

@@ -284,10 +284,17 @@ def page_vote_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_jobs.run_snapshot_job(spark, topic, stream_jobs.vote_totals, sink, os.path.join(run, "checkpoint"))
 
 
-def _snapshot_job(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
-    run = run_folder(spark, name)
+def _snapshot_job(spark: SparkSession, source_dir: str, name: str, build, topic: Topic | None, location: str | None) -> DataFrame:
+    """Catch up with a topic, by default the landed log, and return the serving table.
+
+    Table and checkpoint lie in ``location``; a later call with the same one goes on where the last
+    stopped. Without it, each call starts afresh in a folder of its own.
+    """
+    run = location or run_folder(spark, name)
     sink = snapshot_sink(spark, run, name)
-    return stream_jobs.run_snapshot_job(spark, message_log(spark, source_dir), build, sink, os.path.join(run, "checkpoint"))
+    return stream_jobs.run_snapshot_job(
+        spark, topic or message_log(spark, source_dir), build, sink, os.path.join(run, "checkpoint")
+    )
 
 
 def vote_count_growth_by_movie(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,9 +314,10 @@ def late_messages_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_jobs.late_messages_by_hour(tables.load(spark, source_dir, tables.MOVIE_MESSAGES))
 
 
-def movies_total_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+def movies_total_ratings(spark: SparkSession, source_dir: str, topic: Topic | None = None,
+                         location: str | None = None) -> DataFrame:
     """Streaming entry point: running vote totals per message key (reads movie_messages)."""
-    return _snapshot_job(spark, source_dir, "movies_total_ratings", stream_jobs.vote_totals)
+    return _snapshot_job(spark, source_dir, "movies_total_ratings", stream_jobs.vote_totals, topic, location)
 
 
 def movies_total_ratings_with_restarts(spark: SparkSession, topic: Topic, run: str,
@@ -318,28 +326,47 @@ def movies_total_ratings_with_restarts(spark: SparkSession, topic: Topic, run: s
     sink = snapshot_sink(spark, run, "movies_total_ratings")
     checkpoint = os.path.join(run, "checkpoint")
 
-    partitions = stream_jobs.state_partitions(spark, topic)
+    session = stream_jobs.streaming_session(spark)
 
     def start():
-        return stream_jobs.start_snapshot_query(
-            stream_jobs.vote_totals(read_stream(spark, topic)), sink, checkpoint, partitions=partitions
-        )
+        return stream_jobs.start_snapshot_query(stream_jobs.vote_totals(read_stream(session, topic)), sink, checkpoint)
 
     stream_jobs.run_with_restarts(start, stop_after_batches)
     return sink.read(spark)
 
 
-def movie_vote_totals_by_movie(spark: SparkSession, source_dir: str) -> DataFrame:
+# Rows of the message log in each file of a republished topic.
+ROWS_PER_TOPIC_FILE = 1_000_000
+
+
+def movies_total_ratings_restart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vote totals over the log, with the stream stopped and resumed from its checkpoint on the way.
+
+    The log is republished as a topic of several files, three at least, and each micro-batch reads
+    a third of them, so that there are batches to stop between.
+    """
+    run = run_folder(spark, "movies_total_ratings_restart")
+    log = tables.load(spark, source_dir, tables.MOVIE_MESSAGES)
+    files = max(3, -(-log.count() // ROWS_PER_TOPIC_FILE))
+    topic = Topic("movie-feed", path=os.path.join(run, "topic"), files_per_batch=-(-files // 3))
+    log.repartitionByRange(files, "partition", "offset").write.parquet(topic.path)
+    return movies_total_ratings_with_restarts(spark, topic, run, stop_after_batches=(1, 1))
+
+
+def movie_vote_totals_by_movie(spark: SparkSession, source_dir: str, topic: Topic | None = None,
+                               location: str | None = None) -> DataFrame:
     """Running vote totals keyed by the movie id inside each record."""
-    return _snapshot_job(spark, source_dir, "movie_vote_totals_by_movie", stream_jobs.vote_totals_by_movie)
+    return _snapshot_job(spark, source_dir, "movie_vote_totals_by_movie", stream_jobs.vote_totals_by_movie, topic, location)
 
 
-def approx_distinct_movies_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_movies_by_key(spark: SparkSession, source_dir: str, topic: Topic | None = None,
+                                  location: str | None = None) -> DataFrame:
     """Per message key, counted messages and an estimate of distinct movies."""
-    return _snapshot_job(spark, source_dir, "approx_distinct_movies_by_key", stream_jobs.distinct_movies_by_key)
+    return _snapshot_job(spark, source_dir, "approx_distinct_movies_by_key", stream_jobs.distinct_movies_by_key, topic, location)
 
 
-def latest_movie_snapshot(spark: SparkSession, source_dir: str, target: JdbcTarget | None = None) -> DataFrame:
+def latest_movie_snapshot(spark: SparkSession, source_dir: str, target: JdbcTarget | None = None,
+                          topic: Topic | None = None, location: str | None = None) -> DataFrame:
     """Current-state table of each movie's latest record, merged after every micro-batch.
 
     The stream keeps each movie's latest record as state and emits only the movies a batch
@@ -347,22 +374,23 @@ def latest_movie_snapshot(spark: SparkSession, source_dir: str, target: JdbcTarg
     in the serving database when one is configured (or ``target`` is given), else into a
     versioned Parquet table in the shared folder.
     """
-    run = run_folder(spark, "latest_movie_snapshot")
+    run = location or run_folder(spark, "latest_movie_snapshot")
     if target is not None or serving_configured(spark):
         sink = JdbcUpsert(target or serving_target(spark), "latest_movie_snapshot", "movie_id",
                           ("seen_at", "partition", "offset"))
     else:
         sink = ParquetKeyedTable(os.path.join(run, "serving", "latest_movie_snapshot"), "movie_id")
-    return stream_jobs.run_merge_job(spark, message_log(spark, source_dir), stream_jobs.latest_movie_state, sink,
+    return stream_jobs.run_merge_job(spark, topic or message_log(spark, source_dir), stream_jobs.latest_movie_state, sink,
                                      os.path.join(run, "checkpoint"))
 
 
-def land_movie_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+def land_movie_messages(spark: SparkSession, source_dir: str, topic: Topic | None = None,
+                        location: str | None = None) -> DataFrame:
     """Decode the message log into a records table, quarantining undecodable messages."""
-    run = run_folder(spark, "land_movie_messages")
+    run = location or run_folder(spark, "land_movie_messages")
     records_table = BatchAppendTable(os.path.join(run, "tables", "movie_records"))
     quarantine = BatchAppendTable(os.path.join(run, "tables", "message_quarantine"))
-    query = stream_jobs.land_messages(spark, message_log(spark, source_dir), records_table, quarantine,
+    query = stream_jobs.land_messages(spark, topic or message_log(spark, source_dir), records_table, quarantine,
                                       os.path.join(run, "checkpoint"))
     query.awaitTermination()
     empty_schema = records(decoded_messages(tables.load(spark, source_dir, tables.MOVIE_MESSAGES))).schema

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from marquee.functions.json import is_json_object
+from marquee.functions.json import CORRUPT_FIELD, decode_fields, is_braced, is_json_object
 from marquee.schemas import MOVIE_RECORD_FIELDS, MOVIE_RECORD_SCHEMA, STREAM_VOTE_LIMIT
 
 
@@ -16,12 +16,17 @@ def counted_votes(messages: DataFrame, limit: int = STREAM_VOTE_LIMIT, key: Colu
     A message counts when its value is a JSON object whose ``vote_count`` is a JSON integer in
     the int range and below ``limit``. Only that one field is parsed.
     """
-    vote_count = F.from_json(F.col("value").cast("string"), "vote_count int")["vote_count"]
     key = F.col("key").cast("string") if key is None else key
-    return messages.select(key.alias("key"), vote_count.alias("vote_count")).where(F.col("vote_count") < limit)
+    return counted_fields(messages, VOTES, key.alias("key")).where(F.col("vote_count") < limit)
 
 
-CORRUPT_FIELD = "_corrupt_record"
+VOTES = StructType([StructField("vote_count", IntegerType())])
+
+
+def counted_fields(messages: DataFrame, schema: StructType, *keep: Column | str) -> DataFrame:
+    """The fields of the messages whose value begins and ends like one JSON object."""
+    value = F.col("value").cast("string")
+    return decode_fields(messages.where(is_braced(value)), value, schema, *keep)
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
@@ -34,23 +39,12 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
     """
     value = F.col("value").cast("string")
     schema = StructType(MOVIE_RECORD_SCHEMA.fields + [StructField(CORRUPT_FIELD, StringType())])
-    parsed = F.from_json(value, schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
-    step = messages.select(
-        F.col("key").cast("string").alias("key"),
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        value.alias("raw_value"),
-        parsed.alias("record"),
-    )
-    record = F.col("record")
-    is_object = (
-        F.when(record.isNull(), F.lit(False))
-        .when(record[CORRUPT_FIELD].isNull(), F.lit(True))
-        .otherwise(is_json_object(F.col("raw_value")))
-    )
-    return step.withColumn("is_object", is_object)
+    log = ["key", "topic", "partition", "offset", "timestamp", "raw_value"]
+    keyed = messages.withColumns({"key": F.col("key").cast("string"), "raw_value": value})
+    parsed = decode_fields(keyed, F.col("raw_value"), schema, *log)
+    raw = F.col("raw_value")
+    is_object = F.when(F.col(CORRUPT_FIELD).isNull(), F.coalesce(is_braced(raw), F.lit(False))).otherwise(is_json_object(raw))
+    return parsed.select(*log, F.struct(*MOVIE_RECORD_FIELDS).alias("record"), is_object.alias("is_object"))
 
 
 def records(decoded: DataFrame) -> DataFrame:

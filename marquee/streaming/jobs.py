@@ -14,22 +14,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marquee.sources.messages import Topic, read_stream
-from marquee.functions.json import movie_record
 from marquee.operators.relational import left_join_lookup
-from marquee.streaming.decode import counted_votes, decoded_messages, records, undecodable
+from marquee.streaming.decode import counted_fields, counted_votes, decoded_messages, records, undecodable
 from marquee.streaming.sinks import BatchAppendTable
-from marquee.schemas import MOVIE_RECORD_FIELDS, STREAM_VOTE_LIMIT
+from marquee.schemas import MOVIE_RECORD_SCHEMA, STREAM_VOTE_LIMIT
 
-# Input bytes per state partition when a stateful query first starts on a file topic.
-STATE_BYTES_PER_PARTITION = 64 * 1024 * 1024
+# Setting with the number of state partitions a stateful query starts with.
+STATE_PARTITIONS = "spark.marquee.state.partitions"
+DEFAULT_STATE_PARTITIONS = "32"
 
 # Size parameter of the distinct-movie sketch: 2^14 buckets give about 0.8% relative standard
 # error and cap each key's state near 16 KB; small counts are kept exactly.
 DISTINCT_LG_K = 14
 
 
+# What counting movies needs of a record.
+SIGHTING = StructType([StructField("id", IntegerType()), StructField("vote_count", IntegerType())])
+
+
 def vote_totals(messages: DataFrame, limit: int = STREAM_VOTE_LIMIT) -> DataFrame:
     """Running total of counted vote counts per message key (NULL key is its own group)."""
     counted = counted_votes(messages, limit)
@@ -38,10 +43,8 @@ def vote_totals(messages: DataFrame, limit: int = STREAM_VOTE_LIMIT) -> DataFram
 
 def vote_totals_by_movie(messages: DataFrame, limit: int = STREAM_VOTE_LIMIT) -> DataFrame:
     """Running vote-count total and counted messages per movie id inside the record."""
-    parsed = F.from_json(F.col("value").cast("string"), "id int, vote_count int")
-    counted = messages.select(parsed["id"].alias("movie_id"), parsed["vote_count"].alias("vote_count")).where(
-        F.col("movie_id").isNotNull() & (F.col("vote_count") < limit)
-    )
+    counted = counted_fields(messages, SIGHTING).withColumnRenamed("id", "movie_id")
+    counted = counted.where(F.col("movie_id").isNotNull() & (F.col("vote_count") < limit))
     return counted.groupBy("movie_id").agg(
         F.sum(F.col("vote_count").cast("double")).alias("total_vote_count"), F.count(F.lit(1)).alias("messages")
     )
@@ -55,10 +58,8 @@ def distinct_movies_by_key(messages: DataFrame, lg_k: int = DISTINCT_LG_K) -> Da
     key is bounded; sketches from different tasks and batches merge. The estimate is capped by
     the exact message count.
     """
-    movie_id = F.from_json(F.col("value").cast("string"), "id int")["id"]
-    counted = messages.select(F.col("key").cast("string").alias("key"), movie_id.alias("movie_id")).where(
-        F.col("movie_id").isNotNull()
-    )
+    counted = counted_fields(messages, SIGHTING, F.col("key").cast("string").alias("key"))
+    counted = counted.select("key", F.col("id").alias("movie_id")).where(F.col("movie_id").isNotNull())
     agg = counted.groupBy("key").agg(
         F.count(F.lit(1)).alias("messages"), F.hll_sketch_agg("movie_id", lg_k).alias("_sketch")
     )
@@ -73,10 +74,7 @@ def latest_movie_state(messages: DataFrame) -> DataFrame:
     one struct per movie and a late message with an older timestamp never replaces it. A
     record with an id is necessarily a JSON object, so no separate object test is needed.
     """
-    record = movie_record(F.col("value").cast("string"))
-    recs = messages.select(
-        "timestamp", "partition", "offset", *[record[f].alias(f) for f in MOVIE_RECORD_FIELDS]
-    ).where(F.col("id").isNotNull())
+    recs = counted_fields(messages, MOVIE_RECORD_SCHEMA, "timestamp", "partition", "offset").where(F.col("id").isNotNull())
     latest = F.max(
         F.struct(
             F.col("timestamp").alias("seen_at"),
@@ -114,10 +112,8 @@ def vote_count_growth(messages: DataFrame) -> DataFrame:
     timestamp, then partition, then offset. ``min_by``/``max_by`` keep one candidate per movie
     in each task before the shuffle.
     """
-    parsed = F.from_json(F.col("value").cast("string"), "id int, vote_count int")
-    sightings = messages.select(
-        parsed["id"].alias("movie_id"), parsed["vote_count"].alias("vote_count"), "timestamp", "partition", "offset"
-    ).where(F.col("movie_id").isNotNull() & F.col("vote_count").isNotNull())
+    sightings = counted_fields(messages, SIGHTING, "timestamp", "partition", "offset").withColumnRenamed("id", "movie_id")
+    sightings = sightings.where(F.col("movie_id").isNotNull() & F.col("vote_count").isNotNull())
     order = F.struct("timestamp", "partition", "offset")
     per_movie = sightings.groupBy("movie_id").agg(
         F.min_by("vote_count", order).alias("first_vote_count"),
@@ -132,35 +128,19 @@ def vote_count_growth(messages: DataFrame) -> DataFrame:
     )
 
 
-def state_partitions(spark: SparkSession, topic: Topic,
-                     bytes_per_partition: int = STATE_BYTES_PER_PARTITION) -> int | None:
-    """State partitions for a stateful query that first starts on ``topic``.
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A session for stateful queries, which keep the number of state partitions of their first start.
 
-    The count is fixed when the query first starts (later runs keep what the checkpoint
-    recorded) and adaptive execution does not coalesce state partitions, so it is sized
-    from the topic's bytes: at least the cluster's default parallelism, at most the
-    session's shuffle partitions. None (keep the session's value) when the size is unknown.
+    That number is the setting ``spark.marquee.state.partitions``, 32 if unset. Choose it for the
+    state a stream will grow to; what the topic holds today does not matter. Other sessions keep
+    their settings.
     """
-    size = topic.size_bytes(spark)
-    if size is None:
-        return None
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor = min(ceiling, spark.sparkContext.defaultParallelism)
-    return max(floor, min(ceiling, -(-size // bytes_per_partition)))
-
-
-def _start(writer, spark: SparkSession, partitions: int | None) -> StreamingQuery:
-    """Start ``writer``; a query copies the session's settings when it starts, so a partition
-    count set only around ``start`` applies to that query alone."""
-    if partitions is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, previous)
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get(STATE_PARTITIONS, DEFAULT_STATE_PARTITIONS))
+    return session
 
 
 # Epoch seconds of the first Monday after 1970-01-01 (a Thursday): weeks start on Mondays.
@@ -175,13 +155,10 @@ def genre_popularity_by_week(messages: DataFrame, genres: DataFrame) -> DataFram
     A record counts once for every element of its ``genre_ids``; records without genre ids
     count for none. ``genres`` comes from one landed genre list, so it is broadcast as is.
     """
-    record = movie_record(F.col("value").cast("string"))
     seconds = F.unix_seconds(F.col("timestamp"))
     week = F.timestamp_seconds(F.floor((seconds - _MONDAY) / _WEEK) * _WEEK + _MONDAY)
-    rows = messages.select(
-        week.alias("week"), F.explode(record["genre_ids"]).alias("genre_id"),
-        record["popularity"].alias("popularity"), record["vote_average"].alias("vote_average"),
-    )
+    parsed = counted_fields(messages, MOVIE_RECORD_SCHEMA, week.alias("week"))
+    rows = parsed.select("week", F.explode("genre_ids").alias("genre_id"), "popularity", "vote_average")
     per_week = rows.groupBy("week", "genre_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.avg("popularity").alias("avg_popularity"),
@@ -231,7 +208,7 @@ def late_messages_by_hour(messages: DataFrame, segment: int = LATE_SEGMENT_OFFSE
 
 
 def start_snapshot_query(aggregate: DataFrame, sink, checkpoint: str, name: str | None = None,
-                         available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Run an aggregate in complete mode, replacing the serving table after every batch.
 
     Sink errors are not caught: they fail the query, and the batch is retried on restart.
@@ -245,11 +222,10 @@ def start_snapshot_query(aggregate: DataFrame, sink, checkpoint: str, name: str
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return _start(writer, aggregate.sparkSession, partitions)
+    return writer.start()
 
 
-def start_merge_query(aggregate: DataFrame, sink, checkpoint: str, available_now: bool = True,
-                      partitions: int | None = None) -> StreamingQuery:
+def start_merge_query(aggregate: DataFrame, sink, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Run an aggregate in update mode: only keys changed by a batch reach ``sink.merge``."""
     writer = (
         aggregate.writeStream.outputMode("update")
@@ -258,14 +234,13 @@ def start_merge_query(aggregate: DataFrame, sink, checkpoint: str, available_now
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return _start(writer, aggregate.sparkSession, partitions)
+    return writer.start()
 
 
 def run_snapshot_job(spark: SparkSession, topic: Topic, build: Callable[[DataFrame], DataFrame], sink,
                      checkpoint: str) -> DataFrame:
     """Process everything available on ``topic`` and return the serving table."""
-    query = start_snapshot_query(build(read_stream(spark, topic)), sink, checkpoint,
-                                 partitions=state_partitions(spark, topic))
+    query = start_snapshot_query(build(read_stream(streaming_session(spark), topic)), sink, checkpoint)
     query.awaitTermination()
     return sink.read(spark)
 
@@ -288,8 +263,7 @@ def run_append_job(spark: SparkSession, topic: Topic, build: Callable[[DataFrame
 def run_merge_job(spark: SparkSession, topic: Topic, build: Callable[[DataFrame], DataFrame], sink,
                   checkpoint: str) -> DataFrame:
     """Process everything available on ``topic``, merging changed keys; return the table."""
-    query = start_merge_query(build(read_stream(spark, topic)), sink, checkpoint,
-                              partitions=state_partitions(spark, topic))
+    query = start_merge_query(build(read_stream(streaming_session(spark), topic)), sink, checkpoint)
     query.awaitTermination()
     return sink.read(spark)
 
@@ -320,12 +294,9 @@ def land_messages(spark: SparkSession, topic: Topic, records_table: BatchAppendT
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decoded_messages(batch).persist()
-        try:
-            records_table.append(records(decoded), batch_id)
-            quarantine_table.append(undecodable(decoded), batch_id)
-        finally:
-            decoded.unpersist()
+        decoded = decoded_messages(batch)  # decoded for either table, so no batch is held in memory
+        records_table.append(records(decoded), batch_id)
+        quarantine_table.append(undecodable(decoded), batch_id)
 
     return (
         read_stream(spark, topic)

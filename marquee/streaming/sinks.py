@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +47,11 @@ class BatchAppendTable:
         )
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        """The table's rows; with a ``schema``, a table that nothing was written to is empty."""
         try:
             return spark.read.parquet(self.path).drop("batch_id")
-        except Exception:
-            if schema is None:
+        except AnalysisException as error:
+            if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
             return spark.createDataFrame([], schema)
 

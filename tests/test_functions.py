@@ -121,17 +121,3 @@ def test_rank_equals_window_extreme(spark, largest):
     window = df.withColumn("m", fn("v").over(Window.partitionBy("g"))).where("v = m").drop("m")
     ranked = extreme_rows(df, "g", "v", largest)
     assert sorted(tuple(r) for r in window.collect()) == sorted(tuple(r) for r in ranked.collect())
-
-
-def test_top_k_two_level_equals_one_level(spark):
-    from marquee.operators import top_k
-
-    df = spark.range(0, 5000, numPartitions=40).select(
-        "id", ((F.col("id") * 7919) % 1013).alias("score")
-    )
-    order = [F.col("score").desc(), F.col("id").asc()]
-    wide = top_k(df, order, 25, fan_in=6, two_level=True)
-    assert "_topk" not in " ".join(wide.columns)
-    assert [tuple(r) for r in wide.collect()] == [tuple(r) for r in top_k(df, order, 25, two_level=False).collect()]
-    assert "WindowGroupLimit" not in top_k(df, order, 25)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in wide._jdf.queryExecution().executedPlan().toString()

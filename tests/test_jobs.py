@@ -383,22 +383,45 @@ def test_top_rated_page_drift_on_built_pages(spark):
     assert got == [(1, 3, 1, 10, 0, 1, 1), (1, 3, 1, 20, 1, 0, -1)]
 
 
-def test_state_partitions_follow_topic_size_and_leave_session_alone(spark):
-    topic = jobs.message_log(spark, source("sf0.01"))
+def test_state_partitions_come_from_their_setting_alone(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    n = stream_jobs.state_partitions(spark, topic)
-    assert n == min(int(before), spark.sparkContext.defaultParallelism)
-    assert stream_jobs.state_partitions(spark, topic, bytes_per_partition=1) == int(before)
-    run = tempfile.mkdtemp(prefix="marquee-parts-")
-    sink = ParquetSnapshot(os.path.join(run, "serving"))
-    query = stream_jobs.start_snapshot_query(
-        stream_jobs.vote_totals(stream_jobs.read_stream(spark, topic)), sink, os.path.join(run, "cp"), partitions=3
-    )
-    query.awaitTermination()
+    spark.conf.set(stream_jobs.STATE_PARTITIONS, "3")
+    try:
+        assert stream_jobs.streaming_session(spark).conf.get("spark.sql.shuffle.partitions") == "3"
+    finally:
+        spark.conf.unset(stream_jobs.STATE_PARTITIONS)
+    assert stream_jobs.streaming_session(spark).conf.get("spark.sql.shuffle.partitions") == "32"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    offsets = sorted(f for f in os.listdir(os.path.join(run, "cp", "offsets")) if f.isdigit())
-    with open(os.path.join(run, "cp", "offsets", offsets[0])) as f:
-        assert '"spark.sql.shuffle.partitions":"3"' in f.read()
+
+
+def test_a_job_called_again_reads_only_new_messages(spark, tmp_path):
+    # messages made up for the test
+    def publish(name, rows):
+        log = spark.createDataFrame(rows, "key string, value string").select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+        log.coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
+
+    topic, location = Topic("t", path=str(tmp_path / "topic")), str(tmp_path / "totals")
+    publish("a", [("k", '{"vote_count": 5}'), ("k", '{"vote_count": "5"}'), ("k", "{'vote_count': 5}"), ("k", '{"vote_count": 5} x')])
+    first = jobs.movies_total_ratings(spark, "", topic, location).collect()
+    assert [tuple(r) for r in first] == [("k", 5.0)]
+    old = list((tmp_path / "topic").glob("*.parquet"))
+    publish("b", [("k", '{"vote_count": 7}')])
+    for path in old:  # files of this test; a second reading of them would fail
+        path.unlink()
+    assert [tuple(r) for r in jobs.movies_total_ratings(spark, "", topic, location).collect()] == [("k", 12.0)]
+
+
+def test_sinks_raise_what_is_not_a_missing_table(spark, tmp_path):
+    from marquee.sources.jdbc import JdbcTarget, table_exists
+    from marquee.streaming.sinks import BatchAppendTable
+
+    assert BatchAppendTable(str(tmp_path / "none")).read(spark, "a int").count() == 0
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        BatchAppendTable(str(tmp_path / "broken")).read(spark, "a int").count()
+    with pytest.raises(Exception):
+        table_exists(spark, JdbcTarget("jdbc:nothing:here"), "t")
 
 
 def test_page_messages_keep_each_item_as_json(spark):
