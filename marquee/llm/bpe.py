@@ -24,9 +24,12 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from tokenizers import Tokenizer, models
 
+from marquee.llm.characters import in_groups
 from marquee.llm.pieces import PieceTable
 
 WORD_END = "</w>"
+GROUP_CHARS = 1 << 20
+KNOWN_FRAGMENTS = 50_000  # most are only met in words that are known themselves
 
 
 def byte_characters() -> dict[int, str]:
@@ -56,8 +59,8 @@ class WordBpe:
         self.joined = {t[i : i + 2] for t in plain for i in range(len(t) - 1)}
         self.pieces = PieceTable(self._encode_pieces)
         self.words = PieceTable(self._encode_words)
-        self.inner = PieceTable(merger(vocab, merges, None))
-        self.final = PieceTable(merger(vocab, merges, WORD_END))
+        self.inner = PieceTable(merger(vocab, merges, None), KNOWN_FRAGMENTS)
+        self.final = PieceTable(merger(vocab, merges, WORD_END), KNOWN_FRAGMENTS)
 
     def fragments(self, word: str) -> list[str]:
         """A word as byte characters, cut wherever no token of the vocabulary joins two bytes."""
@@ -97,13 +100,14 @@ class WordBpe:
         packed = iter(self.words.packed([w for words in cut for w in words]))
         return [b"".join([next(packed) for _ in words]) for words in cut]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text. White space always separates words, so texts are cut at spaces and line breaks."""
-        out = []
-        for start in range(0, len(texts), 2000):
-            column = pa.array(texts[start : start + 2000], pa.large_string())
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as packed int32. White space always separates words, so texts are cut at spaces and line breaks."""
+        out: list[bytes] = []
+        for group in in_groups(texts, GROUP_CHARS):
+            column = pa.array(texts[group.start : group.stop], pa.large_string())
             ids, ends = self.pieces.join(pc.split_pattern(pc.replace_substring(column, "\n", " "), " "))
-            out += np.split(ids, ends[:-1])
+            packed, ends = ids.tobytes(), (4 * ends).tolist()
+            out += [packed[a:b] for a, b in zip([0, *ends], ends)]
         return out
 
     def decode(self, ids: np.ndarray) -> str:
@@ -138,7 +142,7 @@ def encoded(text: Column, path: str) -> Column:
 
     @pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([ids.tobytes() for ids in load(path).encode(texts.fillna("").tolist())], dtype=object)
+        return pd.Series(load(path).encode(texts.fillna("").tolist()), dtype=object)
 
     return encode(text)
 
