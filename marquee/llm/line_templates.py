@@ -6,17 +6,26 @@ template, and any other is one of its variable fields. Lines whose templates rec
 unless most of their document recurs as much: copies of whole documents are left to document
 deduplication.
 
-All of it is counted by joins and aggregations over hashes, so neither a common line nor a leaf
-that holds many lines is ever gathered in one task.
+Lines are split and hashed in batches. All of it is counted by joins and aggregations over the
+hashes, so neither a common line nor a leaf that holds many lines is ever gathered in one task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from marquee.llm.characters import code_points, in_groups
 from marquee.session import materialize
 
 LEADING_TOKENS = 3
+LINE_FIELDS = ["leaf", "line", "words", "chars"]
+GROUP_CHARS = 1 << 19
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 
 
 def tokens(line: Column) -> Column:
@@ -24,8 +33,77 @@ def tokens(line: Column) -> Column:
     return F.split(F.regexp_replace(F.trim(line), r"\S*\d\S*", "*"), r"\s+")
 
 
-def line_key(line: Column) -> Column:
-    return F.xxhash64(tokens(line))
+def _mixed(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return h ^ (h >> np.uint64(32))
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    out = np.full(n, base)
+    out[:1] = 1
+    return np.cumprod(out)
+
+
+def hashed_lines(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(leaf, line, tokens) of each line: hashes of its place in the tree and of all its tokens, and their number.
+
+    Tokens with digits count as equal. A line without tokens has hashes of no meaning.
+    """
+    chars = code_points("\n".join([*lines, ""]))
+    gap = (chars == 32) | ((chars >= 9) & (chars <= 13))
+    edges = np.flatnonzero(np.diff(gap, prepend=True))  # tokens begin and end in turn
+    starts, ends = edges[::2], edges[1::2]
+    # a difference of running sums is the hash of a token, times a power that its place gives
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(chars * _powers(FACTOR, len(chars)))])
+    token = _mixed((sums[ends] - sums[starts]) * _powers(INVERSE, len(chars))[starts])
+    digits = np.flatnonzero((chars >= 48) & (chars <= 57))
+    token[np.searchsorted(starts, digits, "right") - 1] = 0
+
+    owner = np.searchsorted(np.flatnonzero(chars == 10), starts)
+    count = np.bincount(owner, minlength=len(lines))
+    first = np.cumsum(count) - count
+    line = count.astype(np.uint64)
+    place = np.arange(len(token)) - first[owner]
+    some = np.flatnonzero(count)
+    if len(some):
+        line[some] += np.add.reduceat((token + FACTOR) * _powers(FACTOR, int(count.max()))[place], first[some])
+    leaf = count.astype(np.uint64)
+    padded = np.concatenate([token, np.zeros(LEADING_TOKENS, np.uint64)])
+    for k in range(LEADING_TOKENS):
+        leaf = _mixed(leaf * FACTOR + np.where(k < count, padded[first + k], np.uint64(k)))
+    return leaf.view(np.int64), _mixed(line).view(np.int64), count
+
+
+@pandas_udf(StructType([StructField(name, ArrayType(LongType())) for name in LINE_FIELDS]))
+def _described(texts: pd.Series) -> pd.DataFrame:
+    """The different lines of each text that have tokens; ``chars`` adds up their different spellings."""
+    plain, out = texts.fillna("").tolist(), []
+    for group in in_groups(plain, GROUP_CHARS):
+        spelled = [list(dict.fromkeys(plain[i].split("\n"))) for i in group]
+        lines = [line for some in spelled for line in some]
+        leaf, line, words = hashed_lines(lines)
+        chars = np.fromiter(map(len, lines), np.int64, len(lines))
+        owner = np.repeat(np.arange(len(group)), [len(some) for some in spelled])
+        order = np.lexsort((line, owner))
+        order = order[words[order] > 0]
+        same = (np.diff(owner[order], prepend=-1) == 0) & (np.diff(line[order], prepend=0) == 0)
+        first = np.flatnonzero(~same)
+        total = np.add.reduceat(chars[order], first) if len(first) else chars[:0]
+        one = order[first]
+        ends = np.cumsum(np.bincount(owner[one], minlength=len(group)))[:-1]
+        out += zip(*(np.split(column, ends) for column in (leaf[one], line[one], words[one], total)))
+    return pd.DataFrame(out, columns=LINE_FIELDS)
+
+
+@pandas_udf(ArrayType(LongType()))
+def line_keys(texts: pd.Series) -> pd.Series:
+    """The hash of every line of a text, in order; NULL counts as empty."""
+    plain, out = texts.fillna("").tolist(), []
+    for group in in_groups(plain, GROUP_CHARS):
+        split = [plain[i].split("\n") for i in group]
+        keys = hashed_lines([line for lines in split for line in lines])[1]
+        out += np.split(keys, np.cumsum([len(lines) for lines in split])[:-1])
+    return pd.Series(out, dtype=object)
 
 
 def text_key(text: Column) -> Column:
@@ -44,8 +122,8 @@ def recurring_lines(texts: DataFrame, lines: DataFrame, min_documents: int, min_
 
     # the tokens of these lines, taken from one text each
     spelled = (
-        texts.select(F.explode(F.array_distinct(F.split("text", "\n"))).alias("spelled"))
-        .select(line_key(F.col("spelled")).alias("line"), "spelled")
+        texts.select(F.inline(F.arrays_zip(line_keys("text").alias("line"), F.split("text", "\n").alias("spelled"))))
+        .toDF("line", "spelled")
         .join(alike, "line")
         .groupBy("leaf", "line", "documents")
         .agg(F.min("spelled").alias("spelled"))
@@ -89,25 +167,12 @@ def without_recurring_lines(
     are treated alike. An existing ``dropped_lines`` column is replaced.
     """
     source = documents.drop("dropped_lines")
-    spoken = F.array_distinct(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""))
-    split = F.transform(spoken, lambda line: F.struct(tokens(line).alias("tokens"), F.length(line).cast("long").alias("chars")))
-    described = F.transform(
-        split,
-        lambda line: F.struct(
-            F.xxhash64(F.size(line["tokens"]), F.slice(line["tokens"], 1, LEADING_TOKENS)).alias("leaf"),
-            F.xxhash64(line["tokens"]).alias("line"),
-            F.size(line["tokens"]).alias("words"),
-            line["chars"].alias("chars"),
-        ),
-    )
     with_text = source.where("text is not null")
     texts = materialize(
-        with_text.select(text_key(F.col("text")).alias("key"), described.alias("lines")).groupBy("key").agg(F.first("lines").alias("lines")),
+        with_text.select(text_key(F.col("text")).alias("key"), _described("text").alias("lines")).groupBy("key").agg(F.first("lines").alias("lines")),
         "text-lines",
     )
-    lines = texts.select("key", F.inline("lines")).groupBy("key", "line").agg(
-        F.first("leaf").alias("leaf"), F.first("words").alias("words"), F.sum("chars").alias("chars")
-    )
+    lines = texts.select("key", F.inline(F.arrays_zip(*[f"lines.{name}" for name in LINE_FIELDS])))
     recurring = materialize(recurring_lines(with_text, lines, min_documents, min_words, min_constant), "recurring-lines")
     frequency = F.coalesce("documents", F.lit(1))
     decided = (
@@ -124,8 +189,9 @@ def without_recurring_lines(
         .where(F.size("__dropped") > 0)
     )
     marked = source.withColumn("__key", text_key(F.col("text"))).join(decided, F.col("__key") == F.col("__of"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("__dropped", line_key(line)))
     changed = F.col("__dropped").isNotNull()
+    marked = marked.withColumn("__keys", line_keys(F.when(changed, F.col("text"))))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__dropped", F.get("__keys", i)))
     return marked.withColumn("__kept", F.when(changed, kept)).select(
         *[F.col(f"`{c}`") for c in source.columns if c != "text"],
         F.when(changed, F.array_join("__kept", "\n")).otherwise(F.col("text")).alias("text"),

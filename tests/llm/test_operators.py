@@ -132,6 +132,19 @@ def test_language_model_on_held_out_texts(spark):
 # --- recurring lines
 
 
+def test_lines_are_alike_if_all_tokens_without_digits_are():
+    rng = random.Random(11)
+    lines = ["", " ", "\t", "a", " a ", "a b", "ab", "a 1", "a x2y", "1 a", "a b c d", "a b c e", "é 7", "é \U0001f600"]
+    lines += [" ".join(rng.choice(["a", "b", "c1", "22"]) for _ in range(rng.randint(1, 5))) for _ in range(300)]
+    split = [tuple("*" if re.search("[0-9]", t) else t for t in line.split()) for line in lines]
+    leaf, line, words = line_templates.hashed_lines(lines)
+    assert words.tolist() == [len(s) for s in split]
+    full = [i for i, s in enumerate(split) if s]
+    assert len({(split[i], line[i]) for i in full}) == len({split[i] for i in full}) == len({line[i] for i in full})
+    places = {i: (len(split[i]), split[i][:3]) for i in full}
+    assert len({(places[i], leaf[i]) for i in full}) == len(set(places.values())) == len({leaf[i] for i in full})
+
+
 def test_recurring_templates_go_and_copies_stay(spark):
     rng = random.Random(4)
     own = [sentence(rng, 40) for _ in range(40)]
