@@ -14,6 +14,7 @@ import json
 import os
 import re
 import unicodedata
+from itertools import compress, islice
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ from marquee.llm.characters import in_groups
 from marquee.llm.pieces import PieceTable
 
 WORD_END = "</w>"
+BREAK = "\n"  # between pieces and between words that are worked on together; none holds it
 GROUP_CHARS = 1 << 20
 KNOWN_FRAGMENTS = 50_000  # most are only met in words that are known themselves
 
@@ -53,52 +55,63 @@ class WordBpe:
         self.tokens = [""] * (1 + max([*vocab.values(), *self.special.values()]))
         for token, i in (vocab | self.special).items():
             self.tokens[i] = token
-        self.words_in = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.words_in = regex.compile(f"{pattern}|{BREAK}").findall
         self.to_characters = byte_characters()
-        plain = [t.removesuffix(WORD_END) for t in vocab]
-        self.joined = {t[i : i + 2] for t in plain for i in range(len(t) - 1)}
+        byte_of = {c: b for b, c in self.to_characters.items()}
+        self.to_characters[ord(BREAK)] = BREAK
+        self.joined = np.zeros((256, 256), bool)  # pairs of bytes that stand next to each other in a token
+        for token in vocab:
+            held = [byte_of[c] for c in token.removesuffix(WORD_END)]
+            self.joined[held[:-1], held[1:]] = True
         self.pieces = PieceTable(self._encode_pieces)
         self.words = PieceTable(self._encode_words)
         self.inner = PieceTable(merger(vocab, merges, None), KNOWN_FRAGMENTS)
         self.final = PieceTable(merger(vocab, merges, WORD_END), KNOWN_FRAGMENTS)
 
-    def fragments(self, word: str) -> list[str]:
-        """A word as byte characters, cut wherever no token of the vocabulary joins two bytes."""
-        text = word.encode("utf-8").decode("latin-1").translate(self.to_characters)
-        out, start = [], 0
-        for i in range(1, len(text)):
-            if text[i - 1 : i + 1] not in self.joined:
-                out.append(text[start:i])
-                start = i
-        return [*out, text[start:]]
+    def fragments(self, words: list[str]) -> tuple[list[str], np.ndarray]:
+        """The words as byte characters, cut wherever no token of the vocabulary joins two bytes, and how many parts each has."""
+        held = np.frombuffer(BREAK.join(words).encode("utf-8"), np.uint8)
+        breaks = held == ord(BREAK)
+        cuts = np.flatnonzero(~self.joined[held[:-1], held[1:]] & ~breaks[:-1] & ~breaks[1:]) + 1
+        parts = 1 + np.bincount(np.searchsorted(np.flatnonzero(breaks), cuts), minlength=len(words))
+        text = np.insert(held, cuts, ord(BREAK)).tobytes().decode("latin-1")
+        return text.translate(self.to_characters).split(BREAK), parts
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         # no ordinary word is spelled like a special token
-        special = [w for w in words if w in self.special]
+        special = {w: np.int32(self.special[w]).tobytes() for w in words if w in self.special}
         if special:
-            ids = {w: np.int32(self.special[w]).tobytes() for w in special}
-            rest = iter(self._encode_words([w for w in words if w not in ids]))
-            return [ids.get(w) or next(rest) for w in words]
-        cut = [self.fragments(w) for w in words]
-        inner = iter(self.inner.packed([f for fragments in cut for f in fragments[:-1]]))
-        final = self.final.packed([fragments[-1] for fragments in cut])
-        return [b"".join([next(inner) for _ in fragments[:-1]]) + end for fragments, end in zip(cut, final)]
-
-    def _words_of(self, piece: str) -> list[str]:
-        parts = self.special_cut.split(piece) if self.special_cut else [piece]
+            rest = iter(self._encode_words([w for w in words if w not in special]))
+            return [special.get(w) or next(rest) for w in words]
+        if not words:
+            return []
+        fragments, parts = self.fragments(words)
+        ends = np.zeros(len(fragments), bool)
+        ends[np.cumsum(parts) - 1] = True
+        inner = iter(self.inner.packed(list(compress(fragments, ~ends))))
+        final = self.final.packed(list(compress(fragments, ends)))
+        return [end if n == 1 else b"".join([*islice(inner, n - 1), end]) for n, end in zip(parts.tolist(), final)]
+
+    def _words_of(self, text: str) -> list[str]:
+        """The words of a text and the line breaks between them."""
         words: list[str] = []
-        for i, part in enumerate(parts):
+        for i, part in enumerate(self.special_cut.split(text) if self.special_cut else [text]):
             if i % 2:  # a special token
                 words.append(part)
                 continue
-            text = part if part.isascii() else unicodedata.normalize("NFC", part)
-            words += self.words_in(text.replace("Σ", "σ").lower())  # a final sigma is not special here
+            plain = part if part.isascii() else unicodedata.normalize("NFC", part)
+            words += self.words_in(plain.replace("Σ", "σ").lower())  # a final sigma is not special here
         return words
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        cut = [self._words_of(p) for p in pieces]
-        packed = iter(self.words.packed([w for words in cut for w in words]))
-        return [b"".join([next(packed) for _ in words]) for words in cut]
+        if not pieces:
+            return []
+        words = self._words_of(BREAK.join(pieces))
+        breaks = [i for i, w in enumerate(words) if w == BREAK]
+        packed = self.words.packed([w for w in words if w != BREAK])
+        ends = [i - k for k, i in enumerate(breaks)]
+        return [packed[a] if b - a == 1 else b"".join(packed[a:b]) for a, b in zip([0, *ends], [*ends, len(packed)])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed int32. White space always separates words, so texts are cut at spaces and line breaks."""
