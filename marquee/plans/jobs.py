@@ -11,9 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import cleaning, enrichment, publishing, reports
+from marquee.plans import cleaning, enrichment, publishing, reports, titles
 from marquee.schemas import CAST_OUTPUT_SCHEMA
-from marquee.session import run_folder, shared_root
+from marquee.session import materialize, run_folder, shared_root
 from marquee.sources import tables
 from marquee.sources.jdbc import JdbcTarget
 from marquee.sources.messages import Topic, publish, read_stream
@@ -91,6 +91,16 @@ def director_filmography(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.director_filmography(cleaned_catalog(spark, source_dir))
 
 
+def current_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current row of every title, with how often it was scraped (reads catalog_rows)."""
+    return titles.current_catalog(cleaned_catalog(spark, source_dir))
+
+
+def director_star_teams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Directors and stars who share at least two titles (reads catalog_rows)."""
+    return titles.director_star_teams(materialize(current_catalog(spark, source_dir), "current_catalog"))
+
+
 def movies_in_certificate_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Movies per recognised certificate."""
     return reports.movies_in_certificate_category(cleaned_catalog(spark, source_dir))
