@@ -5,14 +5,17 @@ octave of its weight, and a signature entry keeps the first point that falls to
 weights the text has. Two texts agree on an entry with the probability of their weighted Jaccard
 similarity. Points are drawn in ascending time and only until no entry can still change.
 
-Bands of the signatures bring similar texts into buckets. In a bucket, every text is compared with
-its most central member only, the one that shares most buckets with others, so no bucket emits all
-pairs. Texts in crowded buckets also meet in longer bands, whose buckets separate close variants.
-Candidate pairs are verified on the shingles of their texts; linked texts form classes.
+Bands of the signatures bring similar texts into buckets. In a bucket, every text is first compared
+with its most central member, the one that shares most buckets with others. Texts in crowded buckets
+also meet in longer bands, whose buckets separate close variants. That joins most classes at little
+cost. Then all members of a bucket that are still in different classes are compared, in blocks of
+bounded size. Candidate pairs are verified on the shingles of their texts; linked texts form classes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
@@ -27,6 +30,8 @@ SHINGLE_WORDS = 5
 ENTRIES = 128
 BAND = 4  # entries in a band
 GROUP_CHARS = 1 << 20
+BLOCK = 1000  # members of a bucket that are compared with as many others at once
+PAIRS_AT_ONCE = 1 << 16
 ELEMENT_BITS = 44
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
@@ -102,13 +107,31 @@ def signatures(texts: list[str]) -> np.ndarray:
     return found
 
 
+def similarities(left: list[str], right: list[str]) -> list[float]:
+    """Weighted Jaccard similarity of the shingles of each two texts; 0 if neither has words.
+
+    A text that stands in many pairs is cut into shingles once.
+    """
+    plain = list(dict.fromkeys([*left, *right]))
+    cut = {}
+    for group in in_groups(plain, GROUP_CHARS):
+        text, element, times = shingles([plain[i] for i in group])
+        ends = np.searchsorted(text, np.arange(1, len(group)))
+        cut.update(zip((plain[i] for i in group), zip(np.split(element, ends), np.split(times, ends))))
+    total = {text: int(times.sum()) for text, (_, times) in cut.items()}
+    out = []
+    for a, b in zip(left, right):
+        (one, one_times), (two, two_times) = cut[a], cut[b]
+        at = np.searchsorted(one, two)
+        both = np.flatnonzero(np.append(one, np.uint64(0xFFFFFFFFFFFFFFFF))[at] == two)
+        shared = int(np.minimum(one_times[at[both]], two_times[both]).sum())
+        out.append(shared / max(1, total[a] + total[b] - shared))
+    return out
+
+
 def similarity(a: str, b: str) -> float:
     """Weighted Jaccard similarity of the shingles of two texts; 0 if neither has words."""
-    text, element, times = shingles([a, b])
-    left, right = element[text == 0], element[text == 1]
-    _, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
-    shared = np.minimum(times[text == 0][i], times[text == 1][j]).sum()
-    return float(shared / (times.sum() - shared)) if len(times) else 0.0
+    return similarities([a], [b])[0]
 
 
 @pandas_udf(StructType().add("bands", ArrayType(LongType())).add("entries", BinaryType()))
@@ -126,17 +149,23 @@ def _signed(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"bands": bands, "entries": entries})
 
 
+def _equal_entries(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many entries of each two rows are equal, added up eight at a time."""
+    return (left == right).view(np.uint64).sum(axis=1).view(np.uint8).reshape(-1, 8).sum(axis=1)
+
+
 @pandas_udf(DoubleType())
 def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     if not len(a):
         return pd.Series([], dtype=float)
     left, right = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, ENTRIES) for x in (a, b))
-    return pd.Series((left == right).mean(axis=1))
+    return pd.Series(_equal_entries(left, right) / ENTRIES)
 
 
 @pandas_udf(DoubleType())
 def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype=float)
+    left, right = a.tolist(), b.tolist()
+    return pd.Series([x for i in range(0, len(left), 1024) for x in similarities(left[i : i + 1024], right[i : i + 1024])], dtype=float)
 
 
 def _pairs(buckets: DataFrame) -> DataFrame:
@@ -146,6 +175,80 @@ def _pairs(buckets: DataFrame) -> DataFrame:
     return buckets.join(shared, "bucket").where("number != b").select(F.col("number").alias("a"), "b")
 
 
+def _across(least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Pairs of different classes in each group of rows that agree on the share ``least`` of their entries.
+
+    Rows come sorted by ``bucket``, ``low`` and ``high``, which name a group: one block of a bucket or two.
+    """
+
+    def likely(number: np.ndarray, root: np.ndarray, side: np.ndarray, entries: np.ndarray) -> Iterator[np.ndarray]:
+        one, two = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+        step = max(1, PAIRS_AT_ONCE // max(1, len(two)))
+        for at in range(0, len(one), step):
+            i, j = np.nonzero(root[one[at : at + step], None] != root[two])
+            i, j = one[at + i], two[j]
+            if side[0] == 2:  # a block with itself has each pair twice
+                i, j = i[i < j], j[i < j]
+            agreement = _equal_entries(entries[i], entries[j])
+            near = agreement >= least * ENTRIES
+            a, b = number[i[near]], number[j[near]]
+            yield np.stack([np.maximum(a, b), np.minimum(a, b), agreement[near].astype(np.int64)])
+
+    def of_groups(rows: pd.DataFrame, starts: list[int]) -> Iterator[pd.DataFrame]:
+        number, root, block, low, high = (rows[name].to_numpy() for name in ("number", "root", "block", "low", "high"))
+        side = np.where(low == high, 2, block == high)
+        entries = np.frombuffer(b"".join(rows["entries"]), np.uint8).reshape(-1, ENTRIES)
+        found, size = [], 0
+        for start, end in zip(starts, starts[1:]):
+            for pairs in likely(*(column[start:end] for column in (number, root, side, entries))):
+                found.append(pairs)
+                size += pairs.shape[1]
+                if size > PAIRS_AT_ONCE:
+                    yield framed(found)
+                    found, size = [], 0
+        if size:
+            yield framed(found)
+
+    def framed(found: list[np.ndarray]) -> pd.DataFrame:
+        a, b, equal = np.concatenate(found, axis=1)
+        return pd.DataFrame({"a": a, "b": b, "agreement": equal / ENTRIES}).drop_duplicates()
+
+    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            key = rows[["bucket", "low", "high"]].to_numpy()
+            starts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1)]
+            yield from of_groups(rows, starts)  # the last group may go on
+            rest = rows.iloc[starts[-1] :]
+        if rest is not None and len(rest):
+            yield from of_groups(rest, [0, len(rest)])
+
+    return of_batches
+
+
+def _pairs_across(members: DataFrame, least: float) -> DataFrame:
+    """All pairs in a bucket that are in different classes and whose signatures agree on the share ``least``.
+
+    ``members`` has ``bucket``, ``number``, ``root`` and ``entries``. The largest class of a bucket
+    has blocks of its own, which are not compared with each other.
+    """
+    sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("size")).where("size > main.n")
+    inner, outer = F.ceil(F.col("main.n") / BLOCK), F.ceil((F.col("size") - F.col("main.n")) / BLOCK)
+    placed = members.join(mixed.select("bucket", F.col("main.root").alias("largest"), inner.alias("inner"), outer.alias("outer")), "bucket")
+    is_main = F.col("root") == F.col("largest")
+    hashed = F.xxhash64("number")
+    block = F.when(is_main, F.pmod(hashed, "inner")).otherwise(F.col("inner") + F.pmod(hashed, "outer"))
+    first = F.when(is_main, F.col("inner")).otherwise(F.lit(0))
+    met = placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(first, F.col("inner") + F.col("outer") - 1)))
+    grouped = met.select(
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "number", "root", "entries"
+    )
+    dealt = grouped.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+    return dealt.mapInPandas(_across(least), "a long, b long, agreement double").distinct()
+
+
 def near_duplicate_classes(documents: DataFrame, text: Column, least: float = 0.8) -> DataFrame:
     """Classes of equal and near-duplicate texts: ``doc_id``, ``class_id`` and ``text_key`` per row of ``documents``.
 
@@ -185,33 +288,47 @@ def near_duplicate_classes(documents: DataFrame, text: Column, least: float = 0.
         .where(F.col("agreement") >= least - slack),
         "likely-pairs",
     )
-    needed = likely.select(F.col("a").alias("number")).union(likely.select("b")).distinct()
-    needed = texts.join(needed, "number").select("number", "text_key", F.col("doc_id").alias("first_id"))
-    content = materialize(
-        keyed.join(needed, (keyed["text_key"] == needed["text_key"]) & keyed["doc_id"].eqNullSafe(needed["first_id"]))
-        .select("number", "text")
-        .dropDuplicates(["number"]),
-        "near-texts",
-    )
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        sides = [content.select(F.col("number").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab"]
-        both = pairs.join(sides[0], "a").join(sides[1], "b")
-        return materialize(both.where(_similarity("a_text", "b_text") >= least).select("a", "b"), "links")
-
-    # first the likeliest partner of each text, then what still runs between classes
-    best = likely.groupBy("a").agg(F.max_by("b", F.struct("agreement", "b")).alias("b"))
-    links = verified(best)
-    roots = connected_components(links)
-    a_root, b_root = (roots.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root")) for x in "ab")
-    across = (
-        likely.join(best, ["a", "b"], "left_anti")
-        .join(a_root, "a", "left")
-        .join(b_root, "b", "left")
-        .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
-        .select("a", "b")
+    def linked(likely: DataFrame, links: DataFrame | None = None) -> DataFrame:
+        """``links`` and those of the ``likely`` pairs that join further classes."""
+        needed = likely.select(F.col("a").alias("number")).union(likely.select("b")).distinct()
+        needed = texts.join(needed, "number").select("number", "text_key", F.col("doc_id").alias("first_id"))
+        content = materialize(
+            keyed.join(needed, (keyed["text_key"] == needed["text_key"]) & keyed["doc_id"].eqNullSafe(needed["first_id"]))
+            .select("number", "text")
+            .dropDuplicates(["number"]),
+            "near-texts",
+        )
+
+        def verified(pairs: DataFrame) -> DataFrame:
+            sides = [content.select(F.col("number").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab"]
+            both = pairs.join(sides[0], "a").join(sides[1], "b")
+            return materialize(both.where(_similarity("a_text", "b_text") >= least).select("a", "b"), "links")
+
+        # first the likeliest partner of each text, then what still runs between classes
+        best = likely.groupBy("a").agg(F.max_by("b", F.struct("agreement", "b")).alias("b"))
+        found = verified(best)
+        found = found.union(links) if links else found
+        roots = connected_components(found)
+        a_root, b_root = (roots.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root")) for x in "ab")
+        across = (
+            likely.join(best, ["a", "b"], "left_anti")
+            .join(a_root, "a", "left")
+            .join(b_root, "b", "left")
+            .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
+            .select("a", "b")
+        )
+        return found.union(verified(across))
+
+    links = linked(likely)
+    roots = connected_components(links).withColumnRenamed("node", "number")
+    members = (
+        placed.join(texts.select("number", "entries"), "number")
+        .join(roots, "number", "left")
+        .select(F.explode("bands").alias("bucket"), "number", F.coalesce("root", "number").alias("root"), "entries")
     )
-    roots = connected_components(links.union(verified(across)))
+    missed = materialize(_pairs_across(members, least - slack).join(likely, ["a", "b"], "left_anti"), "likely-pairs")
+    roots = roots.withColumnRenamed("number", "node") if missed.isEmpty() else connected_components(linked(missed, links))
 
     rooted = texts.select("number", "text_key", "doc_id").join(roots, F.col("number") == F.col("node"), "left")
     rooted = materialize(rooted.select("text_key", "doc_id", F.coalesce("root", "number").alias("root")), "rooted")

@@ -280,6 +280,31 @@ def test_classes_match_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(empty(documents), F.col("text")).count() == 0
 
 
+def test_classes_of_many_variants_of_one_text_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 150)
+    rng = random.Random(12)
+    base = [f"w{i}" for i in range(180)]
+    texts = []
+    for _ in range(400):
+        words = list(base)
+        for place in rng.sample(range(180), rng.randint(3, 6)):
+            words[place] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    grams = [{" ".join(w[i : i + 5]) for i in range(176)} for w in map(str.split, texts)]
+    place = {g: i for i, g in enumerate(set().union(*grams))}
+    has = np.zeros((len(texts), len(place)), np.float32)
+    for row, some in zip(has, grams):
+        row[[place[g] for g in some]] = 1
+    both = has @ has.T
+    near = both / (2 * 176 - both) >= 0.8
+    root = np.arange(len(texts))
+    while (lower := np.where(near, root, len(texts)).min(axis=1)).tolist() != root.tolist():
+        root = lower
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = near_duplicates.near_duplicate_classes(documents, F.col("text")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in out} == dict(enumerate(root.tolist()))
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 201), (201, 200), (5, 5)]
     random.Random(9).shuffle(edges)
