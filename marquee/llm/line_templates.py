@@ -44,10 +44,11 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out)
 
 
-def hashed_lines(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hashed_lines(lines: list[str], min_constant: float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(leaf, line, tokens) of each line: hashes of its place in the tree and of all its tokens, and their number.
 
-    Tokens with digits count as equal. A line without tokens has hashes of no meaning.
+    Tokens with digits count as equal, but in the second hash only if the others make up the share
+    ``min_constant`` of the line. A line without tokens has hashes of no meaning.
     """
     chars = code_points("\n".join([*lines, ""]))
     gap = (chars == 32) | ((chars >= 9) & (chars <= 13))
@@ -57,16 +58,21 @@ def hashed_lines(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(chars * _powers(FACTOR, len(chars)))])
     token = _mixed((sums[ends] - sums[starts]) * _powers(INVERSE, len(chars))[starts])
     digits = np.flatnonzero((chars >= 48) & (chars <= 57))
-    token[np.searchsorted(starts, digits, "right") - 1] = 0
+    variable = np.zeros(len(token), bool)
+    variable[np.searchsorted(starts, digits, "right") - 1] = True
+    exact, token = token, np.where(variable, np.uint64(0), token)
 
     owner = np.searchsorted(np.flatnonzero(chars == 10), starts)
     count = np.bincount(owner, minlength=len(lines))
     first = np.cumsum(count) - count
+    fields = np.bincount(owner[variable], minlength=len(lines))
+    general = (count - fields) / np.maximum(count, 1) >= min_constant
+    told = np.where(general[owner], token, exact)
     line = count.astype(np.uint64)
     place = np.arange(len(token)) - first[owner]
     some = np.flatnonzero(count)
     if len(some):
-        line[some] += np.add.reduceat((token + FACTOR) * _powers(FACTOR, int(count.max()))[place], first[some])
+        line[some] += np.add.reduceat((told + FACTOR) * _powers(FACTOR, int(count.max()))[place], first[some])
     leaf = count.astype(np.uint64)
     padded = np.concatenate([token, np.zeros(LEADING_TOKENS, np.uint64)])
     for k in range(LEADING_TOKENS):
@@ -74,36 +80,44 @@ def hashed_lines(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return leaf.view(np.int64), _mixed(line).view(np.int64), count
 
 
-@pandas_udf(StructType([StructField(name, ArrayType(LongType())) for name in LINE_FIELDS]))
-def _described(texts: pd.Series) -> pd.DataFrame:
+def _described(text: Column, min_constant: float) -> Column:
     """The different lines of each text that have tokens; ``chars`` adds up their different spellings."""
-    plain, out = texts.fillna("").tolist(), []
-    for group in in_groups(plain, GROUP_CHARS):
-        spelled = [list(dict.fromkeys(plain[i].split("\n"))) for i in group]
-        lines = [line for some in spelled for line in some]
-        leaf, line, words = hashed_lines(lines)
-        chars = np.fromiter(map(len, lines), np.int64, len(lines))
-        owner = np.repeat(np.arange(len(group)), [len(some) for some in spelled])
-        order = np.lexsort((line, owner))
-        order = order[words[order] > 0]
-        same = (np.diff(owner[order], prepend=-1) == 0) & (np.diff(line[order], prepend=0) == 0)
-        first = np.flatnonzero(~same)
-        total = np.add.reduceat(chars[order], first) if len(first) else chars[:0]
-        one = order[first]
-        ends = np.cumsum(np.bincount(owner[one], minlength=len(group)))[:-1]
-        out += zip(*(np.split(column, ends) for column in (leaf[one], line[one], words[one], total)))
-    return pd.DataFrame(out, columns=LINE_FIELDS)
-
-
-@pandas_udf(ArrayType(LongType()))
-def line_keys(texts: pd.Series) -> pd.Series:
+
+    @pandas_udf(StructType([StructField(name, ArrayType(LongType())) for name in LINE_FIELDS]))
+    def described(texts: pd.Series) -> pd.DataFrame:
+        plain, out = texts.fillna("").tolist(), []
+        for group in in_groups(plain, GROUP_CHARS):
+            spelled = [list(dict.fromkeys(plain[i].split("\n"))) for i in group]
+            lines = [line for some in spelled for line in some]
+            leaf, line, words = hashed_lines(lines, min_constant)
+            chars = np.fromiter(map(len, lines), np.int64, len(lines))
+            owner = np.repeat(np.arange(len(group)), [len(some) for some in spelled])
+            order = np.lexsort((line, owner))
+            order = order[words[order] > 0]
+            same = (np.diff(owner[order], prepend=-1) == 0) & (np.diff(line[order], prepend=0) == 0)
+            first = np.flatnonzero(~same)
+            total = np.add.reduceat(chars[order], first) if len(first) else chars[:0]
+            one = order[first]
+            ends = np.cumsum(np.bincount(owner[one], minlength=len(group)))[:-1]
+            out += zip(*(np.split(column, ends) for column in (leaf[one], line[one], words[one], total)))
+        return pd.DataFrame(out, columns=LINE_FIELDS)
+
+    return described(text)
+
+
+def line_keys(text: Column, min_constant: float) -> Column:
     """The hash of every line of a text, in order; NULL counts as empty."""
-    plain, out = texts.fillna("").tolist(), []
-    for group in in_groups(plain, GROUP_CHARS):
-        split = [plain[i].split("\n") for i in group]
-        keys = hashed_lines([line for lines in split for line in lines])[1]
-        out += np.split(keys, np.cumsum([len(lines) for lines in split])[:-1])
-    return pd.Series(out, dtype=object)
+
+    @pandas_udf(ArrayType(LongType()))
+    def keys_of(texts: pd.Series) -> pd.Series:
+        plain, out = texts.fillna("").tolist(), []
+        for group in in_groups(plain, GROUP_CHARS):
+            split = [plain[i].split("\n") for i in group]
+            keys = hashed_lines([line for lines in split for line in lines], min_constant)[1]
+            out += np.split(keys, np.cumsum([len(lines) for lines in split])[:-1])
+        return pd.Series(out, dtype=object)
+
+    return keys_of(text)
 
 
 def text_key(text: Column) -> Column:
@@ -122,7 +136,7 @@ def recurring_lines(texts: DataFrame, lines: DataFrame, min_documents: int, min_
 
     # the tokens of these lines, taken from one text each
     spelled = (
-        texts.select(F.inline(F.arrays_zip(line_keys("text").alias("line"), F.split("text", "\n").alias("spelled"))))
+        texts.select(F.inline(F.arrays_zip(line_keys(F.col("text"), min_constant).alias("line"), F.split("text", "\n").alias("spelled"))))
         .toDF("line", "spelled")
         .join(alike, "line")
         .groupBy("leaf", "line", "documents")
@@ -160,7 +174,8 @@ def without_recurring_lines(
     """``documents`` with recurring lines taken out of ``text`` and their number in ``dropped_lines``.
 
     A template recurs if ``min_documents`` different texts have it. It has at least ``min_words``
-    tokens, of which the share ``min_constant`` is constant. Its line is dropped from every
+    tokens, of which the share ``min_constant`` is constant; a line with more figures than that leaves
+    room for, as a row of a table, recurs only as it is spelled. Its line is dropped from every
     document in which less frequent text, at most half as frequent, makes up the share ``own_share``
     of the characters or more. So a document never loses all its lines, and copies of a document
     stay whole. A NULL text stays NULL and an empty one empty, with no line dropped; repeated rows
@@ -169,7 +184,7 @@ def without_recurring_lines(
     source = documents.drop("dropped_lines")
     with_text = source.where("text is not null")
     texts = materialize(
-        with_text.select(text_key(F.col("text")).alias("key"), _described("text").alias("lines")).groupBy("key").agg(F.first("lines").alias("lines")),
+        with_text.select(text_key(F.col("text")).alias("key"), _described(F.col("text"), min_constant).alias("lines")).groupBy("key").agg(F.first("lines").alias("lines")),
         "text-lines",
     )
     lines = texts.select("key", F.inline(F.arrays_zip(*[f"lines.{name}" for name in LINE_FIELDS])))
@@ -190,7 +205,7 @@ def without_recurring_lines(
     )
     marked = source.withColumn("__key", text_key(F.col("text"))).join(decided, F.col("__key") == F.col("__of"), "left")
     changed = F.col("__dropped").isNotNull()
-    marked = marked.withColumn("__keys", line_keys(F.when(changed, F.col("text"))))
+    marked = marked.withColumn("__keys", line_keys(F.when(changed, F.col("text")), min_constant))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__dropped", F.get("__keys", i)))
     return marked.withColumn("__kept", F.when(changed, kept)).select(
         *[F.col(f"`{c}`") for c in source.columns if c != "text"],

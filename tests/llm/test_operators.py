@@ -163,6 +163,15 @@ def test_recurring_templates_go_and_copies_stay(spark):
     assert line_templates.without_recurring_lines(empty(out)).count() == 0
 
 
+def test_rows_of_figures_recur_only_as_they_are_spelled(spark):
+    rng = random.Random(13)
+    own = [sentence(rng, 40) for _ in range(12)]
+    figures = [" ".join(str(rng.randrange(10**6)) for _ in range(4)) for _ in own]
+    rows = [(i, f"{own[i]}\n{figures[i]}\nCall 555 0100 2000") for i in range(12)]
+    out = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in out} == {i: f"{own[i]}\n{figures[i]}" for i in range(12)}
+
+
 # --- main text
 
 
