@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marquee.llm import bpe, contamination, language, line_templates, main_text, near_duplicates, sharding, token_files, vector_search
+from marquee.llm import bpe, contamination, language, line_templates, main_text, near_duplicates, neighbour_graph, sharding, token_files, vector_search
 from marquee.session import run_folder
 from marquee.sources.tables import load
 
@@ -98,3 +98,9 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = load(spark, source_dir, "embeddings").where(finite)
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     return vector_search.top_inner_products(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """About the 20 other vectors with the largest inner product for every twentieth vector."""
+    vectors = load(spark, source_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbour_graph.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
