@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
 
 from marquee.schemas import MOVIE_RECORD_SCHEMA
 
@@ -22,75 +22,97 @@ def as_text(c: Column) -> Column:
 
 #: Reader options for JSON as the standard has it.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-CORRUPT_FIELD = "_corrupt_record"
 
+# Spark's reader stops after the first value of a text. So texts are read as the first item of a list
+# that ends with this object: only a text that is exactly one value gives a list of two items.
+LAST_ITEM = StructField("last item", BooleanType())
+LAST_ITEM_JSON = '{"last item": true}'
 
-def decode_json(text: Column, schema: StructType | DataType | str) -> Column:
-    """Parse JSON text against ``schema``."""
-    return F.from_json(text, schema, STRICT)
 
+def _listed(text: Column, item: DataType) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f", {LAST_ITEM_JSON}]")), ArrayType(item), STRICT)
 
-def decode_fields(df: DataFrame, text: Column, schema: StructType, *keep: Column | str) -> DataFrame:
-    """``keep`` and one column for each field of ``schema``, parsing every text once.
+
+def _objects(text: Column, schema: StructType) -> Column:
+    """A list of one struct: ``is_object``, whether the text is exactly one JSON object, and its ``value``."""
+    parsed = _listed(text, StructType([*schema.fields, LAST_ITEM]))
+
+    def checked(items: Column) -> Column:  # a lambda's argument is computed once
+        first, last = F.get(items, F.lit(0)), F.get(items, F.lit(1))[LAST_ITEM.name]
+        is_object = F.coalesce((F.size(items) == 2) & first.isNotNull() & last, F.lit(False))
+        return F.struct(is_object.alias("is_object"), F.when(is_object, first).alias("value"))
+
+    return F.transform(F.array(parsed), checked)
+
+
+def decode_json(text: Column, schema: StructType) -> Column:
+    """The text as a struct of the fields of ``schema``; NULL unless it is exactly one JSON object."""
+    value = F.get(_objects(text, schema), F.lit(0))["value"]
+    return F.transform(F.array(value), lambda v: F.when(v.isNotNull(), F.struct(*[v[f].alias(f) for f in schema.names])))[0]
+
+
+def decode_values(df: DataFrame, text: Column, schema: StructType, *keep: Column | str) -> DataFrame:
+    """``keep``, one column for each field of ``schema`` and ``is_object``, parsing every text once.
 
     Optimizers repeat a parse for each field taken out of its result; a generator is not repeated.
-    A text field holding another JSON type is NULL. A string field of ``schema`` called
-    ``_corrupt_record`` receives texts that are not valid or have a wrongly typed field.
+    A text field holding another JSON type is NULL. ``is_object`` tells whether the text is exactly
+    one JSON object; if not, all fields are NULL.
     """
-    fields = [
-        StructField(f.name, VariantType()) if f.dataType == StringType() and f.name != CORRUPT_FIELD else f
-        for f in schema.fields
-    ]
-    options = {**STRICT, "columnNameOfCorruptRecord": CORRUPT_FIELD}
-    parsed = df.select(*keep, F.inline(F.array(F.from_json(text, StructType(fields), options))))
-    of = {f.name: F.col(f.name) for f in fields}
+    fields = [StructField(f.name, VariantType()) if f.dataType == StringType() else f for f in schema.fields]
+    parsed = df.select(*keep, F.inline(_objects(text, StructType(fields))))
+    of = [F.col("value")[f.name].alias(f.name) for f in fields]
+    parsed = parsed.select(*parsed.columns[:-2], *of, "is_object")
     for f in fields:
         if f.dataType == VariantType():
-            of[f.name] = F.when(F.schema_of_variant(f.name) == "STRING", F.col(f.name).cast("string")).alias(f.name)
-    kept = parsed.columns[: len(parsed.columns) - len(fields)]
-    return parsed.select(*kept, *of.values())
+            parsed = parsed.withColumn(f.name, F.when(F.schema_of_variant(f.name) == "STRING", F.col(f.name).cast("string")))
+    return parsed
 
 
-def is_braced(text: Column | str) -> Column:
-    """Whether a text begins and ends like one JSON object, with nothing but white space around it."""
-    text = F.col(text) if isinstance(text, str) else text
-    return text.rlike(r"\A\s*\{") & text.rlike(r"\}\s*\z")
+def decode_fields(df: DataFrame, text: Column, schema: StructType, *keep: Column | str) -> DataFrame:
+    """``decode_values`` of the texts that are exactly one JSON object."""
+    return decode_values(df, text, schema, *keep).where("is_object").drop("is_object")
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is a valid JSON document whose top level is an object.
+    """True when the text is exactly one JSON object.
 
     NULL text, invalid or truncated JSON, arrays, scalars and an object with text after it all give
     false. A repeated field name is valid.
     """
-    return F.coalesce(is_braced(text) & F.from_json(text, "map<string,string>", STRICT).isNotNull(), F.lit(False))
+    text = F.col(text) if isinstance(text, str) else text
+    return F.get(_objects(text, StructType([])), F.lit(0))["is_object"]
 
 
 def valid_json(text: Column) -> Column:
-    """True when the text parses as any JSON value."""
-    return F.try_parse_json(text).isNotNull()
+    """True when the text is exactly one JSON value of any type."""
+    ended = F.transform(F.array(_listed(text, StringType())), lambda items: (F.size(items) == 2) & items[1].startswith("{"))
+    return F.coalesce(ended[0], F.lit(False))
 
 
 def json_list_field(text: Column, field: str) -> Column:
     """The named top-level list of a JSON object, each item kept as its own JSON text.
 
     Items keep their text as landed (numbers such as ``12.0`` stay as written), strings their
-    quotes. NULL when the text is not a valid object or the field is missing, NULL or not a list.
+    quotes. NULL when the text is not exactly one object or the field is missing, NULL or not a list.
     """
-    texts = F.from_json(text, f"`{field}` array<string>", STRICT)[field]
-    typed = F.from_json(text, f"`{field}` array<variant>", STRICT)[field]
+    schema = StructType([StructField(field, ArrayType(StringType()))])
+    items = decode_json(text, schema)[field]
+    # The reader hands strings over without quotes. To tell them apart, the list is read again with
+    # an "s" put before each string, field names included; no other value begins with one.
+    unescaped = F.regexp_replace(text, r"\\.", "_")
+    marked = F.regexp_replace(unescaped, '"([^"]*+)"', '"s$1"')
+    kinds = F.from_json(marked, StructType([StructField(f"s{field}", ArrayType(StringType()))]), STRICT)[f"s{field}"]
 
-    def quoted(item: Column, i: Column) -> Column:
-        # the reader hands strings over without quotes; where an item cannot be typed, as with a
-        # repeated field name, it is no string
-        return F.when(F.schema_of_variant(F.get(typed, i)) == "STRING", F.to_json(F.get(typed, i))).otherwise(item)
+    def as_json(pair: Column) -> Column:
+        in_list = F.to_json(F.array(pair["item"]))
+        return F.when(pair["kind"].startswith("s"), F.substring(in_list, F.lit(2), F.length(in_list) - 2)).otherwise(pair["item"])
 
-    return F.transform(texts, quoted)
+    return F.transform(F.arrays_zip(items.alias("item"), kinds.alias("kind")), as_json)
 
 
 def movie_record(text: Column) -> Column:
     """Decode one movie record as a struct; ``decode_fields`` gives columns and checks text fields."""
-    return F.from_json(text, MOVIE_RECORD_SCHEMA, STRICT)
+    return decode_json(text, MOVIE_RECORD_SCHEMA)
 
 
 def encode_message_key(key: Column) -> Column:

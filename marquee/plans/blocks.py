@@ -26,7 +26,7 @@ from marquee.functions import (
     valid_json,
     weighted_rating as weighted_rating_expr,
 )
-from marquee.functions.json import as_text, movie_record
+from marquee.functions.json import as_text, decode_json, movie_record
 from marquee.operators import (
     distinct_rows as distinct_rows_op,
     explode_array as explode_array_op,
@@ -49,6 +49,7 @@ from marquee.sources import tables
 from marquee.sources.jdbc import read_table, write_table
 from marquee.sources.messages import Topic, publish, read_batch
 from marquee.sources.raw_zone import read_csv_positional, read_csv_text, read_json_records, write_csv
+from marquee.streaming.decode import VOTES
 from marquee.streaming import jobs as stream_jobs
 from marquee.streaming.decode import counted_votes, decoded_messages
 
@@ -278,7 +279,7 @@ def json_decode(spark: SparkSession, source_dir: str) -> DataFrame:
 def coerce_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Message keys and values as UTF-8 text, and vote counts widened to double."""
     messages = tables.load(spark, source_dir, tables.MOVIE_MESSAGES)
-    counted = F.from_json(as_text(F.col("value")), "vote_count int")["vote_count"]
+    counted = decode_json(as_text(F.col("value")), VOTES)["vote_count"]
     return messages.select(
         "offset", as_text(F.col("key")).alias("key"), as_text(F.col("value")).alias("value"),
         counted.cast("double").alias("vote_count"),

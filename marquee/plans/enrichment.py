@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marquee.functions.json import decode_fields, json_list_field
 from marquee.operators.relational import keep_keys, latest_per_key, left_join_lookup, percent_of_total
@@ -26,6 +27,8 @@ from marquee.schemas import (
 TOP_RATED = "movie/top_rated"
 NOW_PLAYING = "movie/now_playing"
 
+PERSON_OR_MOVIE_ID = StructType([StructField("id", IntegerType())])
+
 
 def latest_good_response(responses: DataFrame, keys: Sequence[str], list_field: str) -> DataFrame:
     """Per key, the latest status-200 response whose body holds the ``list_field`` list.
@@ -86,9 +89,8 @@ def top_rated_page_drift(movie_pages: DataFrame, endpoint: str = TOP_RATED) -> D
     pairs = good.select("page", "fetch_id", F.lag("fetch_id").over(order).alias("previous_fetch_id")).where(
         F.col("previous_fetch_id").isNotNull()
     )
-    items = object_items(good, keep=["fetch_id"]).select(
-        "fetch_id", F.from_json("item", "id int")["id"].alias("movie_id"), "position"
-    )
+    items = decode_fields(object_items(good, keep=["fetch_id"]), F.col("item"), PERSON_OR_MOVIE_ID, "fetch_id", "position")
+    items = items.withColumnRenamed("id", "movie_id")
     positions = items.where(F.col("movie_id").isNotNull()).groupBy("fetch_id", "movie_id").agg(
         F.min("position").alias("position")
     )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from marquee.functions.json import CORRUPT_FIELD, decode_fields, is_braced, is_json_object
+from marquee.functions.json import decode_fields, decode_values
 from marquee.schemas import MOVIE_RECORD_FIELDS, MOVIE_RECORD_SCHEMA, STREAM_VOTE_LIMIT
 
 
@@ -24,27 +24,20 @@ VOTES = StructType([StructField("vote_count", IntegerType())])
 
 
 def counted_fields(messages: DataFrame, schema: StructType, *keep: Column | str) -> DataFrame:
-    """The fields of the messages whose value begins and ends like one JSON object."""
-    value = F.col("value").cast("string")
-    return decode_fields(messages.where(is_braced(value)), value, schema, *keep)
+    """The fields of the messages whose value is a JSON object."""
+    return decode_fields(messages, F.col("value").cast("string"), schema, *keep)
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
     """Messages with the decoded record and a flag telling whether the value is a JSON object.
 
-    The value is parsed once. Spark's JSON reader puts the raw text into a corrupt-record
-    field when the text is not valid JSON, not an object, or an object with a wrongly typed
-    field; only for those few rows is the object test run separately, so that an object with
-    one bad field still counts as an object (that field alone is NULL).
+    The value is parsed once. An object with a wrongly typed field is still an object; that field
+    alone is NULL.
     """
-    value = F.col("value").cast("string")
-    schema = StructType(MOVIE_RECORD_SCHEMA.fields + [StructField(CORRUPT_FIELD, StringType())])
     log = ["key", "topic", "partition", "offset", "timestamp", "raw_value"]
-    keyed = messages.withColumns({"key": F.col("key").cast("string"), "raw_value": value})
-    parsed = decode_fields(keyed, F.col("raw_value"), schema, *log)
-    raw = F.col("raw_value")
-    is_object = F.when(F.col(CORRUPT_FIELD).isNull(), F.coalesce(is_braced(raw), F.lit(False))).otherwise(is_json_object(raw))
-    return parsed.select(*log, F.struct(*MOVIE_RECORD_FIELDS).alias("record"), is_object.alias("is_object"))
+    keyed = messages.withColumns({"key": F.col("key").cast("string"), "raw_value": F.col("value").cast("string")})
+    parsed = decode_values(keyed, F.col("raw_value"), MOVIE_RECORD_SCHEMA, *log)
+    return parsed.select(*log, F.struct(*MOVIE_RECORD_FIELDS).alias("record"), "is_object")
 
 
 def records(decoded: DataFrame) -> DataFrame:
