@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from marquee.schemas import MOVIE_RECORD_SCHEMA
 
@@ -89,6 +89,35 @@ def valid_json(text: Column) -> Column:
     return F.coalesce(ended[0], F.lit(False))
 
 
+def _with_marked_strings(text: Column) -> Column:
+    """The JSON text with an "s" put before each string, field names included, and its escapes replaced.
+
+    The reader hands strings over without their quotes. So marked, they are told apart from all other
+    values, none of which begins with an "s".
+    """
+    return F.regexp_replace(F.regexp_replace(text, r"\\.", "_"), '"([^"]*+)"', '"s$1"')
+
+
+def json_field_types(text: Column) -> Column:
+    """``field`` and ``json_type`` of every top-level field of a JSON object; NULL unless the text is exactly one object.
+
+    Types are string, boolean, array, object, null, integer (written without fraction or exponent) and decimal.
+    """
+    fields = MapType(StringType(), StringType())
+    whole = F.transform(F.array(_listed(text, fields)), lambda items: F.when(F.size(items) == 2, items[0]))[0]
+    kinds = F.from_json(_with_marked_strings(text), fields, STRICT)
+
+    def typed(pair: Column) -> Column:
+        value, first = pair["value"], F.substring(pair["value"], 1, 1)
+        kind = (
+            F.when(value.isNull(), "null").when(first == "s", "string").when(first.isin("t", "f"), "boolean")
+            .when(first == "[", "array").when(first == "{", "object").when(value.rlike(r"^-?\d+$"), "integer").otherwise("decimal")
+        )
+        return F.struct(pair["field"].alias("field"), kind.alias("json_type"))
+
+    return F.transform(F.arrays_zip(F.map_keys(whole).alias("field"), F.map_values(kinds).alias("value")), typed)
+
+
 def json_list_field(text: Column, field: str) -> Column:
     """The named top-level list of a JSON object, each item kept as its own JSON text.
 
@@ -97,11 +126,7 @@ def json_list_field(text: Column, field: str) -> Column:
     """
     schema = StructType([StructField(field, ArrayType(StringType()))])
     items = decode_json(text, schema)[field]
-    # The reader hands strings over without quotes. To tell them apart, the list is read again with
-    # an "s" put before each string, field names included; no other value begins with one.
-    unescaped = F.regexp_replace(text, r"\\.", "_")
-    marked = F.regexp_replace(unescaped, '"([^"]*+)"', '"s$1"')
-    kinds = F.from_json(marked, StructType([StructField(f"s{field}", ArrayType(StringType()))]), STRICT)[f"s{field}"]
+    kinds = F.from_json(_with_marked_strings(text), StructType([StructField(f"s{field}", ArrayType(StringType()))]), STRICT)[f"s{field}"]
 
     def as_json(pair: Column) -> Column:
         in_list = F.to_json(F.array(pair["item"]))

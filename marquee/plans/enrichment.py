@@ -27,7 +27,7 @@ from marquee.schemas import (
 TOP_RATED = "movie/top_rated"
 NOW_PLAYING = "movie/now_playing"
 
-PERSON_OR_MOVIE_ID = StructType([StructField("id", IntegerType())])
+ID_ONLY = StructType([StructField("id", IntegerType())])
 
 
 def latest_good_response(responses: DataFrame, keys: Sequence[str], list_field: str) -> DataFrame:
@@ -89,7 +89,7 @@ def top_rated_page_drift(movie_pages: DataFrame, endpoint: str = TOP_RATED) -> D
     pairs = good.select("page", "fetch_id", F.lag("fetch_id").over(order).alias("previous_fetch_id")).where(
         F.col("previous_fetch_id").isNotNull()
     )
-    items = decode_fields(object_items(good, keep=["fetch_id"]), F.col("item"), PERSON_OR_MOVIE_ID, "fetch_id", "position")
+    items = decode_fields(object_items(good, keep=["fetch_id"]), F.col("item"), ID_ONLY, "fetch_id", "position")
     items = items.withColumnRenamed("id", "movie_id")
     positions = items.where(F.col("movie_id").isNotNull()).groupBy("fetch_id", "movie_id").agg(
         F.min("position").alias("position")

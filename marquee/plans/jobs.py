@@ -11,16 +11,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import cleaning, enrichment, publishing, reports, titles
+from marquee.plans import cleaning, crawl, enrichment, profiles, publishing, reports, titles
 from marquee.schemas import CAST_OUTPUT_SCHEMA
 from marquee.session import materialize, run_folder, shared_root
 from marquee.sources import tables
 from marquee.sources.jdbc import JdbcTarget
 from marquee.sources.messages import Topic, publish, read_stream
 from marquee.sources.raw_zone import read_csv_text, read_csv_typed, write_csv
-from marquee.streaming import jobs as stream_jobs
+from marquee.streaming import history, jobs as stream_jobs
 from marquee.streaming.decode import decoded_messages, records
-from marquee.streaming.sinks import BatchAppendTable, JdbcSnapshot, JdbcUpsert, ParquetKeyedTable, ParquetSnapshot
+from marquee.streaming.sinks import BatchAppendTable, ChangeLog, GroupChangeLog, JdbcSnapshot, JdbcUpsert
 
 # ---------------------------------------------------------------------------------------
 # Catalogue
@@ -154,15 +154,16 @@ def serving_configured(spark: SparkSession) -> bool:
     return spark.conf.get("spark.marquee.serving.url", None) is not None
 
 
-def snapshot_sink(spark: SparkSession, run: str, table: str):
-    """Where a streaming job replaces its table after each micro-batch.
+def run_totals(spark: SparkSession, topic: Topic, build, run: str, table: str, key: str) -> DataFrame:
+    """Catch up with ``topic`` and return the serving table of a running aggregate keyed by ``key``.
 
-    The configured serving database when there is one; otherwise a Parquet folder in the
-    shared folder, whose writes are exactly-once under task retries and lost executors.
+    A configured serving database gets the whole table after each micro-batch. Otherwise the table
+    is a change log in the shared folder, to which each batch appends the keys it changed.
     """
+    checkpoint = os.path.join(run, "checkpoint")
     if serving_configured(spark):
-        return JdbcSnapshot(serving_target(spark), table)
-    return ParquetSnapshot(os.path.join(run, "serving", table))
+        return stream_jobs.run_snapshot_job(spark, topic, build, JdbcSnapshot(serving_target(spark), table), checkpoint)
+    return stream_jobs.run_merge_job(spark, topic, build, ChangeLog(os.path.join(run, "serving", table), key), checkpoint)
 
 
 def publish_reports(spark: SparkSession, source_dir: str, target: JdbcTarget | None = None) -> DataFrame:
@@ -261,6 +262,33 @@ def enrich_movies(spark: SparkSession, source_dir: str, raw_zone: str | None = N
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def crawl_top_rated_movies(spark: SparkSession, source_dir: str, raw_zone: str | None = None) -> DataFrame:
+    """Crawl of the top-rated list and its movies' credits, landed in the raw zone; one row per request.
+
+    Recorded responses (movie_pages and credit_responses) answer in place of the API.
+    """
+    pages = crawl.recorded_pages(tables.load(spark, source_dir, tables.MOVIE_PAGES), enrichment.TOP_RATED)
+    credits = crawl.recorded_credits(tables.load(spark, source_dir, tables.CREDIT_RESPONSES))
+    return crawl.crawl(pages, enrichment.TOP_RATED, raw_zone or os.path.join(run_folder(spark, "crawl"), "raw"), credits=credits)
+
+
+def related_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten movies most closely related to each by shared cast (reads credit_responses)."""
+    cast = profiles.cast_ids(tables.load(spark, source_dir, tables.CREDIT_RESPONSES))
+    return profiles.related_movies(materialize(cast, "cast-ids"))
+
+
+def movie_profiles(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """The detail table: each movie's latest record with its genre names and cast, replaced whole."""
+    path = path or os.path.join(run_folder(spark, "movie_profiles"), "serving", "movie_profiles")
+    profiles.movie_profiles(
+        tables.load(spark, source_dir, tables.MOVIE_MESSAGES),
+        enrichment.genre_dimension(tables.load(spark, source_dir, tables.GENRE_RESPONSES)),
+        tables.load(spark, source_dir, tables.CREDIT_RESPONSES),
+    ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------------------------------
 # Messages and streams
 
@@ -290,21 +318,16 @@ def page_vote_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     run = run_folder(spark, "page_vote_totals")
     topic = Topic("now-playing", path=os.path.join(run, "topic"))
     publish(publishing.page_messages(tables.load(spark, source_dir, tables.MOVIE_PAGES)), topic)
-    sink = snapshot_sink(spark, run, "movies_total_ratings")
-    return stream_jobs.run_snapshot_job(spark, topic, stream_jobs.vote_totals, sink, os.path.join(run, "checkpoint"))
+    return run_totals(spark, topic, stream_jobs.vote_totals, run, "movies_total_ratings", "key")
 
 
-def _snapshot_job(spark: SparkSession, source_dir: str, name: str, build, topic: Topic | None, location: str | None) -> DataFrame:
+def _totals_job(spark: SparkSession, source_dir: str, name: str, key: str, build, topic: Topic | None, location: str | None) -> DataFrame:
     """Catch up with a topic, by default the landed log, and return the serving table.
 
     Table and checkpoint lie in ``location``; a later call with the same one goes on where the last
     stopped. Without it, each call starts afresh in a folder of its own.
     """
-    run = location or run_folder(spark, name)
-    sink = snapshot_sink(spark, run, name)
-    return stream_jobs.run_snapshot_job(
-        spark, topic or message_log(spark, source_dir), build, sink, os.path.join(run, "checkpoint")
-    )
+    return run_totals(spark, topic or message_log(spark, source_dir), build, location or run_folder(spark, name), name, key)
 
 
 def vote_count_growth_by_movie(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,22 +350,20 @@ def late_messages_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 def movies_total_ratings(spark: SparkSession, source_dir: str, topic: Topic | None = None,
                          location: str | None = None) -> DataFrame:
     """Streaming entry point: running vote totals per message key (reads movie_messages)."""
-    return _snapshot_job(spark, source_dir, "movies_total_ratings", stream_jobs.vote_totals, topic, location)
+    return _totals_job(spark, source_dir, "movies_total_ratings", "key", stream_jobs.vote_totals, topic, location)
 
 
 def movies_total_ratings_with_restarts(spark: SparkSession, topic: Topic, run: str,
                                        stop_after_batches=(1, 2)) -> DataFrame:
     """Vote totals over ``topic`` with the query stopped and resumed from its checkpoint."""
-    sink = snapshot_sink(spark, run, "movies_total_ratings")
-    checkpoint = os.path.join(run, "checkpoint")
-
-    session = stream_jobs.streaming_session(spark)
+    totals = stream_jobs.vote_totals(read_stream(stream_jobs.streaming_session(spark), topic))
+    sink = ChangeLog(os.path.join(run, "serving", "movies_total_ratings"), "key")
 
     def start():
-        return stream_jobs.start_snapshot_query(stream_jobs.vote_totals(read_stream(session, topic)), sink, checkpoint)
+        return stream_jobs.start_merge_query(totals, sink, os.path.join(run, "checkpoint"))
 
     stream_jobs.run_with_restarts(start, stop_after_batches)
-    return sink.read(spark)
+    return sink.read(spark, totals.schema)
 
 
 # Rows of the message log in each file of a republished topic.
@@ -366,13 +387,13 @@ def movies_total_ratings_restart(spark: SparkSession, source_dir: str) -> DataFr
 def movie_vote_totals_by_movie(spark: SparkSession, source_dir: str, topic: Topic | None = None,
                                location: str | None = None) -> DataFrame:
     """Running vote totals keyed by the movie id inside each record."""
-    return _snapshot_job(spark, source_dir, "movie_vote_totals_by_movie", stream_jobs.vote_totals_by_movie, topic, location)
+    return _totals_job(spark, source_dir, "movie_vote_totals_by_movie", "movie_id", stream_jobs.vote_totals_by_movie, topic, location)
 
 
 def approx_distinct_movies_by_key(spark: SparkSession, source_dir: str, topic: Topic | None = None,
                                   location: str | None = None) -> DataFrame:
     """Per message key, counted messages and an estimate of distinct movies."""
-    return _snapshot_job(spark, source_dir, "approx_distinct_movies_by_key", stream_jobs.distinct_movies_by_key, topic, location)
+    return _totals_job(spark, source_dir, "approx_distinct_movies_by_key", "key", stream_jobs.distinct_movies_by_key, topic, location)
 
 
 def latest_movie_snapshot(spark: SparkSession, source_dir: str, target: JdbcTarget | None = None,
@@ -381,15 +402,15 @@ def latest_movie_snapshot(spark: SparkSession, source_dir: str, target: JdbcTarg
 
     The stream keeps each movie's latest record as state and emits only the movies a batch
     changed; those rows are merged into the table keyed by ``movie_id``: with SQL ``MERGE``
-    in the serving database when one is configured (or ``target`` is given), else into a
-    versioned Parquet table in the shared folder.
+    in the serving database when one is configured (or ``target`` is given), else by appending
+    them to a change log in the shared folder.
     """
     run = location or run_folder(spark, "latest_movie_snapshot")
     if target is not None or serving_configured(spark):
         sink = JdbcUpsert(target or serving_target(spark), "latest_movie_snapshot", "movie_id",
                           ("seen_at", "partition", "offset"))
     else:
-        sink = ParquetKeyedTable(os.path.join(run, "serving", "latest_movie_snapshot"), "movie_id")
+        sink = ChangeLog(os.path.join(run, "serving", "latest_movie_snapshot"), "movie_id")
     return stream_jobs.run_merge_job(spark, topic or message_log(spark, source_dir), stream_jobs.latest_movie_state, sink,
                                      os.path.join(run, "checkpoint"))
 
@@ -405,3 +426,32 @@ def land_movie_messages(spark: SparkSession, source_dir: str, topic: Topic | Non
     query.awaitTermination()
     empty_schema = records(decoded_messages(tables.load(spark, source_dir, tables.MOVIE_MESSAGES))).schema
     return records_table.read(spark, empty_schema)
+
+
+def movie_rating_history(spark: SparkSession, source_dir: str, topic: Topic | None = None,
+                         location: str | None = None) -> DataFrame:
+    """Each movie's average rating as dated periods, corrected when late messages arrive (reads movie_messages)."""
+    run = location or run_folder(spark, "movie_rating_history")
+    periods = GroupChangeLog(os.path.join(run, "serving", "movie_rating_history"), "movie_id")
+    sightings = BatchAppendTable(os.path.join(run, "tables", "rating_sightings"))
+    history.keep_rating_periods(spark, topic or message_log(spark, source_dir), sightings, periods,
+                                os.path.join(run, "checkpoint")).awaitTermination()
+    return periods.read(spark, history.PERIODS)
+
+
+def trending_movies_by_week(spark: SparkSession, source_dir: str, topic: Topic | None = None,
+                            location: str | None = None) -> DataFrame:
+    """The 20 movies that gained the most votes in each week (reads movie_messages)."""
+    run = location or run_folder(spark, "trending_movies_by_week")
+    standings = ChangeLog(os.path.join(run, "tables", "weekly_standings"), "movie_id", "week_start")
+    return history.trending_movies(stream_jobs.run_merge_job(
+        spark, topic or message_log(spark, source_dir), history.weekly_standings, standings, os.path.join(run, "checkpoint")))
+
+
+def message_schema_drift(spark: SparkSession, source_dir: str, topic: Topic | None = None,
+                         location: str | None = None) -> DataFrame:
+    """Fields of the message records with the JSON types they arrive with and since when (reads movie_messages)."""
+    run = location or run_folder(spark, "message_schema_drift")
+    seen = ChangeLog(os.path.join(run, "serving", "message_schema_drift"), "field", "json_type")
+    return stream_jobs.run_merge_job(spark, topic or message_log(spark, source_dir), history.field_types, seen,
+                                     os.path.join(run, "checkpoint"))

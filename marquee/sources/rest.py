@@ -90,6 +90,25 @@ class _Pacer:
             self.last = time.monotonic()
 
 
+class Replay:
+    """Answers requests with recorded responses in turn; when none is left, or none came then, the connection fails."""
+
+    def __init__(self, answers):
+        self.rest = iter([] if answers is None else answers)
+
+    def get(self, path: str, params: dict) -> tuple[int, str]:
+        answer = next(self.rest, None)
+        if answer is None or answer["status"] is None:
+            raise ConnectionError("no recorded response")
+        return answer["status"], answer["body"]
+
+
+def _requests(batch: pd.DataFrame, key: str, transport) -> Iterator[tuple[int, object]]:
+    """Each key to request and what answers it: ``transport`` or the row's own recorded ``answers``."""
+    answers = [transport] * len(batch) if transport else map(Replay, batch["answers"])
+    return zip(batch[key].tolist(), answers)
+
+
 def fetch_pages(spark: SparkSession, endpoint: str, first_page: int, last_page: int, transport,
                 language: str = "en-US", parallelism: int = 8, attempts: int = CREDIT_ATTEMPTS,
                 min_interval_seconds: float = 0.0) -> DataFrame:
@@ -100,46 +119,53 @@ def fetch_pages(spark: SparkSession, endpoint: str, first_page: int, last_page:
     response is landed with a NULL status so the gap is visible. Each task waits at least
     ``min_interval_seconds`` between requests; with ``parallelism`` tasks that bounds the rate.
     """
+    pages = spark.range(first_page, last_page + 1, numPartitions=parallelism).withColumnRenamed("id", "page")
+    return fetch_listed_pages(pages, endpoint, transport, language, attempts, min_interval_seconds)
+
+
+def fetch_listed_pages(pages: DataFrame, endpoint: str, transport=None, language: str = "en-US",
+                       attempts: int = CREDIT_ATTEMPTS, min_interval_seconds: float = 0.0) -> DataFrame:
+    """``fetch_pages`` for the ``page`` numbers of a table; without a ``transport``, their ``answers`` are replayed."""
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pacer = _Pacer(min_interval_seconds)
         for batch in batches:
             rows = []
-            for page in batch["id"].tolist():
+            for page, api in _requests(batch, "page", transport):
                 status, body = None, None
                 for _ in range(attempts):
                     pacer.wait()
                     try:
-                        status, body = transport.get(endpoint, {"language": language, "page": int(page)})
+                        status, body = api.get(endpoint, {"language": language, "page": int(page)})
                         break
                     except ConnectionError:
                         continue
                 rows.append((_new_id(), endpoint, language, int(page), _now(), status, body))
             yield pd.DataFrame(rows, columns=["fetch_id", "endpoint", "language", "page", "fetched_at", "status", "body"])
 
-    pages = spark.range(first_page, last_page + 1, numPartitions=parallelism)
     return pages.mapInPandas(fetch, PAGE_SCHEMA)
 
 
-def fetch_credits(movie_ids: DataFrame, transport, attempts: int = CREDIT_ATTEMPTS, parallelism: int = 8,
+def fetch_credits(movie_ids: DataFrame, transport=None, attempts: int = CREDIT_ATTEMPTS, parallelism: int = 8,
                   language: str = "en-US", min_interval_seconds: float = 0.0) -> DataFrame:
     """Request the credits of every distinct ``movie_id``; one landed row per attempt.
 
     A connection error is retried up to ``attempts`` tries in all; any HTTP response, 200 or
     not, ends the request. The ids are spread over ``parallelism`` tasks without passing
     through the driver; each task waits at least ``min_interval_seconds`` between requests.
+    Without a ``transport``, the recorded ``answers`` of each row are replayed.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pacer = _Pacer(min_interval_seconds)
         for batch in batches:
             rows = []
-            for movie_id in batch["movie_id"].tolist():
+            for movie_id, api in _requests(batch, "movie_id", transport):
                 request_id = _new_id()
                 for attempt in range(1, attempts + 1):
                     pacer.wait()
                     try:
-                        status, body = transport.get(f"movie/{int(movie_id)}/credits", {"language": language})
+                        status, body = api.get(f"movie/{int(movie_id)}/credits", {"language": language})
                         error = None
                     except ConnectionError as err:
                         status, body, error = None, None, str(err) or "connection failed"
@@ -151,7 +177,7 @@ def fetch_credits(movie_ids: DataFrame, transport, attempts: int = CREDIT_ATTEMP
                 columns=["fetch_id", "request_id", "movie_id", "attempt", "fetched_at", "status", "error", "body"],
             )
 
-    ids = movie_ids.select(F.col("movie_id").cast("int")).where(F.col("movie_id").isNotNull()).distinct()
+    ids = movie_ids.withColumn("movie_id", F.col("movie_id").cast("int")).where(F.col("movie_id").isNotNull()).dropDuplicates(["movie_id"])
     return ids.repartition(parallelism, "movie_id").mapInPandas(fetch, CREDIT_SCHEMA)
 
 

@@ -67,12 +67,13 @@ def distinct_movies_by_key(messages: DataFrame, lg_k: int = DISTINCT_LG_K) -> Da
     return agg.select("key", "messages", F.least(estimate, F.col("messages")).alias("distinct_movies"))
 
 
-def latest_movie_state(messages: DataFrame) -> DataFrame:
+def latest_movie_state(messages: DataFrame, *more: str) -> DataFrame:
     """Per movie id, the record of its latest message (timestamp, then partition, then offset).
 
     The ordering tuple leads the struct, so ``max`` picks the latest message; the state holds
     one struct per movie and a late message with an older timestamp never replaces it. A
     record with an id is necessarily a JSON object, so no separate object test is needed.
+    ``more`` names further fields of the record to keep.
     """
     recs = counted_fields(messages, MOVIE_RECORD_SCHEMA, "timestamp", "partition", "offset").where(F.col("id").isNotNull())
     latest = F.max(
@@ -87,6 +88,7 @@ def latest_movie_state(messages: DataFrame) -> DataFrame:
             "popularity",
             "vote_average",
             "vote_count",
+            *more,
         )
     ).alias("s")
     return recs.groupBy(F.col("id").alias("movie_id")).agg(latest).select(
@@ -101,6 +103,7 @@ def latest_movie_state(messages: DataFrame) -> DataFrame:
         "s.seen_at",
         "s.partition",
         "s.offset",
+        *[f"s.{name}" for name in more],
     )
 
 
@@ -263,9 +266,9 @@ def run_append_job(spark: SparkSession, topic: Topic, build: Callable[[DataFrame
 def run_merge_job(spark: SparkSession, topic: Topic, build: Callable[[DataFrame], DataFrame], sink,
                   checkpoint: str) -> DataFrame:
     """Process everything available on ``topic``, merging changed keys; return the table."""
-    query = start_merge_query(build(read_stream(streaming_session(spark), topic)), sink, checkpoint)
-    query.awaitTermination()
-    return sink.read(spark)
+    changes = build(read_stream(streaming_session(spark), topic))
+    start_merge_query(changes, sink, checkpoint).awaitTermination()
+    return sink.read(spark, changes.schema)
 
 
 def run_with_restarts(start: Callable[[], StreamingQuery], stop_after_batches: Sequence[int],

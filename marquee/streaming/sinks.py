@@ -56,6 +56,14 @@ class BatchAppendTable:
             return spark.createDataFrame([], schema)
 
 
+    def read_batch(self, spark: SparkSession, batch_id: int, schema) -> DataFrame:
+        """The rows that one batch wrote."""
+        try:
+            return spark.read.parquet(self.path).where(F.col("batch_id") == batch_id).drop("batch_id")
+        except AnalysisException:
+            return self.read(spark, schema)  # empty, or a fault that is raised
+
+
 @dataclass(frozen=True)
 class JdbcUpsert:
     """A serving table keyed by ``key``: each batch's changed rows are merged in.
@@ -72,85 +80,53 @@ class JdbcUpsert:
     def merge(self, df: DataFrame, batch_id: int) -> None:
         upsert(df, self.target, self.table, self.key, list(self.recency))
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
         return read_table(spark, self.target, self.table)
 
 
-class VersionedParquetTable:
-    """A table on a shared file system kept as committed versions, one per micro-batch.
+class ChangeLog:
+    """A keyed table on a shared file system, kept as the rows that each micro-batch changed.
 
-    Batch ``n`` writes version ``v=n`` as a complete Parquet folder through Spark's commit
-    protocol, so task retries and lost executors never duplicate rows, and a replayed batch
-    rewrites its own version. Readers take the latest committed version, so they never see a
-    table mid-rewrite. Of the versions this object wrote itself, only the newest
-    ``keep_versions`` stay; versions found from earlier runs are never removed (a retention
-    job may prune them).
+    A batch only appends its changed rows, so its cost follows from the batch and not from the table;
+    a replayed batch overwrites its own slice. Readers take the newest row of each key.
     """
 
-    def __init__(self, path: str, keep_versions: int = 3):
-        self.path = path.rstrip("/")
-        self.keep_versions = max(2, keep_versions)
-        self._written: list[int] = []
-
-    def _fs(self, spark: SparkSession):
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, root, root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _versions(self, spark: SparkSession) -> list[int]:
-        jvm, root, fs = self._fs(spark)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:020d}"
-
-    def _commit(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self._version_path(batch_id))
-        if batch_id not in self._written:
-            self._written.append(batch_id)
-        jvm, _, fs = self._fs(df.sparkSession)
-        while len(self._written) > self.keep_versions:
-            old = self._written.pop(0)
-            fs.delete(jvm.org.apache.hadoop.fs.Path(self._version_path(old)), True)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        versions = self._versions(spark)
-        if not versions:
-            raise FileNotFoundError(f"no committed version under {self.path}")
-        return spark.read.parquet(self._version_path(versions[-1]))
+    def __init__(self, path: str, *keys: str):
+        self.path, self.keys = path.rstrip("/"), keys
 
+    def merge(self, changed: DataFrame, batch_id: int) -> None:
+        BatchAppendTable(self.path).append(changed, batch_id)
 
-class ParquetSnapshot(VersionedParquetTable):
-    """A serving table replaced whole after each micro-batch: each batch is a new version."""
+    def _log(self, spark: SparkSession, schema) -> DataFrame:
+        BatchAppendTable(self.path).read(spark, schema)  # tells a missing table from a broken one
+        try:
+            return spark.read.parquet(self.path)
+        except AnalysisException:
+            return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
 
-    def replace(self, df: DataFrame, batch_id: int) -> None:
-        self._commit(df, batch_id)
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        """The current rows; with a ``schema``, a table that nothing was written to is empty."""
+        log = self._log(spark, schema)
+        values = [c for c in log.columns if c not in (*self.keys, "batch_id")]
+        newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
+        columns = [c for c in log.columns if c != "batch_id"]
+        return log.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*").select(*columns)
 
+    def compacted(self, spark: SparkSession, path: str) -> ChangeLog:
+        """A new log at ``path`` that holds only the current rows, for the stream to go on with.
 
-class ParquetKeyedTable(VersionedParquetTable):
-    """A keyed current-state table merged after every micro-batch.
+        They form a slice before all batches, so a batch that is replayed later still replaces them.
+        Run it while the stream is stopped.
+        """
+        target = type(self)(path, *self.keys)
+        target.merge(self.read(spark), -1)
+        return target
 
-    Batch ``n``'s version is the previous committed version without the keys the batch
-    changed, plus the changed rows (which are the newest state of those keys); a replayed
-    batch rebuilds its version from the one before it.
-    """
 
-    def __init__(self, path: str, key: str, keep_versions: int = 3):
-        super().__init__(path, keep_versions)
-        self.key = key
+class GroupChangeLog(ChangeLog):
+    """A change log whose keys have several rows each; a batch writes all rows of the keys it changed."""
 
-    def merge(self, changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        prior = [v for v in self._versions(spark) if v < batch_id]
-        merged = changed
-        if prior:
-            current = spark.read.parquet(self._version_path(prior[-1]))
-            merged = current.join(changed.select(self.key), self.key, "left_anti").unionByName(changed)
-        self._commit(merged, batch_id)
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        log = self._log(spark, schema)
+        newest = log.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
+        return log.join(newest, [*self.keys, "batch_id"], "left_semi").drop("batch_id")

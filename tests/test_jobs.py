@@ -14,7 +14,7 @@ from marquee.sources import tables
 from marquee.sources.messages import Topic
 from marquee.sources.raw_zone import read_csv_text
 from marquee.streaming import jobs as stream_jobs
-from marquee.streaming.sinks import ParquetKeyedTable, ParquetSnapshot
+from marquee.streaming.sinks import ChangeLog
 from tests.conftest import data_root, rows_of
 
 SCALES = ["sf0.01", "odd"]
@@ -135,14 +135,14 @@ def test_stream_counts_each_batch_again(spark):
              (b"k", None), (b"k", b'{"vote_count":5'), (b"k", b"{}"), (b"k", b'{"vote_count":"12"}'),
              (None, b'{"vote_count":12.0}'), (None, b'{"vote_count":3}')]
     schema = "key binary, value binary"
-    sink = ParquetSnapshot(os.path.join(run, "serving"))
+    sink = ChangeLog(os.path.join(run, "serving"), "key")
     checkpoint = os.path.join(run, "checkpoint")
     topic = Topic("t", path=topic_path)
     spark.createDataFrame(batch, schema).write.mode("append").parquet(topic_path)
-    first = rows_of(stream_jobs.run_snapshot_job(spark, topic, stream_jobs.vote_totals, sink, checkpoint).collect())
+    first = rows_of(stream_jobs.run_merge_job(spark, topic, stream_jobs.vote_totals, sink, checkpoint).collect())
     assert first == rows_of([("k", 1009.0), (None, 3.0)])
     spark.createDataFrame(batch[:1], schema).write.mode("append").parquet(topic_path)
-    second = rows_of(stream_jobs.run_snapshot_job(spark, topic, stream_jobs.vote_totals, sink, checkpoint).collect())
+    second = rows_of(stream_jobs.run_merge_job(spark, topic, stream_jobs.vote_totals, sink, checkpoint).collect())
     assert second == rows_of([("k", 1019.0), (None, 3.0)])
 
 
@@ -274,7 +274,7 @@ def test_snapshot_over_many_batches_equals_one_pass(spark):
     many = stream_jobs.run_merge_job(spark, topic, stream_jobs.latest_movie_state, sink, os.path.join(run, "cp"))
     one = jobs.latest_movie_snapshot(spark, source("odd"))
     assert rows_of(many.collect()) == rows_of(one.collect())
-    files = ParquetKeyedTable(os.path.join(run, "keyed"), "movie_id")
+    files = ChangeLog(os.path.join(run, "keyed"), "movie_id")
     restart_topic = Topic("t", path=os.path.join(run, "topic"), files_per_batch=1)
 
     def start():
@@ -353,15 +353,19 @@ def test_gross_quantiles_rank_error_on_a_large_genre(spark):
                 assert vals[target - 1] == q
 
 
-def test_keyed_table_keeps_only_recent_versions_it_wrote(spark):
-    run = tempfile.mkdtemp(prefix="marquee-keyed-")
-    table = ParquetKeyedTable(os.path.join(run, "t"), "k", keep_versions=2)
-    # A version left by an earlier run stays untouched.
-    spark.createDataFrame([(0, "old")], "k int, v string").write.parquet(os.path.join(run, "t", f"v={0:020d}"))
-    for batch in range(1, 5):
-        table.merge(spark.createDataFrame([(batch % 2, f"b{batch}")], "k int, v string"), batch)
-    assert sorted(os.listdir(os.path.join(run, "t"))) == [f"v={v:020d}" for v in (0, 3, 4)]
-    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(0, "b4"), (1, "b3")]
+def test_change_log_writes_only_changes_and_compacts(spark, tmp_path):
+    log = ChangeLog(str(tmp_path / "log"), "k")
+    assert log.read(spark, "k int, v string").count() == 0
+    for batch, rows in enumerate([[(1, "a"), (2, "a"), (None, "a")], [(2, "b")], [(2, "b2"), (None, None)]]):
+        log.merge(spark.createDataFrame(rows, "k int, v string"), batch)
+    log.merge(spark.createDataFrame([(2, "c"), (None, None)], "k int, v string"), 2)  # a batch that is run again
+    assert spark.read.parquet(log.path).groupBy("batch_id").count().orderBy("batch_id").collect() == [(0, 3), (1, 1), (2, 2)]
+    current = [(1, "a"), (2, "c"), (None, None)]
+    assert rows_of(log.read(spark).collect()) == rows_of(current)
+    small = log.compacted(spark, str(tmp_path / "small"))
+    assert spark.read.parquet(small.path).count() == 3
+    small.merge(spark.createDataFrame([(1, "d")], "k int, v string"), 2)
+    assert rows_of(small.read(spark).collect()) == rows_of([(1, "d"), *current[1:]])
 
 
 def test_top_rated_page_drift_on_built_pages(spark):
@@ -459,8 +463,8 @@ def test_database_snapshot_sink_matches_parquet_sink(spark):
     topic = jobs.message_log(spark, source("odd"))
     in_db = stream_jobs.run_snapshot_job(spark, topic, stream_jobs.vote_totals, JdbcSnapshot(target, "totals"),
                                          os.path.join(run, "cp1"))
-    in_files = stream_jobs.run_snapshot_job(spark, topic, stream_jobs.vote_totals,
-                                            ParquetSnapshot(os.path.join(run, "files")), os.path.join(run, "cp2"))
+    in_files = stream_jobs.run_merge_job(spark, topic, stream_jobs.vote_totals,
+                                         ChangeLog(os.path.join(run, "files"), "key"), os.path.join(run, "cp2"))
     assert rows_of(in_db.collect()) == rows_of(in_files.collect())
 
 
