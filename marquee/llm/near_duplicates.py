@@ -8,8 +8,10 @@ similarity. Points are drawn in ascending time and only until no entry can still
 Bands of the signatures bring similar texts into buckets. In a bucket, every text is first compared
 with its most central member, the one that shares most buckets with others. Texts in crowded buckets
 also meet in longer bands, whose buckets separate close variants. That joins most classes at little
-cost. Then all members of a bucket that are still in different classes are compared, in blocks of
-bounded size. Candidate pairs are verified on the shingles of their texts; linked texts form classes.
+cost. Candidate pairs are verified on the shingles of their texts; linked texts form classes. Then all
+members of a bucket that are still in different classes are compared and verified where they meet, in
+blocks of bounded size. A block joins classes as it goes and reports only the links that did so, fewer
+than it has members.
 """
 
 from __future__ import annotations
@@ -30,8 +32,7 @@ SHINGLE_WORDS = 5
 ENTRIES = 128
 BAND = 4  # entries in a band
 GROUP_CHARS = 1 << 20
-BLOCK = 1000  # members of a bucket that are compared with as many others at once
-PAIRS_AT_ONCE = 1 << 16
+BLOCK = 500  # members of a bucket that are compared with as many others at once
 ELEMENT_BITS = 44
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
@@ -175,78 +176,104 @@ def _pairs(buckets: DataFrame) -> DataFrame:
     return buckets.join(shared, "bucket").where("number != b").select(F.col("number").alias("a"), "b")
 
 
-def _across(least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Pairs of different classes in each group of rows that agree on the share ``least`` of their entries.
+@pandas_udf(BinaryType())
+def _shingle_set(texts: pd.Series) -> pd.Series:
+    """The shingles of each text as packed 32-bit numbers; each repetition of a shingle has a number of its own."""
+    plain, out = texts.fillna("").tolist(), []
+    for group in in_groups(plain, GROUP_CHARS):
+        text, element, times = shingles([plain[i] for i in group])
+        repetition = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        numbers = (mixed(np.repeat(element, times) + repetition.astype(np.uint64) * ODD[2]) >> np.uint64(32)).astype(np.uint32)
+        ends = np.searchsorted(np.repeat(text, times), np.arange(1, len(group)))
+        out += [part.tobytes() for part in np.split(numbers, ends)]
+    return pd.Series(out, dtype=object)
 
-    Rows come sorted by ``bucket``, ``low`` and ``high``, which name a group: one block of a bucket or two.
-    """
 
-    def likely(number: np.ndarray, root: np.ndarray, side: np.ndarray, entries: np.ndarray) -> Iterator[np.ndarray]:
-        one, two = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-        step = max(1, PAIRS_AT_ONCE // max(1, len(two)))
-        for at in range(0, len(one), step):
-            i, j = np.nonzero(root[one[at : at + step], None] != root[two])
-            i, j = one[at + i], two[j]
-            if side[0] == 2:  # a block with itself has each pair twice
-                i, j = i[i < j], j[i < j]
-            agreement = _equal_entries(entries[i], entries[j])
-            near = agreement >= least * ENTRIES
-            a, b = number[i[near]], number[j[near]]
-            yield np.stack([np.maximum(a, b), np.minimum(a, b), agreement[near].astype(np.int64)])
-
-    def of_groups(rows: pd.DataFrame, starts: list[int]) -> Iterator[pd.DataFrame]:
-        number, root, block, low, high = (rows[name].to_numpy() for name in ("number", "root", "block", "low", "high"))
-        side = np.where(low == high, 2, block == high)
-        entries = np.frombuffer(b"".join(rows["entries"]), np.uint8).reshape(-1, ENTRIES)
-        found, size = [], 0
-        for start, end in zip(starts, starts[1:]):
-            for pairs in likely(*(column[start:end] for column in (number, root, side, entries))):
-                found.append(pairs)
-                size += pairs.shape[1]
-                if size > PAIRS_AT_ONCE:
-                    yield framed(found)
-                    found, size = [], 0
-        if size:
-            yield framed(found)
-
-    def framed(found: list[np.ndarray]) -> pd.DataFrame:
-        a, b, equal = np.concatenate(found, axis=1)
-        return pd.DataFrame({"a": a, "b": b, "agreement": equal / ENTRIES}).drop_duplicates()
-
-    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            key = rows[["bucket", "low", "high"]].to_numpy()
-            starts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1)]
-            yield from of_groups(rows, starts)  # the last group may go on
-            rest = rows.iloc[starts[-1] :]
-        if rest is not None and len(rest):
-            yield from of_groups(rest, [0, len(rest)])
+class _Classes:
+    """Classes that are joined one link at a time."""
+
+    def __init__(self, roots: np.ndarray):
+        self.of = np.unique(roots, return_inverse=True)[1]
+        self.members = {c: np.flatnonzero(self.of == c) for c in np.unique(self.of).tolist()}
 
-    return of_batches
+    def join(self, a: int, b: int) -> None:
+        kept, gone = sorted((int(self.of[a]), int(self.of[b])), key=lambda c: -len(self.members[c]))
+        moved = self.members.pop(gone)
+        self.of[moved] = kept
+        self.members[kept] = np.concatenate([self.members[kept], moved])
 
 
-def _pairs_across(members: DataFrame, least: float) -> DataFrame:
-    """All pairs in a bucket that are in different classes and whose signatures agree on the share ``least``.
+def links_within(rows: pd.DataFrame, least: float, likely: float) -> list[tuple[int, int]]:
+    """Links of similarity ``least`` or more that join the classes of one block, or of two blocks that meet.
 
-    ``members`` has ``bucket``, ``number``, ``root`` and ``entries``. The largest class of a bucket
-    has blocks of its own, which are not compared with each other.
+    ``rows`` has ``number``, ``root``, ``entries``, ``shingles``, ``block``, ``low`` and ``high``. Only
+    pairs whose signatures agree on the share ``likely`` are verified.
+    """
+    number = rows["number"].to_numpy()
+    classes = _Classes(rows["root"].to_numpy())
+    entries = np.frombuffer(b"".join(rows["entries"]), np.uint8).reshape(-1, ENTRIES)
+    sizes = rows["shingles"].str.len().to_numpy() // 4
+    ends = np.cumsum(sizes)
+    codes = np.unique(np.frombuffer(b"".join(rows["shingles"]), np.uint32), return_inverse=True)[1]
+    held = np.zeros(codes.max(initial=0) + 1, bool)
+    meeting = (rows["low"] != rows["high"]).any()
+    second = (rows["block"] == rows["high"]).to_numpy()
+    found = []
+    for i in np.flatnonzero(~second) if meeting else range(len(rows)):
+        near = np.flatnonzero((classes.of != classes.of[i]) & (second if meeting else np.arange(len(rows)) > i))
+        near = near[_equal_entries(entries[near], entries[i]) >= likely * ENTRIES]
+        if not len(near):
+            continue
+        own = codes[ends[i] - sizes[i] : ends[i]]
+        held[own] = True
+        starts = np.cumsum(sizes[near]) - sizes[near]
+        theirs = codes[np.repeat(ends[near] - sizes[near] - starts, sizes[near]) + np.arange(sizes[near].sum())]
+        shared = np.add.reduceat(held[theirs], starts, dtype=np.int64)
+        held[own] = False
+        for j in near[shared >= least * (sizes[i] + sizes[near] - shared)]:
+            if classes.of[i] != classes.of[j]:
+                classes.join(i, j)
+                found.append((int(max(number[i], number[j])), int(min(number[i], number[j]))))
+    return found
+
+
+def _links_across(members: DataFrame, text_of: Callable[[DataFrame], DataFrame], least: float, likely: float) -> DataFrame:
+    """Links between different classes of a bucket, enough to join all that have one.
+
+    ``members`` has ``bucket``, ``number``, ``root`` and ``entries``; ``text_of`` finds the texts of
+    numbers. The largest class of a bucket has blocks of its own, which are not compared with each other.
     """
     sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("size")).where("size > main.n")
+    divided = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("size")).where("size > main.n")
     inner, outer = F.ceil(F.col("main.n") / BLOCK), F.ceil((F.col("size") - F.col("main.n")) / BLOCK)
-    placed = members.join(mixed.select("bucket", F.col("main.root").alias("largest"), inner.alias("inner"), outer.alias("outer")), "bucket")
-    is_main = F.col("root") == F.col("largest")
-    hashed = F.xxhash64("number")
+    divided = divided.select("bucket", F.col("main.root").alias("largest"), inner.alias("inner"), outer.alias("outer"))
+    placed = materialize(members.join(divided, "bucket"), "divided-buckets")
+    sets = materialize(text_of(placed.select("number").distinct()).select("number", _shingle_set("text").alias("shingles")), "shingle-sets")
+
+    is_main, hashed = F.col("root") == F.col("largest"), F.xxhash64("number")
     block = F.when(is_main, F.pmod(hashed, "inner")).otherwise(F.col("inner") + F.pmod(hashed, "outer"))
     first = F.when(is_main, F.col("inner")).otherwise(F.lit(0))
-    met = placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(first, F.col("inner") + F.col("outer") - 1)))
+    met = placed.join(sets, "number").withColumn("block", block)
+    met = met.withColumn("other", F.explode(F.sequence(first, F.col("inner") + F.col("outer") - 1)))
+    keys = ["bucket", "low", "high"]
     grouped = met.select(
-        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "number", "root", "entries"
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "number", "root", "entries", "shingles"
     )
-    dealt = grouped.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-    return dealt.mapInPandas(_across(least), "a long, b long, agreement double").distinct()
+
+    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            at = np.flatnonzero((rows[keys].to_numpy()[1:] != rows[keys].to_numpy()[:-1]).any(axis=1)) + 1
+            starts = [0, *at.tolist()]
+            found = [link for a, b in zip(starts, starts[1:]) for link in links_within(rows.iloc[a:b], least, likely)]
+            yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+            rest = rows.iloc[starts[-1] :]  # the last group may go on
+        if rest is not None and len(rest):
+            yield pd.DataFrame(links_within(rest, least, likely), columns=["a", "b"], dtype=np.int64)
+
+    dealt = grouped.repartition(*keys).sortWithinPartitions(*keys)
+    return dealt.mapInPandas(linked, "a long, b long").distinct()
 
 
 def near_duplicate_classes(documents: DataFrame, text: Column, least: float = 0.8) -> DataFrame:
@@ -289,46 +316,40 @@ def near_duplicate_classes(documents: DataFrame, text: Column, least: float = 0.
         "likely-pairs",
     )
 
-    def linked(likely: DataFrame, links: DataFrame | None = None) -> DataFrame:
-        """``links`` and those of the ``likely`` pairs that join further classes."""
-        needed = likely.select(F.col("a").alias("number")).union(likely.select("b")).distinct()
-        needed = texts.join(needed, "number").select("number", "text_key", F.col("doc_id").alias("first_id"))
-        content = materialize(
-            keyed.join(needed, (keyed["text_key"] == needed["text_key"]) & keyed["doc_id"].eqNullSafe(needed["first_id"]))
-            .select("number", "text")
-            .dropDuplicates(["number"]),
-            "near-texts",
-        )
-
-        def verified(pairs: DataFrame) -> DataFrame:
-            sides = [content.select(F.col("number").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab"]
-            both = pairs.join(sides[0], "a").join(sides[1], "b")
-            return materialize(both.where(_similarity("a_text", "b_text") >= least).select("a", "b"), "links")
-
-        # first the likeliest partner of each text, then what still runs between classes
-        best = likely.groupBy("a").agg(F.max_by("b", F.struct("agreement", "b")).alias("b"))
-        found = verified(best)
-        found = found.union(links) if links else found
-        roots = connected_components(found)
-        a_root, b_root = (roots.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root")) for x in "ab")
-        across = (
-            likely.join(best, ["a", "b"], "left_anti")
-            .join(a_root, "a", "left")
-            .join(b_root, "b", "left")
-            .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
-            .select("a", "b")
-        )
-        return found.union(verified(across))
-
-    links = linked(likely)
-    roots = connected_components(links).withColumnRenamed("node", "number")
+    def text_of(numbers: DataFrame) -> DataFrame:
+        needed = texts.join(numbers, "number").select("number", "text_key", F.col("doc_id").alias("first_id"))
+        found = keyed.join(needed, (keyed["text_key"] == needed["text_key"]) & keyed["doc_id"].eqNullSafe(needed["first_id"]))
+        return found.select("number", "text").dropDuplicates(["number"])
+
+    content = materialize(text_of(likely.select(F.col("a").alias("number")).union(likely.select("b")).distinct()), "near-texts")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        sides = [content.select(F.col("number").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab"]
+        both = pairs.join(sides[0], "a").join(sides[1], "b")
+        return materialize(both.where(_similarity("a_text", "b_text") >= least).select("a", "b"), "links")
+
+    # first the likeliest partner of each text, then what still runs between classes
+    best = likely.groupBy("a").agg(F.max_by("b", F.struct("agreement", "b")).alias("b"))
+    found = verified(best)
+    roots = connected_components(found)
+    a_root, b_root = (roots.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root")) for x in "ab")
+    across = (
+        likely.join(best, ["a", "b"], "left_anti")
+        .join(a_root, "a", "left")
+        .join(b_root, "b", "left")
+        .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
+        .select("a", "b")
+    )
+    links = found.union(verified(across))
+    roots = connected_components(links)
     members = (
         placed.join(texts.select("number", "entries"), "number")
-        .join(roots, "number", "left")
+        .join(roots.withColumnRenamed("node", "number"), "number", "left")
         .select(F.explode("bands").alias("bucket"), "number", F.coalesce("root", "number").alias("root"), "entries")
     )
-    missed = materialize(_pairs_across(members, least - slack).join(likely, ["a", "b"], "left_anti"), "likely-pairs")
-    roots = roots.withColumnRenamed("number", "node") if missed.isEmpty() else connected_components(linked(missed, links))
+    missed = materialize(_links_across(members, text_of, least, least - slack), "links")
+    if not missed.isEmpty():
+        roots = connected_components(links.union(missed))
 
     rooted = texts.select("number", "text_key", "doc_id").join(roots, F.col("number") == F.col("node"), "left")
     rooted = materialize(rooted.select("text_key", "doc_id", F.coalesce("root", "number").alias("root")), "rooted")
