@@ -30,7 +30,7 @@ from marquee.llm.pieces import PieceTable
 
 WORD_END = "</w>"
 BREAK = "\n"  # between pieces and between words that are worked on together; none holds it
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 22  # the more at once, the fewer lookups
 KNOWN_FRAGMENTS = 50_000  # most are only met in words that are known themselves
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 
 CODE_POINTS = 0x110000
 
@@ -33,7 +35,11 @@ def code_points(text: str) -> np.ndarray:
 
 
 def in_groups(texts: list[str], most: int) -> Iterator[range]:
-    """Consecutive texts with at most ``most`` characters together; a longer text comes alone."""
+    """Consecutive texts with at most ``most`` characters together; a longer text comes alone.
+
+    After the last group, memory that was freed goes back to the system: worker processes are kept
+    for later stages, and several of them share a machine.
+    """
     first, size = 0, 0
     for i, text in enumerate(texts):
         if i > first and size + len(text) > most:
@@ -42,3 +48,7 @@ def in_groups(texts: list[str], most: int) -> Iterator[range]:
         size += len(text)
     if texts:
         yield range(first, len(texts))
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from marquee.llm.characters import code_points, folded, in_groups
 
 Q = 8
+SHORT_Q = 4  # for short passages, which edits could leave without a longer q-gram
 FILTER_BITS = 22
 GROUP_CHARS = 1 << 20
 
@@ -30,13 +31,18 @@ def plain(text: str) -> tuple[np.ndarray, np.ndarray]:
     return chars[at], at
 
 
-def qgrams(chars: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the Q characters from each position on."""
-    if len(chars) < Q:
+def least_shared(length, edits, q: int):
+    """How many q-grams a passage shares at least with a stretch of text within so many edits."""
+    return length - q + 1 - edits * q
+
+
+def qgrams(chars: np.ndarray, q: int) -> np.ndarray:
+    """A 64-bit hash of the ``q`` characters, a power of two, from each position on."""
+    if len(chars) < q:
         return np.empty(0, np.uint64)
     h, width = chars.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 1
     h ^= h >> np.uint64(29)
-    while width < Q:
+    while width < q:
         h = h[:-width] * np.uint64(0xBF58476D1CE4E5B9 + 2 * width) + h[width:]
         h ^= h >> np.uint64(31)
         width *= 2
@@ -46,13 +52,13 @@ def qgrams(chars: np.ndarray) -> np.ndarray:
 class PassageIndex:
     """The q-grams of a block of passages, sorted, with the passage and position of each."""
 
-    def __init__(self, ids: list, texts: list[str], edit_rate: float):
-        self.ids = ids
+    def __init__(self, ids: list, texts: list[str], edit_rate: float, q: int = Q):
+        self.ids, self.q = ids, q
         self.chars = [plain(t)[0] for t in texts]
         self.lengths = np.array([len(c) for c in self.chars], np.int64)
         self.budgets = (self.lengths * edit_rate).astype(np.int64)
-        self.least = np.maximum(1, self.lengths - Q + 1 - self.budgets * Q)
-        grams = [qgrams(c) for c in self.chars]
+        self.least = np.maximum(1, least_shared(self.lengths, self.budgets, q))
+        grams = [qgrams(c, q) for c in self.chars]
         hashes = np.concatenate(grams) if grams else np.empty(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
@@ -66,7 +72,7 @@ class PassageIndex:
 
         A band spans twice as many diagonals as edits allow plus two, and starts half a band after the last.
         """
-        hashes = qgrams(chars)
+        hashes = qgrams(chars, self.q)
         at = np.flatnonzero(self.known[hashes >> np.uint64(64 - FILTER_BITS)])
         low = np.searchsorted(self.hashes, hashes[at], "left")
         times = np.searchsorted(self.hashes, hashes[at], "right") - low
@@ -137,6 +143,16 @@ def find_passages(text: str, index: PassageIndex) -> list[tuple[int, int, int, i
     return list(found.values())
 
 
+def passage_indexes(passages: list[tuple[object, str]], edit_rate: float) -> list[PassageIndex]:
+    """An index of the passages that must share a q-gram of length Q with a match, and one with shorter q-grams of the rest."""
+    long, short = [], []
+    for item_id, text in passages:
+        length = len(plain(text)[0])
+        if length >= Q:
+            (long if least_shared(length, int(length * edit_rate), Q) > 0 else short).append((item_id, text))
+    return [PassageIndex(*map(list, zip(*some)), edit_rate, q) for some, q in ((long, Q), (short, SHORT_Q)) if some]
+
+
 def contaminated(
     documents: DataFrame,
     text: Column,
@@ -167,17 +183,16 @@ def contaminated(
     out = None
     for b in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == b).collect()  # about block_chars
-        rows = [r for r in rows if len(plain(r["text"])[0]) >= Q]
-        shared = spark.sparkContext.broadcast(PassageIndex([r["item_id"] for r in rows], [r["text"] for r in rows], edit_rate))
+        shared = spark.sparkContext.broadcast(passage_indexes([(r["item_id"], r["text"]) for r in rows], edit_rate))
 
         def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            index = shared.value
             for batch in batches:
                 hits = []
                 texts = batch.pop("__text").fillna("").tolist()
                 for group in in_groups(texts, GROUP_CHARS):
-                    for i in likely([texts[k] for k in group], index):
-                        hits += [(group[i], index.ids[p], a, z, k) for p, a, z, k in find_passages(texts[group[i]], index)]
+                    for index in shared.value:
+                        for i in likely([texts[k] for k in group], index):
+                            hits += [(group[i], index.ids[p], a, z, k) for p, a, z, k in find_passages(texts[group[i]], index)]
                 if hits:
                     rows = batch.iloc[[h[0] for h in hits]].reset_index(drop=True)
                     for n, name in enumerate(added, 1):

@@ -1,8 +1,8 @@
 """Lines that recur across documents, also with changing fields, found by a fixed-depth template tree.
 
 A line's leaf in the tree is its number of tokens and its first tokens; tokens with digits count as
-variable. Within a leaf, a token that enough documents have at the same place is part of a
-template, and any other is one of its variable fields. Lines whose templates recur are dropped,
+variable. Within a leaf, tokens are counted by their place. Those of a line that are about as frequent
+as most others in it are part of its template, and any much rarer one is a variable field. Lines whose templates recur are dropped,
 unless most of their document recurs as much: copies of whole documents are left to document
 deduplication.
 
@@ -22,6 +22,8 @@ from marquee.llm.characters import code_points, in_groups
 from marquee.session import materialize
 
 LEADING_TOKENS = 3
+FIELD_SHARE = 0.2  # a token less frequent than this share of a line's median token is a field
+PASSAGE_WORDS = 50  # a line this long recurs once two texts have it
 LINE_FIELDS = ["leaf", "line", "words", "chars"]
 GROUP_CHARS = 1 << 19
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -129,10 +131,10 @@ def recurring_lines(texts: DataFrame, lines: DataFrame, min_documents: int, min_
 
     ``lines`` has the leaf and key of the lines of each text, each line once a text.
     """
-    counted = materialize(lines.where(F.col("words") >= min_words).groupBy("leaf", "line").agg(F.count("*").alias("documents")), "lines")
+    counted = materialize(lines.where(F.col("words") >= min_words).groupBy("leaf", "line").agg(F.count("*").alias("documents"), F.max("words").alias("words")), "lines")
     full = counted.groupBy("leaf").agg(F.sum("documents").alias("all"), F.min("documents").alias("least"))
     full = full.where(F.col("all") >= min_documents)
-    alike = counted.join(full.where(F.col("least") < min_documents).select("leaf"), "leaf")  # leaves with rare lines
+    alike = counted.drop("words").join(full.where(F.col("least") < min_documents).select("leaf"), "leaf")  # leaves with rare lines
 
     # the tokens of these lines, taken from one text each
     spelled = (
@@ -147,19 +149,21 @@ def recurring_lines(texts: DataFrame, lines: DataFrame, min_documents: int, min_
         .select("leaf", "line", "documents", F.xxhash64("leaf", "place", "token").alias("token"), F.col("token") != "*"),
         "line-tokens",
     ).toDF("leaf", "line", "documents", "token", "visible")
-    constant = placed.where("visible").groupBy("token").agg(F.sum("documents").alias("n")).where(F.col("n") >= min_documents)
+    frequency = placed.where("visible").groupBy("token").agg(F.sum("documents").alias("n"))
+    held = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token"))).alias("held")
+    described = placed.join(frequency, "token", "left").groupBy("leaf", "line", "documents").agg(held)
+    usual = F.get("held", F.floor(F.size("held") / 2).cast("int"))["n"]
+    constant = F.filter("held", lambda t: (t["n"] >= min_documents) & (t["n"] >= FIELD_SHARE * F.col("usual")))["token"]
     templates = (
-        placed.join(constant.select("token", F.lit(True).alias("constant")), "token", "left")
-        .groupBy("leaf", "line", "documents")
-        .agg(
-            F.bit_xor(F.when(F.col("constant"), F.col("token"))).alias("template"),
-            (F.count("constant") / F.count("*")).alias("share"),
-        )
-        .where(F.col("share") >= min_constant)
+        described.withColumn("usual", usual)
+        .select("leaf", "line", "documents", F.size("held").alias("size"), constant.alias("constant"))
+        .where(F.size("constant") >= min_constant * F.col("size"))
+        .select("leaf", "line", "documents", F.xxhash64(F.array_sort("constant")).alias("template"))
     )
     recurring = templates.groupBy("leaf", "template").agg(F.sum("documents").alias("n")).where(F.col("n") >= min_documents)
     general = templates.join(recurring, ["leaf", "template"]).select("line", F.col("n").alias("documents"))
-    exact = counted.where(F.col("documents") >= min_documents).select("line", "documents")
+    is_passage = (F.col("words") >= PASSAGE_WORDS) & (F.col("documents") > 1)
+    exact = counted.where((F.col("documents") >= min_documents) | is_passage).select("line", "documents")
     return general.union(exact).groupBy("line").agg(F.max("documents").alias("documents"))
 
 
@@ -173,7 +177,8 @@ def without_recurring_lines(
 ) -> DataFrame:
     """``documents`` with recurring lines taken out of ``text`` and their number in ``dropped_lines``.
 
-    A template recurs if ``min_documents`` different texts have it. It has at least ``min_words``
+    A template recurs if ``min_documents`` different texts have it, and a line of PASSAGE_WORDS tokens
+    or more if two have it. A template has at least ``min_words``
     tokens, of which the share ``min_constant`` is constant; a line with more figures than that leaves
     room for, as a row of a table, recurs only as it is spelled. Its line is dropped from every
     document in which less frequent text, at most half as frequent, makes up the share ``own_share``
@@ -199,7 +204,7 @@ def without_recurring_lines(
         )
         .select(
             F.col("key").alias("__of"),
-            F.filter("found", lambda f: f["documents"] > 2 * F.col("own"))["line"].alias("__dropped"),
+            F.filter("found", lambda f: f["documents"] >= 2 * F.col("own"))["line"].alias("__dropped"),
         )
         .where(F.size("__dropped") > 0)
     )

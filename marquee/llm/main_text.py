@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*+)>|<[!?][^>]*>", re.S)
 HINT = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟]")
 
@@ -45,19 +46,55 @@ BESIDE = frozenset(
 )
 
 
-def is_beside(attributes: str) -> bool:
-    return any(
-        word in BESIDE
-        for match in HINT.finditer(attributes)
-        for word in re.split(r"[^a-z]+", next(filter(None, match.groups()), "").lower())
-    )
+#: First words of a class that tells how a page is laid out, as in ``no-sidebar`` or ``with-comments``.
+LAYOUT = frozenset("has have hide is layout no not page show single with without".split())
+#: Elements that hold a whole page or article, whatever their class says.
+WHOLE = frozenset("article body html main".split())
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
+def is_beside(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role marks an element as something beside the article."""
+    if tag in WHOLE:
+        return False
+    names = (name for match in HINT.finditer(attributes) for name in next(filter(None, match.groups()), "").lower().split())
+    words = (re.split(r"[^a-z]+", name) for name in names)
+    return any(some[0] not in LAYOUT and not BESIDE.isdisjoint(some) for some in words)
+
+
+class Paths:
+    """Tag paths by number, parents first; path 0 is the page itself."""
+
+    def __init__(self):
+        self.known: dict[tuple[int, str], int] = {}
+        self.parents, self.tags = [0], [""]
+
+    def below(self, parent: int, tag: str) -> int:
+        path = self.known.setdefault((parent, tag), len(self.tags))
+        if path == len(self.tags):
+            self.parents.append(parent)
+            self.tags.append(tag)
+        return path
+
+    def container(self, path: int) -> int:
+        """The nearest path that is not that of an element for text."""
+        while self.tags[path] in TEXTUAL:
+            path = self.parents[path]
+        return path
+
+    def within(self, holders: set[int]) -> list[bool]:
+        """Whether each path is one of the ``holders`` or below one."""
+        inside = [0 in holders]
+        for path in range(1, len(self.tags)):
+            inside.append(path in holders or inside[self.parents[path]])
+        return inside
+
+
+def text_blocks(page: str, paths: Paths) -> list[tuple[int, str]]:
     """Blocks of text in page order with their paths, without elements beside the article."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, bool]] = []  # open block elements; whether text in them is dropped
-    path: tuple[str, ...] = ()
+    blocks: list[tuple[int, str]] = []
+    stack: list[tuple[str, bool, int]] = []  # open block elements; whether text in them is dropped; their paths
+    open_tags: Counter[str] = Counter()
+    path = 0
     pieces: list[str] = []
     at, size = 0, len(page)
 
@@ -68,6 +105,10 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 blocks.append((path, text))
             pieces.clear()
 
+    def leave(level: int) -> None:
+        open_tags.subtract(tag for tag, *_ in stack[level:])
+        del stack[level:]
+
     while at < size:
         match = TOKEN.search(page, at)
         dropped = bool(stack) and stack[-1][1]
@@ -79,26 +120,26 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if not match[2]:
             continue
         tag = match[2].lower()
-        if tag in INLINE and not is_beside(match[3]):
+        if tag in INLINE and not is_beside(tag, match[3]):
             if tag == "br" and not dropped:
                 pieces.append(" ")
             continue
         close()
         if match[1]:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
+            if open_tags[tag]:
+                leave(next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag))
         elif tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = end.end() if end else size
         elif tag not in VOID and tag not in INLINE:
             if stack and stack[-1][0] == "p":  # a block element ends an open paragraph
-                stack.pop()
+                leave(-1)
             elif stack and tag in ("li", "dt", "dd", "tr", "td", "th") and stack[-1][0] == tag:
-                stack.pop()
-            stack.append((tag, (bool(stack) and stack[-1][1]) or tag in DROPPED or is_beside(match[3])))
-        path = tuple(t for t, _ in stack)
+                leave(-1)
+            _, within_dropped, above = stack[-1] if stack else ("", False, 0)
+            stack.append((tag, within_dropped or tag in DROPPED or is_beside(tag, match[3]), paths.below(above, tag)))
+            open_tags[tag] += 1
+        path = stack[-1][2] if stack else 0
     close()
     return blocks
 
@@ -109,13 +150,6 @@ def smooth(values: np.ndarray) -> np.ndarray:
     return (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
 
 
-def container(path: tuple[str, ...]) -> tuple[str, ...]:
-    end = len(path)
-    while end and path[end - 1] in TEXTUAL:
-        end -= 1
-    return path[:end]
-
-
 def main_text(page: str | None, threshold: float = 0.5) -> str:
     """The article of a page: its blocks in page order, two line breaks between them.
 
@@ -123,20 +157,20 @@ def main_text(page: str | None, threshold: float = 0.5) -> str:
     content if its smoothed, fused ratio reaches ``threshold`` times the mean over all text. No
     page, or one without text outside dropped elements, gives an empty text.
     """
-    blocks = text_blocks(page or "")
+    paths = Paths()
+    blocks = text_blocks(page or "", paths)
     if not blocks:
         return ""
-    paths = {path: i for i, path in enumerate(dict.fromkeys(p for p, _ in blocks))}
-    of = np.array([paths[p] for p, _ in blocks])
+    of = np.array([p for p, _ in blocks])
     chars = np.array([len(t) for _, t in blocks], float)
     marks = np.array([len(PUNCTUATION.findall(t)) for _, t in blocks], float)
-    number = np.bincount(of)
+    number = np.maximum(np.bincount(of), 1)
     text_ratio = smooth((np.bincount(of, chars) / number)[of])
     mark_ratio = smooth((np.bincount(of, marks) / number)[of])
     fused = np.bincount(of, text_ratio * (1 + mark_ratio)) / number
     content = fused >= threshold * np.average(fused[of], weights=chars)
-    holders = {container(path) for path, i in paths.items() if content[i]}
-    return "\n\n".join(t for p, t in blocks if any(p[: len(h)] == h for h in holders))
+    inside = paths.within({paths.container(p) for p in set(of.tolist()) if content[p]})
+    return "\n\n".join(t for p, t in blocks if inside[p])
 
 
 def extracted_text(page: Column) -> Column:

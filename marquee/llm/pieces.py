@@ -7,10 +7,15 @@ encoded by looking pieces up; only pieces not seen before go to an encoder, a ba
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from itertools import compress
+from operator import is_
 
 import numpy as np
 import pyarrow as pa
 
+NOT_KNOWN = partial(is_, None)
+
 
 class PieceTable:
     """Token ids of pieces, packed as int32 bytes; ``encode`` resolves new ones.
@@ -22,11 +27,16 @@ class PieceTable:
         self.encode, self.most, self.known = encode, most, {}
 
     def packed(self, pieces: list[str]) -> list[bytes]:
-        new = list({p for p in pieces if p not in self.known})
-        if len(self.known) + len(new) > self.most:
-            self.known, new = {}, list(set(pieces))  # also what this call needs must be in it
-        self.known.update(zip(new, self.encode(new)))
-        return [self.known[p] for p in pieces]
+        found = list(map(self.known.get, pieces))
+        new = list(dict.fromkeys(compress(pieces, map(NOT_KNOWN, found))))
+        if new:
+            made = dict(zip(new, self.encode(new)))
+            if len(self.known) + len(new) > self.most:
+                self.known = {}
+            if len(new) <= self.most:
+                self.known.update(made)
+            found = [made[p] if f is None else f for p, f in zip(pieces, found)]
+        return found
 
     def join(self, texts: pa.ListArray, firsts: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each given as its list of pieces, and where each text ends in them.
@@ -37,7 +47,7 @@ class PieceTable:
         offsets = texts.offsets.to_numpy() - texts.offsets[0].as_py()
         coded = texts.flatten().dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
-        pieces = coded.dictionary.to_pylist()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         if firsts:
             starting = [pieces[c] for c in codes[offsets[:-1]]]
             codes[offsets[:-1]] = np.arange(len(pieces), len(pieces) + len(starting))

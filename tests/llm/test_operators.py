@@ -6,6 +6,7 @@ All texts, pages, vectors and conversations here are made up for the tests.
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -172,6 +173,23 @@ def test_rows_of_figures_recur_only_as_they_are_spelled(spark):
     assert {r["doc_id"]: r["text"] for r in out} == {i: f"{own[i]}\n{figures[i]}" for i in range(12)}
 
 
+def test_fields_of_many_values_stay_fields_at_any_size(spark):
+    rng = random.Random(17)
+    for size in (150, 1500):
+        made = lambda kind: f"{kind}{chr(97 + rng.randrange(8))}{chr(97 + rng.randrange(8))}"
+        rows = [(i, f"{sentence(rng, 30)}\nThis report from {made('city')} was sent by {made('name')} to all our readers") for i in range(size)]
+        out = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert out.where("dropped_lines = 1").count() > 0.97 * size
+
+
+def test_long_passages_recur_from_two_texts_on(spark):
+    rng = random.Random(19)
+    passage, short = sentence(rng, 60), sentence(rng, 20)
+    rows = [(i, "\n".join([sentence(rng, 80), passage if i < 2 else sentence(rng, 60), short if i < 4 else "x"])) for i in range(8)]
+    out = {r["doc_id"]: r["text"] for r in line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [passage in out[i] for i in range(2)] == [False, False] and all(short in out[i] for i in range(4))
+
+
 # --- main text
 
 
@@ -192,6 +210,20 @@ def test_main_text_of_pages():
     assert len(main_text.main_text("<p>" + "word " * 200_000)) == 999_999
 
 
+def test_layout_classes_do_not_hide_the_article():
+    article = "<p>" + "Long text, with marks. " * 20 + "</p>"
+    text = ("Long text, with marks. " * 20).strip()
+    assert main_text.main_text(f'<body class="no-sidebar">{article}<div class="site-sidebar">Links</div></body>') == text
+    assert main_text.main_text(f'<div class="with-comments">{article}<div id="comments"><p>I think, so.</p></div></div>') == text
+
+
+def test_broken_pages_take_linear_time():
+    for page in ("<a " * 50_000, "<div>" * 50_000 + "text", "<div>" * 20_000 + "</x>" * 50_000, '<a "' * 30_001):
+        began = time.process_time()
+        main_text.main_text(page)
+        assert time.process_time() - began < 3
+
+
 # --- benchmark passages
 
 
@@ -233,6 +265,18 @@ def test_passages_are_found_within_the_edit_budget(spark):
     assert contamination.contaminated(documents, F.col("body"), empty(items)).count() == 0
 
 
+def test_short_passages_are_found_within_the_edit_budget():
+    rng = random.Random(23)
+    for length in (8, 10, 15, 20, 23, 30, 31, 32, 47):
+        passage = "".join(rng.choice("abcdefghijklmnop") for _ in range(length))
+        edited = list(passage)
+        for k in range(length // 10):
+            edited[(2 * k + 1) * length // (2 * (length // 10))] = "z"
+        (index,) = contamination.passage_indexes([(1, passage)], 0.1)
+        text = "q" * 40 + "".join(edited) + "r" * 40
+        assert [f[3] for f in contamination.find_passages(text, index)] == [length // 10]
+
+
 # --- near duplicates
 
 
