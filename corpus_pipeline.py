@@ -17,10 +17,15 @@ from marquee.sources.tables import load
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no language that the labels name: those without a letter or without text."""
+    """Writes the language found for each document into ``lang`` and drops those without a letter or without text.
+
+    If no document has a language to learn from, ``lang`` stays as it is.
+    """
     model = language.learn(docs)
-    found = docs.withColumn("__language", language.predicted_language(model, F.col("text"), docs))
-    return found.where(F.col("__language.lang") != language.UNDETERMINED).drop("__language")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("lang", language.predicted_language(model, F.col("text"), docs)["lang"])
+    return found.where(F.col("lang") != language.UNDETERMINED)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
