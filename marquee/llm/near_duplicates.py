@@ -189,50 +189,38 @@ def _shingle_set(texts: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-class _Classes:
-    """Classes that are joined one link at a time."""
-
-    def __init__(self, roots: np.ndarray):
-        self.of = np.unique(roots, return_inverse=True)[1]
-        self.members = {c: np.flatnonzero(self.of == c) for c in np.unique(self.of).tolist()}
-
-    def join(self, a: int, b: int) -> None:
-        kept, gone = sorted((int(self.of[a]), int(self.of[b])), key=lambda c: -len(self.members[c]))
-        moved = self.members.pop(gone)
-        self.of[moved] = kept
-        self.members[kept] = np.concatenate([self.members[kept], moved])
-
-
-def links_within(rows: pd.DataFrame, least: float, likely: float) -> list[tuple[int, int]]:
+def links_within(number, root, side, entries, shingles, least: float, likely: float) -> list[tuple[int, int]]:
     """Links of similarity ``least`` or more that join the classes of one block, or of two blocks that meet.
 
-    ``rows`` has ``number``, ``root``, ``entries``, ``shingles``, ``block``, ``low`` and ``high``. Only
-    pairs whose signatures agree on the share ``likely`` are verified.
+    All arguments but the last two are arrays with an item for each text: its number, its class, which
+    of two blocks it is in (2 if there is only one), its signature and its set of shingles. Only pairs
+    whose signatures agree on the share ``likely`` are verified.
     """
-    number = rows["number"].to_numpy()
-    classes = _Classes(rows["root"].to_numpy())
-    entries = np.frombuffer(b"".join(rows["entries"]), np.uint8).reshape(-1, ENTRIES)
-    sizes = rows["shingles"].str.len().to_numpy() // 4
-    ends = np.cumsum(sizes)
-    codes = np.unique(np.frombuffer(b"".join(rows["shingles"]), np.uint32), return_inverse=True)[1]
-    held = np.zeros(codes.max(initial=0) + 1, bool)
-    meeting = (rows["low"] != rows["high"]).any()
-    second = (rows["block"] == rows["high"]).to_numpy()
+    classes = root.copy()
+    entries = np.frombuffer(b"".join(entries), np.uint8).reshape(-1, ENTRIES)
+    first, second = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+    sizes = None
     found = []
-    for i in np.flatnonzero(~second) if meeting else range(len(rows)):
-        near = np.flatnonzero((classes.of != classes.of[i]) & (second if meeting else np.arange(len(rows)) > i))
+    for i in first.tolist():
+        others = second if side[i] == 0 else second[i + 1 :]  # within a block, each pair once
+        near = others[classes[others] != classes[i]]
         near = near[_equal_entries(entries[near], entries[i]) >= likely * ENTRIES]
         if not len(near):
             continue
+        if sizes is None:
+            codes = np.unique(np.frombuffer(b"".join(shingles), np.uint32), return_inverse=True)[1]
+            held = np.zeros(codes.max(initial=0) + 1, bool)
+            sizes = np.fromiter(map(len, shingles), np.int64, len(shingles)) // 4
+            ends = np.cumsum(sizes)
         own = codes[ends[i] - sizes[i] : ends[i]]
         held[own] = True
         starts = np.cumsum(sizes[near]) - sizes[near]
         theirs = codes[np.repeat(ends[near] - sizes[near] - starts, sizes[near]) + np.arange(sizes[near].sum())]
         shared = np.add.reduceat(held[theirs], starts, dtype=np.int64)
         held[own] = False
-        for j in near[shared >= least * (sizes[i] + sizes[near] - shared)]:
-            if classes.of[i] != classes.of[j]:
-                classes.join(i, j)
+        for j in near[shared >= least * (sizes[i] + sizes[near] - shared)].tolist():
+            if classes[i] != classes[j]:
+                classes[classes == classes[j]] = classes[i]
                 found.append((int(max(number[i], number[j])), int(min(number[i], number[j]))))
     return found
 
@@ -262,15 +250,22 @@ def _links_across(members: DataFrame, text_of: Callable[[DataFrame], DataFrame],
 
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
+
+        def links(rows: pd.DataFrame, starts: list[int]) -> pd.DataFrame:
+            low, high, block = (rows[c].to_numpy() for c in ("low", "high", "block"))
+            side = np.where(low == high, 2, block == high)
+            columns = [rows["number"].to_numpy(), rows["root"].to_numpy(), side, rows["entries"].to_numpy(), rows["shingles"].to_numpy()]
+            found = [link for a, b in zip(starts, starts[1:]) for link in links_within(*[c[a:b] for c in columns], least, likely)]
+            return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
         for batch in batches:
             rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            at = np.flatnonzero((rows[keys].to_numpy()[1:] != rows[keys].to_numpy()[:-1]).any(axis=1)) + 1
-            starts = [0, *at.tolist()]
-            found = [link for a, b in zip(starts, starts[1:]) for link in links_within(rows.iloc[a:b], least, likely)]
-            yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+            key = rows[keys].to_numpy()
+            starts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1).tolist()]
+            yield links(rows, starts)
             rest = rows.iloc[starts[-1] :]  # the last group may go on
         if rest is not None and len(rest):
-            yield pd.DataFrame(links_within(rest, least, likely), columns=["a", "b"], dtype=np.int64)
+            yield links(rest, [0, len(rest)])
 
     dealt = grouped.repartition(*keys).sortWithinPartitions(*keys)
     return dealt.mapInPandas(linked, "a long, b long").distinct()
