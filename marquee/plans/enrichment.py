@@ -37,7 +37,9 @@ def latest_good_response(responses: DataFrame, keys: Sequence[str], list_field:
     keys the result is one row at most. A ``max_by`` aggregate keeps one candidate per key in
     each task before the shuffle.
     """
-    good = responses.where(F.col("status") == 200).withColumn("items", json_list_field(F.col("body"), list_field))
+    # a generator keeps the optimizer from parsing once for the test below and again for the result
+    items = F.explode(F.array(json_list_field(F.col("body"), list_field))).alias("items")
+    good = responses.where(F.col("status") == 200).select("*", items)
     good = good.where(F.col("items").isNotNull())
     return latest_per_key(good, list(keys), ["fetched_at", "fetch_id"], ["fetch_id", "items"])
 
