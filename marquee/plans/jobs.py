@@ -11,14 +11,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import cleaning, crawl, enrichment, profiles, publishing, reports, titles
+from marquee.plans import cleaning, crawl, enrichment, profiles, publishing, reports, titles, unified
 from marquee.schemas import CAST_OUTPUT_SCHEMA
 from marquee.session import materialize, run_folder, shared_root
 from marquee.sources import tables
 from marquee.sources.jdbc import JdbcTarget
 from marquee.sources.messages import Topic, publish, read_stream
 from marquee.sources.raw_zone import read_csv_text, read_csv_typed, write_csv
-from marquee.streaming import history, jobs as stream_jobs
+from marquee.streaming import feed, history, jobs as stream_jobs
 from marquee.streaming.decode import decoded_messages, records
 from marquee.streaming.sinks import BatchAppendTable, ChangeLog, GroupChangeLog, JdbcSnapshot, JdbcUpsert
 
@@ -101,6 +101,13 @@ def director_star_teams(spark: SparkSession, source_dir: str) -> DataFrame:
     return titles.director_star_teams(materialize(current_catalog(spark, source_dir), "current_catalog"))
 
 
+def catalog_cube(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """The drill-down table by genre, certificate and running time, replaced whole (reads catalog_rows)."""
+    path = path or os.path.join(run_folder(spark, "catalog_cube"), "serving", "catalog_cube")
+    titles.catalog_cube(current_catalog(spark, source_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def movies_in_certificate_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Movies per recognised certificate."""
     return reports.movies_in_certificate_category(cleaned_catalog(spark, source_dir))
@@ -289,6 +296,16 @@ def movie_profiles(spark: SparkSession, source_dir: str, path: str | None = None
     return spark.read.parquet(path)
 
 
+def unified_movies(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Catalogue titles and movies of the feed side by side, replaced whole (reads catalog_rows and movie_messages)."""
+    path = path or os.path.join(run_folder(spark, "unified_movies"), "serving", "unified_movies")
+    movies = stream_jobs.latest_movie_state(tables.load(spark, source_dir, tables.MOVIE_MESSAGES))
+    unified.unified_movies(
+        materialize(current_catalog(spark, source_dir), "current-catalog"), materialize(movies, "latest-movies")
+    ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------------------------------
 # Messages and streams
 
@@ -455,3 +472,24 @@ def message_schema_drift(spark: SparkSession, source_dir: str, topic: Topic | No
     seen = ChangeLog(os.path.join(run, "serving", "message_schema_drift"), "field", "json_type")
     return stream_jobs.run_merge_job(spark, topic or message_log(spark, source_dir), history.field_types, seen,
                                      os.path.join(run, "checkpoint"))
+
+
+def deduplicate_movie_feed(spark: SparkSession, source_dir: str, topic: Topic | None = None,
+                           location: str | None = None) -> DataFrame:
+    """The message log without messages that the poller sent again (reads movie_messages)."""
+    run = location or run_folder(spark, "deduplicate_movie_feed")
+    kept = feed.SendingsTable(os.path.join(run, "tables", "movie_feed"))
+    stream = read_stream(stream_jobs.streaming_session(spark), topic or message_log(spark, source_dir))
+    stream.writeStream.option("checkpointLocation", os.path.join(run, "checkpoint")).foreachBatch(kept.append).trigger(
+        availableNow=True).start().awaitTermination()
+    return kept.read(spark, tables.load(spark, source_dir, tables.MOVIE_MESSAGES))
+
+
+def now_playing_runs(spark: SparkSession, source_dir: str, topic: Topic | None = None,
+                     location: str | None = None) -> DataFrame:
+    """Each movie's unbroken runs in the feed and the votes it gained in them (reads movie_messages)."""
+    run = location or run_folder(spark, "now_playing_runs")
+    table = feed.RunsTable(ChangeLog(os.path.join(run, "tables", "movie_days"), "movie_id", "day"),
+                           GroupChangeLog(os.path.join(run, "serving", "now_playing_runs"), "movie_id"))
+    return stream_jobs.run_merge_job(spark, topic or message_log(spark, source_dir), feed.movie_days, table,
+                                     os.path.join(run, "checkpoint"))

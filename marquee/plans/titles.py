@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.predicates import first_genre_capitalized, in_allowed
+from marquee.functions.scoring import duration_bucket
 from marquee.functions.text import trim_outer
-from marquee.schemas import CATALOG_COLUMNS
+from marquee.schemas import CATALOG_COLUMNS, CERTIFICATES
 
 PERSON_PREFIX = "nm"
 
@@ -56,3 +58,25 @@ def director_star_teams(titles: DataFrame, min_movies: int = 2) -> DataFrame:
         people = credits.select(F.inline(f"{role}s")).groupBy(F.col("id").alias(f"{role}_id")).agg(F.max("name").alias(f"{role}_name"))
         teams = teams.join(people, f"{role}_id")
     return teams.select("director_id", "star_id", "director_name", "star_name", "movies", "avg_gross_income")
+
+
+def catalog_cube(titles: DataFrame) -> DataFrame:
+    """Titles, mean gross and mean rating for every combination of genre, certificate and running time.
+
+    NULL in one of the three stands for all titles, also those without a value there. A title counts
+    for each of its different genres if the first one is valid, and for its certificate if that is a
+    recognised one. Each task adds up its titles before the shuffle.
+    """
+    def all_and(values: Column) -> Column:
+        return F.explode(F.concat(F.array(F.lit(None).cast("string")), F.coalesce(values, F.array().cast("array<string>"))))
+
+    genres = F.when(first_genre_capitalized(F.col("genre")), F.array_distinct("genre"))
+    certificate = F.when(in_allowed(F.col("certificate"), CERTIFICATES), F.array("certificate"))
+    cells = (
+        titles.select(all_and(genres).alias("genre"), certificate.alias("certificate"), "duration", "gross_income", "rating")
+        .withColumn("certificate", all_and(F.col("certificate")))
+        .withColumn("duration", all_and(F.array(duration_bucket(F.col("duration")))))
+    )
+    return cells.groupBy("genre", "certificate", "duration").agg(
+        F.count(F.lit(1)).alias("movies"), F.avg("gross_income").alias("avg_gross_income"), F.avg("rating").alias("avg_rating")
+    )

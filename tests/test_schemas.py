@@ -68,6 +68,11 @@ EXPECTED = {
                              "position:int,shift:int"),
     "vote_count_growth_by_movie": ("movie_id:int,first_vote_count:int,latest_vote_count:int,growth:bigint,"
                                    "sightings:bigint,first_seen:timestamp,last_seen:timestamp"),
+    "catalog_cube": "genre:string,certificate:string,duration:string,movies:bigint,avg_gross_income:double,avg_rating:double",
+    "unified_movies": ("title_id:string,movie_id:int,name:string,certificate:string,gross_income:double,title:string,"
+                       "release_date:string,vote_average:double,vote_count:int"),
+    "deduplicate_movie_feed": "topic:string,partition:int,offset:bigint,timestamp:timestamp,key:binary,value:binary",
+    "now_playing_runs": "movie_id:int,first_seen:timestamp,last_seen:timestamp,messages:bigint,votes_gained:bigint",
 }
 
 
