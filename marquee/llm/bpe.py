@@ -14,6 +14,7 @@ import json
 import os
 import re
 import unicodedata
+from functools import lru_cache
 from itertools import compress, islice
 
 import numpy as np
@@ -31,6 +32,7 @@ from marquee.llm.pieces import PieceTable
 WORD_END = "</w>"
 BREAK = "\n"  # between pieces and between words that are worked on together; none holds it
 GROUP_CHARS = 1 << 22  # the more at once, the fewer lookups
+KNOWN_PIECES = 250_000
 KNOWN_FRAGMENTS = 50_000  # most are only met in words that are known themselves
 
 
@@ -42,9 +44,14 @@ def byte_characters() -> dict[int, str]:
 
 
 class WordBpe:
-    """A tokenizer read from its JSON file."""
+    """A tokenizer read from its JSON file.
 
-    def __init__(self, path: str):
+    It works on texts of about ``group_chars`` characters at once and remembers about ``known_pieces``
+    pieces and as many words. More of either is faster and takes more memory.
+    """
+
+    def __init__(self, path: str, group_chars: int = GROUP_CHARS, known_pieces: int = KNOWN_PIECES):
+        self.group_chars = group_chars
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -64,8 +71,8 @@ class WordBpe:
         for token in vocab:
             held = [byte_of[c] for c in token.removesuffix(WORD_END)]
             self.joined[held[:-1], held[1:]] = True
-        self.pieces = PieceTable(self._encode_pieces)
-        self.words = PieceTable(self._encode_words)
+        self.pieces = PieceTable(self._encode_pieces, known_pieces)
+        self.words = PieceTable(self._encode_words, known_pieces)
         self.inner = PieceTable(merger(vocab, merges, None), KNOWN_FRAGMENTS)
         self.final = PieceTable(merger(vocab, merges, WORD_END), KNOWN_FRAGMENTS)
 
@@ -116,7 +123,7 @@ class WordBpe:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed int32. White space always separates words, so texts are cut at spaces and line breaks."""
         out: list[bytes] = []
-        for group in in_groups(texts, GROUP_CHARS):
+        for group in in_groups(texts, self.group_chars):
             column = pa.array(texts[group.start : group.stop], pa.large_string())
             ids, ends = self.pieces.join(pc.split_pattern(pc.replace_substring(column, "\n", " "), " "))
             packed, ends = ids.tobytes(), (4 * ends).tolist()
@@ -139,23 +146,21 @@ def merger(vocab: dict[str, int], merges: list[tuple[str, str]], suffix: str | N
     return merge
 
 
-_loaded: dict[str, WordBpe] = {}
-
-
-def load(path: str) -> WordBpe:
+@lru_cache(maxsize=1)
+def load(path: str, group_chars: int = GROUP_CHARS, known_pieces: int = KNOWN_PIECES) -> WordBpe:
     """One tokenizer per worker process."""
-    if path not in _loaded:
-        _loaded.clear()
-        _loaded[path] = WordBpe(path)
-    return _loaded[path]
+    return WordBpe(path, group_chars, known_pieces)
+
 
+def encoded(text: Column, path: str, *sizes: int) -> Column:
+    """The ids of each text as packed little-endian 32-bit integers; NULL counts as empty.
 
-def encoded(text: Column, path: str) -> Column:
-    """The ids of each text as packed little-endian 32-bit integers; NULL counts as empty."""
+    ``sizes`` are the ``group_chars`` and ``known_pieces`` of ``WordBpe``.
+    """
 
     @pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(load(path).encode(texts.fillna("").tolist()), dtype=object)
+        return pd.Series(load(path, *sizes).encode(texts.fillna("").tolist()), dtype=object)
 
     return encode(text)
 
