@@ -15,6 +15,9 @@ from marquee.llm import bpe, contamination, language, line_templates, near_dupli
 from marquee.session import run_folder
 from marquee.sources.tables import load
 
+# Characters at once and pieces remembered: executors still hold memory of the earlier stages here.
+TOKENIZER_SIZES = (1 << 20, 100_000)
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Writes the language found for each document into ``lang`` and drops those without a letter or without text.
@@ -61,7 +64,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, packed as 32-bit integers."""
     path = token_files.tokenizer_path("word_bpe_49k.json")
-    encoded = docs.select("doc_id", bpe.encoded(F.col("text"), path).alias("ids"))
+    encoded = docs.select("doc_id", bpe.encoded(F.col("text"), path, *TOKENIZER_SIZES).alias("ids"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
