@@ -27,7 +27,7 @@ def current_catalog(clean: DataFrame) -> DataFrame:
 
 def _credited(ids: Column, names: Column) -> Column:
     """The people of two parallel lists as structs of ``id`` and ``name``."""
-    people = F.transform(ids, lambda person, i: F.struct(person.alias("id"), F.get(names, i).alias("name")))
+    people = F.arrays_zip(ids, F.coalesce(names, F.array().cast("array<string>"))).cast("array<struct<id: string, name: string>>")
     return F.filter(people, lambda p: p["id"].startswith(PERSON_PREFIX))
 
 
