@@ -119,3 +119,12 @@ def test_people_in_very_many_movies_make_no_pairs(spark):
     found = profiles.related_movies(frame)
     check_related(cast, [tuple(r) for r in found.collect()])
     assert found.count() == 900
+
+
+def test_related_movies_deal_out_their_pairs(spark, monkeypatch):
+    cast = {m: {m % 7, 100 + m % 11, 200 + m // 2} for m in range(60)}
+    frame = spark.createDataFrame([(m, p) for m, people in cast.items() for p in people], "movie_id int, person_id int")
+    monkeypatch.setattr(profiles, "PAIRS_IN_A_TASK", 50)
+    found = profiles.related_movies(frame)
+    assert found.rdd.getNumPartitions() > 8  # the session's number for any other shuffle
+    check_related(cast, [tuple(r) for r in found.collect()])
