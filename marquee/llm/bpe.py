@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from marquee.llm.characters import in_groups
 from marquee.llm.pieces import PieceTable
@@ -32,6 +32,7 @@ from marquee.llm.pieces import PieceTable
 WORD_END = "</w>"
 BREAK = "\n"  # between pieces and between words that are worked on together; none holds it
 GROUP_CHARS = 1 << 22  # the more at once, the fewer lookups
+JOINED = 200  # fragments merged in one call, which costs more than most of them do
 KNOWN_PIECES = 250_000
 KNOWN_FRAGMENTS = 50_000  # most are only met in words that are known themselves
 
@@ -59,9 +60,10 @@ class WordBpe:
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in merges]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.tokens = [""] * (1 + max([*vocab.values(), *self.special.values()]))
+        tokens = [" "] * (1 + max([*vocab.values(), *self.special.values()]))
         for token, i in (vocab | self.special).items():
-            self.tokens[i] = token
+            tokens[i] = token + " "
+        self.spaced_tokens = pa.array(tokens, pa.large_string())
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words_in = regex.compile(f"{pattern}|{BREAK}").findall
         self.to_characters = byte_characters()
@@ -88,9 +90,11 @@ class WordBpe:
     def _encode_words(self, words: list[str]) -> list[bytes]:
         # no ordinary word is spelled like a special token
         special = {w: np.int32(self.special[w]).tobytes() for w in words if w in self.special}
+        if BREAK in words:
+            special[BREAK] = b""
         if special:
             rest = iter(self._encode_words([w for w in words if w not in special]))
-            return [special.get(w) or next(rest) for w in words]
+            return [special[w] if w in special else next(rest) for w in words]
         if not words:
             return []
         fragments, parts = self.fragments(words)
@@ -114,11 +118,10 @@ class WordBpe:
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         if not pieces:
             return []
-        words = self._words_of(BREAK.join(pieces))
-        breaks = [i for i, w in enumerate(words) if w == BREAK]
-        packed = self.words.packed([w for w in words if w != BREAK])
-        ends = [i - k for k, i in enumerate(breaks)]
-        return [packed[a] if b - a == 1 else b"".join(packed[a:b]) for a, b in zip([0, *ends], [*ends, len(packed)])]
+        words = pa.array(self._words_of(BREAK.join([*pieces, ""])), pa.large_string())
+        ends = 1 + np.flatnonzero(pc.equal(words, BREAK).to_numpy(zero_copy_only=False))
+        ids, ends = self.words.join(pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), words))
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed int32. White space always separates words, so texts are cut at spaces and line breaks."""
@@ -126,22 +129,37 @@ class WordBpe:
         for group in in_groups(texts, self.group_chars):
             column = pa.array(texts[group.start : group.stop], pa.large_string())
             ids, ends = self.pieces.join(pc.split_pattern(pc.replace_substring(column, "\n", " "), " "))
-            packed, ends = ids.tobytes(), (4 * ends).tolist()
-            out += [packed[a:b] for a, b in zip([0, *ends], ends)]
+            out += [ids[a:b] for a, b in zip([0, *ends], ends)]
         return out
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, packed: list[bytes]) -> list[str]:
         """Tokens with a space between them, special tokens included, as the file has no decoder."""
-        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        text = self.spaced_tokens.take(pa.array(ids))
+        at = np.cumsum([0, *map(len, packed)]) // 4
+        ends = np.frombuffer(text.buffers()[1], np.int64)[text.offset + at].tolist()
+        held = memoryview(text.buffers()[2] or b"")
+        return [str(held[a : max(a, b - 1)], "utf-8") for a, b in zip(ends, ends[1:])]
 
 
 def merger(vocab: dict[str, int], merges: list[tuple[str, str]], suffix: str | None):
     """Applies the merges to fragments given as byte characters; ``suffix`` marks their last one."""
     tokenizer = Tokenizer(models.BPE(vocab=vocab, merges=merges, **({"end_of_word_suffix": suffix} if suffix else {})))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()  # byte characters are never white space
+    lengths = np.zeros(1 + max(vocab.values()), np.int64)
+    for token, i in vocab.items():
+        lengths[i] = len(token.removesuffix(suffix or ""))
 
     def merge(fragments: list[str]) -> list[bytes]:
-        encoded = tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
-        return [np.array(e.ids, np.int32).tobytes() for e in encoded]
+        if not fragments:
+            return []
+        texts = [" ".join(fragments[i : i + JOINED]) for i in range(0, len(fragments), JOINED)]
+        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.int32) for e in encoded])
+        sizes = np.fromiter(map(len, fragments), np.int64, len(fragments))
+        ends = (4 * np.searchsorted(np.cumsum(lengths[ids]), np.cumsum(sizes), "right")).tolist()
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
     return merge
 
@@ -170,7 +188,8 @@ def decoded(ids: Column, path: str) -> Column:
 
     @pandas_udf("string")
     def decode(packed: pd.Series) -> pd.Series:
-        bpe = load(path)
-        return pd.Series([bpe.decode(np.frombuffer(p or b"", np.int32)) for p in packed], dtype=object)
+        bpe, rows = load(path), [p or b"" for p in packed]
+        texts = [t for group in in_groups(rows, GROUP_CHARS) for t in bpe.decode(rows[group.start : group.stop])]
+        return pd.Series(texts, dtype=object)
 
     return decode(ids)

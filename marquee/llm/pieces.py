@@ -27,19 +27,26 @@ class PieceTable:
         self.encode, self.most, self.known = encode, most, {}
 
     def packed(self, pieces: list[str]) -> list[bytes]:
+        distinct = list(dict.fromkeys(pieces))
+        found = self._packed_distinct(distinct)
+        return found if len(distinct) == len(pieces) else list(map(dict(zip(distinct, found)).__getitem__, pieces))
+
+    def _packed_distinct(self, pieces: list[str]) -> list[bytes]:
+        """Resolves a new piece as often as it comes."""
         found = list(map(self.known.get, pieces))
-        new = list(dict.fromkeys(compress(pieces, map(NOT_KNOWN, found))))
+        new = list(compress(pieces, map(NOT_KNOWN, found)))
         if new:
-            made = dict(zip(new, self.encode(new)))
+            made = self.encode(new)
             if len(self.known) + len(new) > self.most:
                 self.known = {}
             if len(new) <= self.most:
-                self.known.update(made)
-            found = [made[p] if f is None else f for p, f in zip(pieces, found)]
+                self.known.update(zip(new, made))
+            rest = iter(made)
+            found = [next(rest) if f is None else f for f in found]
         return found
 
-    def join(self, texts: pa.ListArray, firsts: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each given as its list of pieces, and where each text ends in them.
+    def join(self, texts: pa.ListArray, firsts: bool = False) -> tuple[bytes, list[int]]:
+        """Packed ids of all texts, each given as its list of pieces, and the byte at which each text ends in them.
 
         With ``firsts``, the first piece of a text is taken as it is and every other one with a
         space before it. Lists are not empty.
@@ -52,11 +59,7 @@ class PieceTable:
             starting = [pieces[c] for c in codes[offsets[:-1]]]
             codes[offsets[:-1]] = np.arange(len(pieces), len(pieces) + len(starting))
             pieces = [" " + p for p in pieces] + starting
-        packed = self.packed(pieces)
-        table = np.frombuffer(b"".join(packed), np.int32)
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        starts = np.cumsum(lengths) - lengths
-        n = lengths[codes]
-        ends = np.cumsum(n)
-        ids = table[np.repeat(starts[codes] - (ends - n), n) + np.arange(n.sum())]
-        return ids, ends[offsets[1:] - 1]
+        packed = pa.array(self._packed_distinct(pieces), pa.large_binary()).take(pa.array(codes))
+        ends = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset + offsets[1:]]
+        return packed.buffers()[2].to_pybytes() if ends[-1] else b"", ends.tolist()
+

@@ -176,9 +176,8 @@ class TextTokenizer:
             for part in np.array_split(at, len(at) // 2000 + 1):
                 if len(part):
                     ids, ends = self.pieces.join(lists(part), firsts=True)
-                    packed, ends = ids.tobytes(), (4 * ends).tolist()
                     for k, a, b in zip(part.tolist(), [0, *ends], ends):
-                        out[k] = packed[a:b]
+                        out[k] = ids[a:b]
         return out
 
 

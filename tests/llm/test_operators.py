@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marquee.llm import bpe, chat, contamination, language, line_templates, main_text, near_duplicates, sharding, token_files, vector_search
 from marquee.llm.components import connected_components
@@ -426,3 +427,13 @@ def test_examples_read_back_to_the_conversations(spark):
         assert out[conv]["turns_sha256"] == sha("".join(f"{role}\n{text or ''}\n" for role, text in said))
         assert (out[conv]["loss_chars"], out[conv]["loss_sha256"]) == (len(replies), sha(replies))
     assert chat.conversation_digests(chat.reply_examples(empty(turns))).count() == 0
+
+
+def test_texts_are_decoded_a_batch_at_a_time():
+    path = token_files.tokenizer_path("word_bpe_49k.json")
+    spec, words = Tokenizer.from_file(path), bpe.WordBpe(path)
+    texts = ["", "The river, été 12 <|endoftext|>", "\n", "石 stone\nstone"]
+    ids = [spec.encode(t, add_special_tokens=False).ids for t in texts]
+    packed = words.encode(texts)
+    assert [np.frombuffer(p, np.int32).tolist() for p in packed] == ids
+    assert words.decode(packed) == [spec.decode(i, skip_special_tokens=False) for i in ids]
