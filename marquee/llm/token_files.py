@@ -12,6 +12,7 @@ lost executors and speculative tasks.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from marquee.llm.bpe import byte_characters, merger
 from marquee.llm.pieces import PieceTable
 
 END_OF_DOCUMENT = 0
@@ -39,18 +41,18 @@ PAIR_BUCKETS = 18  # bits of the hashed pair counts that pick candidates
 
 
 def frequent_pairs(sequence: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs to replace in one pass: (packed pairs, sorted; packed pair at each position; matches).
+    """Pairs to replace in one pass: (packed pairs, sorted; packed pairs where they may be; these positions).
 
     Takes all pairs at least a quarter as frequent as the most frequent one, ``least`` times or more.
     """
-    pairs = (sequence[:-1].astype(np.int64) << 32) | sequence[1:]
     bucket = (sequence[:-1] * np.int32(40503) + sequence[1:]) & ((1 << PAIR_BUCKETS) - 1)
     counts = np.bincount(bucket, minlength=1 << PAIR_BUCKETS)
     level = max(least, counts.max() // 4)
     while True:
         # a bucket counts at least as often as any pair in it, so no pair at this level is missed
         at = np.flatnonzero((counts >= level)[bucket])
-        found, times = np.unique(pairs[at], return_counts=True)
+        pairs = (sequence[at].astype(np.int64) << 32) | sequence[at + 1]
+        found, times = np.unique(pairs, return_counts=True)
         best = times.max(initial=0)
         if best >= level or level == least:
             return found[times >= max(least, best // 4)], pairs, at
@@ -69,9 +71,9 @@ def compress(ids: np.ndarray, first_symbol: int, least: int = 64) -> tuple[np.nd
         chosen, pairs, at = frequent_pairs(sequence, least)
         if not len(chosen):
             break
-        rank = np.searchsorted(chosen, pairs[at])
+        rank = np.searchsorted(chosen, pairs)
         rank[rank == len(chosen)] = 0
-        match = chosen[rank] == pairs[at]
+        match = chosen[rank] == pairs
         at, rank = at[match], rank[match]
         # of matches that overlap, keep every other one from the left
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, np.arange(len(at)), 0))
@@ -138,31 +140,48 @@ def read_span(block, start: int, stop: int) -> np.ndarray:
 #: A space before more white space or the end, where a text is not simply cut at spaces.
 UNEVEN_SPACE = r" (?:[\s\pZ\x0b\x1c-\x1f\x{85}]|$)"
 WORD_BREAK = re.compile(r" (?=\S)")
-LEADING_WORD = regex.compile(r" ?\p{L}+")
+#: The words of byte-level tokenizers.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
 
 
 class TextTokenizer:
     """Encodes many texts as a byte-level tokenizer encodes each of them whole.
 
     Such a tokenizer begins a token at a space before a visible character, whatever stands around
-    it, so texts are cut there and the pieces looked up. It also never joins a leading run of
-    letters with what follows it; these parts recur more than whole pieces do.
+    it, so texts are cut there and the pieces looked up. New pieces are cut into words, which recur
+    more, and only new words are merged.
     """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
-        self.parts = PieceTable(self._encode_parts, KNOWN_PIECES)
+        model = json.loads(tokenizer.to_str())["model"]
+        self.merge = merger(model["vocab"], [tuple(m) for m in model["merges"]], None)
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.to_characters = byte_characters() | {0xFF: " "}  # no byte of UTF-8
+        self.words = PieceTable(self._encode_words, KNOWN_PIECES)
         self.pieces = PieceTable(self._encode_pieces, KNOWN_PIECES)
 
-    def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(e.ids, np.int32).tobytes() for e in encoded]
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        held = b"\xff".join(map(str.encode, words)).decode("latin-1")
+        return self.merge(held.translate(self.to_characters).split(" "))
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        heads = [m.end() if (m := LEADING_WORD.match(p)) else 0 for p in pieces]
-        head = self.parts.packed([p[:h] for p, h in zip(pieces, heads)])
-        tail = self.parts.packed([p[h:] for p, h in zip(pieces, heads)])
-        return [a + b for a, b in zip(head, tail)]
+        # pieces after a space may stand together; the others, few, are left to the tokenizer
+        text = "".join(pieces)
+        apart = [p for p in pieces if p[:1] != " "]
+        for special in self.special:
+            if special in text:
+                apart += [p for p in pieces if special in p]
+        whole = {p: np.array(e.ids, np.int32).tobytes() for p, e in zip(apart, self.tokenizer.encode_batch_fast(apart, add_special_tokens=False))}
+        joined = [p for p in pieces if p not in whole]
+        if not joined:
+            return list(map(whole.get, pieces))
+        words = WORDS("".join(joined))
+        sizes = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        ends = 1 + np.searchsorted(sizes, np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined))))
+        ids, ends = self.words.join(pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), pa.array(words, pa.large_string())))
+        rest = (ids[a:b] for a, b in zip([0, *ends], ends))
+        return [whole[p] if p in whole else next(rest) for p in pieces]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed int32."""

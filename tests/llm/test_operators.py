@@ -429,6 +429,17 @@ def test_examples_read_back_to_the_conversations(spark):
     assert chat.conversation_digests(chat.reply_examples(empty(turns))).count() == 0
 
 
+def test_words_are_merged_once_and_many_at_a_time():
+    spec = Tokenizer.from_file(token_files.tokenizer_path("byte_bpe_50k.json"))
+    texts = ["a river, river; river. É été\nriver x<|endoftext|> \u3000 y", "", " stone river's  \n", "river"]
+    tokenizer = token_files.TextTokenizer(spec)
+    merged, merge = [], tokenizer.merge
+    tokenizer.merge = lambda words: merged.extend(words) or merge(words)
+    found = [np.frombuffer(ids, np.int32).tolist() for ids in tokenizer.encode(texts)]
+    assert found == [spec.encode(t, add_special_tokens=False).ids for t in texts]
+    assert merged.count("\u0120river") == 1  # a space and the word
+
+
 def test_texts_are_decoded_a_batch_at_a_time():
     path = token_files.tokenizer_path("word_bpe_49k.json")
     spec, words = Tokenizer.from_file(path), bpe.WordBpe(path)
