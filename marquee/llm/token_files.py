@@ -166,9 +166,9 @@ class TextTokenizer:
         return self.merge(held.translate(self.to_characters).split(" "))
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        # pieces after a space may stand together; the others, few, are left to the tokenizer
+        # pieces of a space and a visible character may stand together; the others, few, are left to the tokenizer
         text = "".join(pieces)
-        apart = [p for p in pieces if p[:1] != " "]
+        apart = [p for p in pieces if p[:1] != " " or not p[1:2].strip()]
         for special in self.special:
             if special in text:
                 apart += [p for p in pieces if special in p]
