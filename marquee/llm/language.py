@@ -123,4 +123,5 @@ def predicted_language(model: LanguageModel, text: Column, documents: DataFrame)
     def predict(texts: pd.Series) -> pd.DataFrame:
         return shared.value.predict(texts.tolist())
 
-    return predict(text)
+    # said to be nondeterministic, so that a filter on the result doesn't make Spark predict every text twice
+    return predict.asNondeterministic()(text)

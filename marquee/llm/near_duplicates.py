@@ -176,6 +176,15 @@ def _pairs(buckets: DataFrame) -> DataFrame:
     return buckets.join(shared, "bucket").where("number != b").select(F.col("number").alias("a"), "b")
 
 
+def _agreeing(pairs: DataFrame, texts: DataFrame, share: float) -> DataFrame:
+    """Those pairs whose signatures agree on ``share`` of their entries or more, with their ``agreement``."""
+    entries = [texts.select(F.col("number").alias(x), F.col("entries").alias(f"{x}_entries")) for x in "ab"]
+    # said to be nondeterministic, so that Spark compares a pair once and not again for the filter
+    agreement = _agreement.asNondeterministic()("a_entries", "b_entries")
+    found = pairs.join(entries[0], "a").join(entries[1], "b").select("a", "b", agreement.alias("agreement"))
+    return found.where(F.col("agreement") >= share)
+
+
 @pandas_udf(BinaryType())
 def _shingle_set(texts: pd.Series) -> pd.Series:
     """The shingles of each text as packed 32-bit numbers; each repetition of a shingle has a number of its own."""
@@ -302,14 +311,8 @@ def near_duplicate_classes(documents: DataFrame, text: Column, least: float = 0.
     pairs = _pairs(buckets).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
     # an estimate from the signatures, four standard deviations below the threshold, saves reading most texts
-    entries = [texts.select(F.col("number").alias(x), F.col("entries").alias(f"{x}_entries")) for x in "ab"]
     slack = 4 * (least * (1 - least) / ENTRIES) ** 0.5
-    likely = materialize(
-        pairs.join(entries[0], "a").join(entries[1], "b")
-        .select("a", "b", _agreement("a_entries", "b_entries").alias("agreement"))
-        .where(F.col("agreement") >= least - slack),
-        "likely-pairs",
-    )
+    likely = materialize(_agreeing(pairs, texts, least - slack), "likely-pairs")
 
     def text_of(numbers: DataFrame) -> DataFrame:
         needed = texts.join(numbers, "number").select("number", "text_key", F.col("doc_id").alias("first_id"))

@@ -131,6 +131,16 @@ def test_language_model_on_held_out_texts(spark):
     assert nothing.predict(["text"])["lang"].tolist() == ["und"]
 
 
+def test_a_filter_on_the_language_does_not_predict_it_again(spark, capsys):
+    docs = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "12", None)], "doc_id long, text string, lang string")
+    found = docs.withColumn("lang", language.predicted_language(language.learn(docs), F.col("text"), docs)["lang"])
+    found = found.where(F.col("lang") != language.UNDETERMINED)
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {r["doc_id"]: r["lang"] for r in found.collect()} == {1: "en", 2: "de"}
+
+
 # --- recurring lines
 
 
@@ -307,6 +317,17 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(np.mean(off)) < 0.35 and np.std(off) < 1.4
 
 
+def test_signatures_of_a_pair_are_compared_once(spark, capsys):
+    same, other = bytes(near_duplicates.ENTRIES), bytes([1]) * near_duplicates.ENTRIES
+    texts = spark.createDataFrame([(1, same), (2, same), (3, other)], "number long, entries binary")
+    pairs = spark.createDataFrame([(2, 1), (3, 1)], "a long, b long")
+    found = near_duplicates._agreeing(pairs, texts, 0.5)
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in found.collect()] == [(2, 1, 1.0)]
+
+
 def test_classes_match_brute_force(spark):
     rng = random.Random(8)
     texts = []
